@@ -1,0 +1,44 @@
+"""Column expressions shared by the scoring rules."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ..config import Guard
+
+
+def safe_divide(a: Column, b: Column) -> Column:
+    """a / b, null when b is null or zero (no error under ANSI mode)."""
+    return F.when(b != 0, a / b)
+
+
+def truncating_div(total: str, count: str) -> Column:
+    """Integer mean of named long columns, truncated toward zero, as a double.
+
+    Uses exact long division, so very large sums keep every digit; null when
+    the count is 0.
+    """
+    return F.when(F.col(count) > 0, F.expr(f"`{total}` div `{count}`").cast("double"))
+
+
+def guard_holds(guard: Guard, sd: Column, running_max: Column, tol: float) -> Column:
+    """Whether the guard mutes the signal; null counts as not holding."""
+    flat = sd <= F.lit(tol)
+    if guard.kind == "flat":
+        return flat
+    at_value = F.abs(running_max - F.lit(float(guard.value))) <= F.lit(tol)
+    if guard.kind == "flat_and_max":
+        return flat & at_value
+    return flat | at_value
+
+
+def outlier_flag(z: Column, mean: Column, sd: Column, running_max: Column, k: float, guard: Guard, tol: float) -> Column:
+    """0 when the guard holds, else 1 when |z - mean| > k * sd + tol, else 0."""
+    test = F.abs(z - mean) > F.lit(float(k)) * sd + F.lit(tol)
+    return (
+        F.when(guard_holds(guard, sd, running_max, tol), F.lit(0))
+        .when(test, F.lit(1))
+        .otherwise(F.lit(0))
+        .cast("int")
+    )

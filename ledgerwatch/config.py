@@ -182,7 +182,7 @@ class Config:
     """
 
     as_of: datetime | date | str | None = None
-    lookback_days: int = LOOKBACK_DAYS
+    lookback_days: int | None = LOOKBACK_DAYS
     offset_hours: int = LOCAL_OFFSET_HOURS
     off_hours: tuple[int, ...] = OFF_HOURS
     mean: str = "truncated"
@@ -202,18 +202,25 @@ class Config:
         for name, allowed in checks.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}")
-        if self.lookback_days < 1:
-            raise ValueError("lookback_days must be at least 1")
+        if self.lookback_days is not None and self.lookback_days < 1:
+            raise ValueError("lookback_days must be at least 1, or None for no cutoff")
 
     @property
     def as_of_ts(self) -> datetime:
         return to_datetime(self.as_of)
 
     @property
-    def first_date(self) -> date:
-        """First stored (and local) date kept by the lookback."""
+    def first_date(self) -> date | None:
+        """First stored (and local) date kept by the lookback; None keeps all."""
+        if self.lookback_days is None:
+            return None
         return self.as_of_ts.date() - timedelta(days=self.lookback_days - 1)
 
+    @classmethod
+    def uncut(cls, **changes) -> "Config":
+        """Every date kept: the view a continuously maintained table holds."""
+        return cls(lookback_days=None, **changes)
+
     def with_options(self, **changes) -> "Config":
         return replace(self, **changes)
 

@@ -1,6 +1,5 @@
-"""Column-level helpers: zone-free time arithmetic and scoring expressions."""
+"""Column-level helpers: zone-free time arithmetic."""
 
-from .stats import guard_holds, outlier_flag, safe_divide, truncating_div
 from .timecols import (
     hour_floor,
     hours_between,
@@ -12,10 +11,6 @@ from .timecols import (
 )
 
 __all__ = [
-    "guard_holds",
-    "outlier_flag",
-    "safe_divide",
-    "truncating_div",
     "hour_floor",
     "hours_between",
     "is_off_hours",

@@ -16,11 +16,15 @@ def lookback(df: DataFrame, cfg: Config, ts: str = "ts") -> DataFrame:
     the lookback (as_of's date minus lookback_days - 1).  There is no upper
     bound, so future-dated rows stay.  Written as a timestamp bound so that it
     reaches the Parquet reader as a pushed filter."""
+    if cfg.first_date is None:
+        return df
     return df.where(F.col(ts) >= ntz_literal(cfg.first_date))
 
 
 def local_lookback(df: DataFrame, cfg: Config, on: str = "local_date") -> DataFrame:
     """The same cutoff applied to a local date column."""
+    if cfg.first_date is None:
+        return df
     return df.where(F.col(on) >= F.lit(cfg.first_date))
 
 

@@ -89,13 +89,13 @@ def merge_expiries_union(events: DataFrame, expiries: DataFrame) -> DataFrame:
     return e.unionByName(x, allowMissingColumns=True).select(*MERGED_COLUMNS, "hour_ts")
 
 
-def _event_side(events: DataFrame) -> DataFrame:
+def _event_side(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     extra = [c for c in (*_WEIGHTED_EXTRA, *_UNWEIGHTED_EXTRA) if c in events.columns]
     measures = [m for m in ACTIVITY_MEASURES if m in events.columns]
-    return events.select("ts", "member_id", *DIMS, "hour_ts", *measures, *extra)
+    return events.select("ts", "member_id", *DIMS, "hour_ts", *measures, *extra, *carry)
 
 
-def instant_weighted_rows(events: DataFrame, expiries: DataFrame) -> DataFrame:
+def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose hourly sums equal those of :func:`merge_expiries`' pairs.
 
     At an instant with m events and n expiries, each event's measures count n
@@ -103,9 +103,10 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame) -> DataFrame:
     an instant without events stay rows of their own.  A window per
     (member, instant) replaces the full outer join, so the m * n pairs are
     never materialised and the frame keeps its (member_id, hour_ts)
-    partitioning.  ``_w`` is each event row's multiplicity.
+    partitioning.  ``_w`` is each event row's multiplicity; ``carry`` names
+    event columns kept as they are (null on expiry rows).
     """
-    e = _event_side(events).withColumn("_is_expiry", F.lit(False))
+    e = _event_side(events, carry).withColumn("_is_expiry", F.lit(False))
     x = expiries.select(
         "ts", "member_id", *DIMS, "hour_ts", "expired_points", "expired_count", F.lit(True).alias("_is_expiry")
     )
@@ -129,18 +130,18 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame) -> DataFrame:
     return kept.withColumns(out).drop("_m", "_n", "_xp", "_xc", "_is_expiry")
 
 
-def union_rows(events: DataFrame, expiries: DataFrame) -> DataFrame:
+def union_rows(events: DataFrame, expiries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Events and expiries as separate rows, for the hourly grouping."""
-    e = _event_side(events).withColumn("_w", F.lit(1).cast("long"))
+    e = _event_side(events, carry).withColumn("_w", F.lit(1).cast("long"))
     x = expiries.select("ts", "member_id", *DIMS, "hour_ts", "expired_points", "expired_count")
     return e.unionByName(x, allowMissingColumns=True)
 
 
-def merged_rows(events: DataFrame, expiries: DataFrame, cfg: Config) -> DataFrame:
+def merged_rows(events: DataFrame, expiries: DataFrame, cfg: Config, carry: tuple[str, ...] = ()) -> DataFrame:
     """The merge the configuration asks for, ready for the hourly grouping."""
     if cfg.expiry_merge == "union":
-        return union_rows(events, expiries)
-    return instant_weighted_rows(events, expiries)
+        return union_rows(events, expiries, carry)
+    return instant_weighted_rows(events, expiries, carry)
 
 
 def _sum(c: str) -> F.Column:

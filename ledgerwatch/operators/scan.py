@@ -16,115 +16,148 @@ pairwise update of Chan, Golub and LeVeque (1979), which stays exact for a
 flat series (every merged deviation is then exactly zero).  Earlier chunks
 are combined around a per-entity shift (the entity's first chunk mean), the
 usual guard against cancellation in summed squares.
+
+Expressions are written as SQL text: one call per column instead of one per
+operator keeps plan construction cheap however many values are scanned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return f"`{name}`"
+
+
 def _names(v: str) -> dict[str, str]:
-    return {k: f"__{v}_{k}" for k in ("x", "n", "s", "mu", "m2", "mx", "pn", "ps", "pk", "pa", "pb", "pmx")}
+    keys = ("x", "n", "s", "mu", "m2", "mx", "pn", "ps", "pk", "pa", "pb", "pmx", "tot", "mean", "m2t")
+    return {k: f"__{v}_{k}" for k in keys}
 
 
 def running_moments(
     df: DataFrame,
     entity: Sequence[str],
     chunk: str,
-    order: Sequence[Column | str],
-    values: Mapping[str, Column],
+    order: Sequence[str],
+    values: Mapping[str, str],
     truncate: Sequence[str] = (),
     prefix: str = "",
+    maxima: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add running count, mean, sample deviation and maximum per value.
 
-    ``order`` sorts rows within a chunk; chunks themselves must follow the
-    history order (every row of an earlier chunk comes first).  Entity
-    columns must be non-null.  For every name ``v`` in ``values`` the result
-    gains ``{prefix}{v}_n`` (non-null values so far), ``{prefix}{v}_mean``
-    (their mean; truncated toward zero for names in ``truncate``, which must
-    be integral), ``{prefix}{v}_sd`` (sample deviation from the exact mean,
-    null below two values) and ``{prefix}{v}_max``.
+    ``values`` maps a name to a SQL expression over ``df``; ``order`` lists
+    SQL sort items (``"local_hour_ts ASC NULLS FIRST"``) that order rows
+    within a chunk.  Chunks must follow the history order (every row of an
+    earlier chunk comes first) and entity columns must be non-null.  For each
+    name ``v`` the result gains ``{prefix}{v}_n`` (non-null values so far),
+    ``{prefix}{v}_mean`` (their mean; truncated toward zero for names in
+    ``truncate``, which must be integral), ``{prefix}{v}_sd`` (sample
+    deviation from the exact mean, null below two values) and, for names in
+    ``maxima`` (all by default), ``{prefix}{v}_max``.
     """
     entity = list(entity)
     part = entity + [chunk]
+    maxima = list(values) if maxima is None else list(maxima)
     names = {v: _names(prefix + v) for v in values}
-    base = df.withColumns({names[v]["x"]: c for v, c in values.items()})
-
-    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row_stats = {}
-    chunk_aggs = []
+    cols = [q(c) for c in df.columns]
+    part_sql = ", ".join(q(c) for c in part)
+    within = (
+        f"OVER (PARTITION BY {part_sql} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    )
+    base = df.selectExpr(*cols, *[f"{expr} AS {q(names[v]['x'])}" for v, expr in values.items()])
+
+    row_stats, chunk_aggs = [], []
     for v in values:
         n = names[v]
-        x = F.col(n["x"])
-        row_stats[n["n"]] = F.count(x).over(within)
-        row_stats[n["mu"]] = F.avg(x).over(within)
-        row_stats[n["m2"]] = F.coalesce(F.var_pop(x).over(within) * F.count(x).over(within), F.lit(0.0))
-        row_stats[n["mx"]] = F.max(x).over(within)
+        x = q(n["x"])
+        row_stats += [
+            f"count({x}) {within} AS {q(n['n'])}",
+            f"avg({x}) {within} AS {q(n['mu'])}",
+            f"coalesce(var_pop({x}) {within} * count({x}) {within}, 0D) AS {q(n['m2'])}",
+        ]
         chunk_aggs += [
-            F.count(x).alias(n["n"]),
-            F.avg(x).alias(n["mu"]),
-            F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias(n["m2"]),
-            F.max(x).alias(n["mx"]),
+            f"count({x}) AS {q(n['n'])}",
+            f"avg({x}) AS {q(n['mu'])}",
+            f"coalesce(var_pop({x}) * count({x}), 0D) AS {q(n['m2'])}",
         ]
+        if v in maxima:
+            row_stats.append(f"max({x}) {within} AS {q(n['mx'])}")
+            chunk_aggs.append(f"max({x}) AS {q(n['mx'])}")
         if v in truncate:
-            row_stats[n["s"]] = F.sum(x).over(within)
-            chunk_aggs.append(F.sum(x).alias(n["s"]))
-    data = base.withColumns(row_stats)
-
-    chunks = base.groupBy(*part).agg(*chunk_aggs)
-    whole = Window.partitionBy(*entity).orderBy(chunk).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.partitionBy(*entity).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = {names[v]["pk"]: F.first(F.col(names[v]["mu"]), ignorenulls=True).over(whole) for v in values}
-    chunks = chunks.withColumns(shifts)
-    prior = {}
+            row_stats.append(f"sum({x}) {within} AS {q(n['s'])}")
+            chunk_aggs.append(f"sum({x}) AS {q(n['s'])}")
+    data = base.selectExpr(*cols, *row_stats)
+
+    chunks = base.groupBy(*part).agg(*[F.expr(a) for a in chunk_aggs])
+    ent_sql = ", ".join(q(c) for c in entity)
+    whole = f"OVER (PARTITION BY {ent_sql} ORDER BY {q(chunk)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    earlier = f"OVER (PARTITION BY {ent_sql} ORDER BY {q(chunk)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    shifted = chunks.selectExpr(
+        "*", *[f"first({q(names[v]['mu'])}, true) {whole} AS {q(names[v]['pk'])}" for v in values]
+    )
+    prior = []
     for v in values:
         n = names[v]
-        cnt, mu, m2, k = F.col(n["n"]), F.col(n["mu"]), F.col(n["m2"]), F.col(n["pk"])
-        prior[n["pn"]] = F.coalesce(F.sum(cnt).over(earlier), F.lit(0))
-        prior[n["pa"]] = F.coalesce(F.sum(cnt * (mu - k)).over(earlier), F.lit(0.0))
-        prior[n["pb"]] = F.coalesce(F.sum(m2 + cnt * (mu - k) * (mu - k)).over(earlier), F.lit(0.0))
-        prior[n["pmx"]] = F.max(F.col(n["mx"])).over(earlier)
+        cnt, mu, m2, k = q(n["n"]), q(n["mu"]), q(n["m2"]), q(n["pk"])
+        prior += [
+            f"coalesce(sum({cnt}) {earlier}, 0L) AS {q(n['pn'])}",
+            f"coalesce(sum({cnt} * ({mu} - {k})) {earlier}, 0D) AS {q(n['pa'])}",
+            f"coalesce(sum({m2} + {cnt} * ({mu} - {k}) * ({mu} - {k})) {earlier}, 0D) AS {q(n['pb'])}",
+            f"{k}",
+        ]
+        if v in maxima:
+            prior.append(f"max({q(n['mx'])}) {earlier} AS {q(n['pmx'])}")
         if v in truncate:
-            prior[n["ps"]] = F.coalesce(F.sum(F.col(n["s"])).over(earlier), F.lit(0))
-    keep = [c for v in values for c in (names[v]["pn"], names[v]["pa"], names[v]["pb"], names[v]["pmx"], names[v]["pk"])]
-    keep += [names[v]["ps"] for v in values if v in truncate]
-    chunks = chunks.select(*part, *[e.alias(c) for c, e in prior.items()], *[names[v]["pk"] for v in values])
-    chunks = chunks.select(*part, *keep)
-
-    out = data.join(chunks, part, "left")
-    results = {}
+            prior.append(f"coalesce(sum({q(n['s'])}) {earlier}, 0L) AS {q(n['ps'])}")
+    prefix_table = shifted.selectExpr(*[q(c) for c in part], *prior)
+
+    out = data.join(prefix_table, part, "left")
+    merged = []
     for v in values:
         n = names[v]
-        nw, muw, m2w = F.col(n["n"]), F.col(n["mu"]), F.col(n["m2"])
-        np_, a, b, k = F.col(n["pn"]), F.col(n["pa"]), F.col(n["pb"]), F.col(n["pk"])
-        total = np_ + nw
-        # Divisors are nulled where zero: a division is never evaluated by 0.
-        prior_n = F.when(np_ > 0, np_)
-        total_n = F.when(total > 0, total)
-        mup = k + a / prior_n
-        m2p = b - a * a / prior_n
-        delta = muw - mup
-        mean = F.when(np_ == 0, muw).when(nw == 0, mup).otherwise(mup + delta * nw / total_n)
-        m2 = F.when(np_ == 0, m2w).when(nw == 0, m2p).otherwise(m2p + m2w + delta * delta * np_ * nw / total_n)
-        sd = F.sqrt(F.greatest(m2, F.lit(0.0)) / F.when(total >= 2, total - 1))
+        nw, muw, m2w = q(n["n"]), q(n["mu"]), q(n["m2"])
+        np_, a, b, k = q(n["pn"]), q(n["pa"]), q(n["pb"]), q(n["pk"])
+        # Divisors are nulled where zero, so no branch ever divides by 0.
+        mup = f"({k} + {a} / nullif({np_}, 0))"
+        m2p = f"({b} - {a} * {a} / nullif({np_}, 0))"
+        delta = f"({muw} - {mup})"
+        total = f"({np_} + {nw})"
+        merged += [
+            f"{total} AS {q(n['tot'])}",
+            f"CASE WHEN {np_} = 0 THEN {muw} WHEN {nw} = 0 THEN {mup} "
+            f"ELSE {mup} + {delta} * {nw} / nullif({total}, 0) END AS {q(n['mean'])}",
+            f"CASE WHEN {np_} = 0 THEN {m2w} WHEN {nw} = 0 THEN {m2p} "
+            f"ELSE {m2p} + {m2w} + {delta} * {delta} * {np_} * {nw} / nullif({total}, 0) END AS {q(n['m2t'])}",
+        ]
         if v in truncate:
-            mean = F.expr(
-                f"(`{n['ps']}` + coalesce(`{n['s']}`, 0)) div nullif(`{n['pn']}` + `{n['n']}`, 0)"
-            ).cast("double")
-        results[f"{prefix}{v}_n"] = total.cast("long")
-        results[f"{prefix}{v}_mean"] = mean
-        results[f"{prefix}{v}_sd"] = sd
-        results[f"{prefix}{v}_max"] = F.greatest(F.col(n["pmx"]), F.col(n["mx"])).cast("double")
-    out = out.withColumns(results)
-    helpers = [c for v in values for c in names[v].values() if c in out.columns]
-    return out.drop(*helpers)
+            merged.append(f"(({q(n['ps'])} + coalesce({q(n['s'])}, 0)) div nullif({total}, 0)) AS {q(n['s'])}")
+        if v in maxima:
+            merged.append(f"greatest({q(n['pmx'])}, {q(n['mx'])}) AS {q(n['mx'])}")
+    combined = out.selectExpr(*cols, *merged)
+
+    results = []
+    for v in values:
+        n = names[v]
+        tot = q(n["tot"])
+        mean = f"CAST({q(n['s'])} AS DOUBLE)" if v in truncate else q(n["mean"])
+        results += [
+            f"CAST({tot} AS BIGINT) AS {q(prefix + v + '_n')}",
+            f"{mean} AS {q(prefix + v + '_mean')}",
+            f"sqrt(greatest({q(n['m2t'])}, 0D) / CASE WHEN {tot} >= 2 THEN {tot} - 1 END) AS {q(prefix + v + '_sd')}",
+        ]
+        if v in maxima:
+            results.append(f"CAST({q(n['mx'])} AS DOUBLE) AS {q(prefix + v + '_max')}")
+    return combined.selectExpr(*cols, *results)
 
 
 def is_integral(df: DataFrame, column: str) -> bool:

@@ -11,24 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..config import DIMS, Config, Signal
-from ..functions import outlier_flag
-from .scan import is_integral, running_moments
+from ..config import DIMS, Config, Guard, Signal
+from .scan import is_integral, q, running_moments
 
 HISTORY_ORDER = ("local_hour_ts", *DIMS)
 
 
-def history_order(extra: Sequence[str] = ()) -> list[Column]:
+def history_order(extra: Sequence[str] = ()) -> list[str]:
     """Ascending, nulls first: the tie-break shared by every member history."""
-    return [F.col(c).asc_nulls_first() for c in (*HISTORY_ORDER, *extra)]
+    return [f"{q(c)} ASC NULLS FIRST" for c in (*HISTORY_ORDER, *extra)]
 
 
-def _value(df: DataFrame, sig: Signal) -> Column:
-    c = F.col(sig.measure)
-    return F.abs(c) if sig.absolute else c
+def _value(sig: Signal) -> str:
+    return f"abs({q(sig.measure)})" if sig.absolute else q(sig.measure)
 
 
 def running_stats(
@@ -37,7 +34,7 @@ def running_stats(
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
     chunk: str = "local_date",
-    order: Sequence[Column] | None = None,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running count, mean and sample deviation of measures per entity.
 
@@ -46,16 +43,18 @@ def running_stats(
     ``{m}_running_stddev``.
     """
     order = list(order) if order is not None else history_order()
-    values = {m: F.col(m) for m in measures}
+    values = {m: q(m) for m in measures}
     truncate = [m for m in measures if cfg.mean == "truncated" and is_integral(hourly, m)]
-    out = running_moments(hourly, entity, chunk, order, values, truncate, prefix="_rs_")
-    renames = {}
+    out = running_moments(hourly, entity, chunk, order, values, truncate, prefix="_rs_", maxima=())
+    keep = [q(c) for c in hourly.columns]
+    stats = []
     for m in measures:
-        renames[f"{m}_running_count"] = F.col(f"_rs_{m}_n")
-        renames[f"{m}_running_mean"] = F.col(f"_rs_{m}_mean")
-        renames[f"{m}_running_stddev"] = F.col(f"_rs_{m}_sd")
-    out = out.withColumns(renames)
-    return out.drop(*[c for c in out.columns if c.startswith("_rs_")])
+        stats += [
+            f"{q('_rs_' + m + '_n')} AS {q(m + '_running_count')}",
+            f"{q('_rs_' + m + '_mean')} AS {q(m + '_running_mean')}",
+            f"{q('_rs_' + m + '_sd')} AS {q(m + '_running_stddev')}",
+        ]
+    return out.selectExpr(*keep, *stats)
 
 
 def with_zscores(
@@ -64,7 +63,7 @@ def with_zscores(
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
     chunk: str = "local_date",
-    order: Sequence[Column] | None = None,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """z = (x - running mean) / running sample deviation, for each signal.
 
@@ -73,18 +72,30 @@ def with_zscores(
     ``"exact"``; the deviation always uses the exact mean.
     """
     order = list(order) if order is not None else history_order()
-    values = {s.measure: _value(hourly, s) for s in signals}
-    truncate = [
-        s.measure for s in signals if cfg.mean == "truncated" and is_integral(hourly.select(values[s.measure].alias("v")), "v")
-    ]
-    out = running_moments(hourly, entity, chunk, order, values, truncate, prefix="_zs_")
-    zs = {}
+    values = {s.measure: _value(s) for s in signals}
+    truncate = [s.measure for s in signals if cfg.mean == "truncated" and is_integral(hourly, s.measure)]
+    out = running_moments(hourly, entity, chunk, order, values, truncate, prefix="_zs_", maxima=())
+    zs = []
     for s in signals:
-        x = values[s.measure]
-        mean, sd = F.col(f"_zs_{s.measure}_mean"), F.col(f"_zs_{s.measure}_sd")
-        zs[s.z_col] = F.when(x.isNotNull() & (sd != 0), (x - mean) / F.when(sd != 0, sd))
-    out = out.withColumns(zs)
-    return out.drop(*[c for c in out.columns if c.startswith("_zs_")])
+        x, mean, sd = values[s.measure], q(f"_zs_{s.measure}_mean"), q(f"_zs_{s.measure}_sd")
+        zs.append(f"CASE WHEN {x} IS NOT NULL AND {sd} <> 0 THEN ({x} - {mean}) / {sd} END AS {q(s.z_col)}")
+    return out.selectExpr(*[q(c) for c in hourly.columns], *zs)
+
+
+def guard_sql(guard: Guard, sd: str, running_max: str, tol: float) -> str:
+    """The guard as SQL; a null comparison counts as not holding."""
+    flat = f"{sd} <= {tol!r}D"
+    if guard.kind == "flat":
+        return flat
+    at = f"abs({running_max} - {float(guard.value)!r}D) <= {tol!r}D"
+    joiner = "AND" if guard.kind == "flat_and_max" else "OR"
+    return f"(({flat}) {joiner} ({at}))"
+
+
+def flag_sql(z: str, mean: str, sd: str, running_max: str, k: float, guard: Guard, tol: float) -> str:
+    """0 when the guard holds, else 1 when |z - mean| > k * sd + tol, else 0."""
+    test = f"abs({z} - {mean}) > {float(k)!r}D * {sd} + {tol!r}D"
+    return f"CAST(CASE WHEN {guard_sql(guard, sd, running_max, tol)} THEN 0 WHEN {test} THEN 1 ELSE 0 END AS INT)"
 
 
 def with_flags(
@@ -93,7 +104,7 @@ def with_flags(
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
     chunk: str = "local_date",
-    order: Sequence[Column] | None = None,
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Flag a row whose z-score is an outlier among the entity's z so far.
 
@@ -102,31 +113,16 @@ def with_flags(
     non-null z of the rows up to and including this one; never null.
     """
     order = list(order) if order is not None else history_order()
-    values = {s.z_col: F.col(s.z_col) for s in signals}
-    out = running_moments(scored, entity, chunk, order, values, (), prefix="_fl_")
-    flags = {}
+    values = {s.z_col: q(s.z_col) for s in signals}
+    need_max = [s.z_col for s in signals if s.guard.kind != "flat"]
+    out = running_moments(scored, entity, chunk, order, values, (), prefix="_fl_", maxima=need_max)
+    flags = []
     for s in signals:
         p = f"_fl_{s.z_col}"
-        flags[s.flag_col] = outlier_flag(
-            F.col(s.z_col), F.col(f"{p}_mean"), F.col(f"{p}_sd"), F.col(f"{p}_max"), s.k, s.guard, cfg.tolerance
-        )
-    out = out.withColumns(flags)
-    return out.drop(*[c for c in out.columns if c.startswith("_fl_")])
-
-
-def z_diagnostics(scored: DataFrame, signal: Signal, multiplier: float = 1.5) -> DataFrame:
-    """|z|, |running mean of z| and multiplier x running deviation of z."""
-    values = {signal.z_col: F.col(signal.z_col)}
-    out = running_moments(scored, ["member_id"], "local_date", history_order(), values, (), prefix="_dg_")
-    p = f"_dg_{signal.z_col}"
-    out = out.withColumns(
-        {
-            "abs_z": F.abs(F.col(signal.z_col)),
-            "abs_mean_z": F.abs(F.col(f"{p}_mean")),
-            "threshold": F.lit(float(multiplier)) * F.col(f"{p}_sd"),
-        }
-    )
-    return out.drop(*[c for c in out.columns if c.startswith("_dg_")])
+        running_max = q(f"{p}_max") if s.z_col in need_max else "CAST(NULL AS DOUBLE)"
+        expr = flag_sql(q(s.z_col), q(f"{p}_mean"), q(f"{p}_sd"), running_max, s.k, s.guard, cfg.tolerance)
+        flags.append(f"{expr} AS {q(s.flag_col)}")
+    return out.selectExpr(*[q(c) for c in scored.columns], *flags)
 
 
 def score(hourly: DataFrame, cfg: Config) -> DataFrame:

@@ -17,7 +17,7 @@ from ..operators import attach, events, filters, hourly, ledger, scoring
 from ..session import tune
 from ..sources import Export
 from ..sources.schemas import LEDGER_COLUMNS
-from .defaults import REPORT_AS_OF
+from .defaults import DEFAULT_SIGNALS, REPORT_AS_OF
 from .pipeline import Pipeline
 
 AsOf = datetime | date | str | None
@@ -279,3 +279,366 @@ def anomaly_report_point_in_time(spark: SparkSession, data_dir: str, as_of: AsOf
     cfg = _config(as_of)
     known = ledger.as_known_at(ex.ledger(), cfg.as_of_ts)
     return Pipeline(known, ex.identifications(), cfg).report.select(*attach.REPORT_COLUMNS)
+
+
+# Velocity ----------------------------------------------------------------------
+
+
+def _shared_events(p: Pipeline) -> DataFrame:
+    """Event rows cut from their lineage: read by several branches below."""
+    from .pipeline import materialize
+
+    return materialize(p.activity_events) if p.checkpoint else p.activity_events
+
+
+def previous_hour(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each event with the clock hour of the member's previous event."""
+    from ..operators import velocity
+
+    p = pipeline(spark, data_dir, as_of)
+    return velocity.with_previous_hour(_shared_events(p)).select(*EVENT_KEY, "previous_hour_ts")
+
+
+def rapid_transactions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Earn events in clock hours with more than two earn or redeem events."""
+    from ..operators import velocity
+
+    p = pipeline(spark, data_dir, as_of)
+    return velocity.with_rapid_flag(p.activity_events).select(*EVENT_KEY, "rapid_flag")
+
+
+def rapid_members(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: rapid earn events, rapid hours, first and last rapid time."""
+    from ..operators import velocity
+
+    p = pipeline(spark, data_dir, as_of)
+    return velocity.rapid_members(velocity.with_rapid_flag(p.activity_events))
+
+
+def _gaps(p: Pipeline) -> DataFrame:
+    from ..operators import velocity
+
+    ev = velocity.with_previous_hour(_shared_events(p))
+    return velocity.activity_gaps(ev, p.expiry_events, p.cfg)
+
+
+def activity_gaps(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Hourly rows split by the previous event's hour, with the gap in hours."""
+    return _gaps(pipeline(spark, data_dir, as_of))
+
+
+def gap_anomalies(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Unusual gaps between a member's activity hours, k = 3, guard flat."""
+    from ..operators import velocity
+    from .pipeline import materialize
+
+    p = pipeline(spark, data_dir, as_of)
+    return velocity.gap_anomalies(materialize(_gaps(p)), p.cfg)
+
+
+# Review ------------------------------------------------------------------------
+
+
+def _report(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
+    return pipeline(spark, data_dir, as_of).report
+
+
+def member_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: report totals, off-hours maxima and flag counts, sorted."""
+    from ..operators import review
+
+    return review.member_summary(_report(spark, data_dir, as_of))
+
+
+def member_totals(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: totals of report measures, off-hours maxima, context counts."""
+    from ..operators import review
+
+    return review.member_totals(_report(spark, data_dir, as_of))
+
+
+def member_flag_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: report rows carrying each flag."""
+    from ..operators import review
+
+    return review.member_flag_counts(_report(spark, data_dir, as_of))
+
+
+def flagged_report(spark: SparkSession, data_dir: str, as_of: AsOf = None, signals=DEFAULT_SIGNALS) -> DataFrame:
+    """Report rows on which every named flag is 1."""
+    return filters.flagged(_report(spark, data_dir, as_of), signals).select(*attach.REPORT_COLUMNS)
+
+
+def flagged_members(spark: SparkSession, data_dir: str, as_of: AsOf = None, signals=DEFAULT_SIGNALS) -> DataFrame:
+    """Distinct members with a report row flagged on every named signal."""
+    from ..operators import review
+
+    return review.flagged_members(_report(spark, data_dir, as_of), signals)
+
+
+def flagged_member_summary(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, signals=DEFAULT_SIGNALS
+) -> DataFrame:
+    """Member summaries of the members flagged on every named signal."""
+    from ..operators import review
+
+    return review.flagged_member_summary(_report(spark, data_dir, as_of), signals)
+
+
+def _chosen_members(p: Pipeline, members, signals) -> tuple[Pipeline, object]:
+    """Narrow the pipeline's inputs to explicit members, or pick the members
+    flagged on ``signals`` (computed over the full report)."""
+    if members is None:
+        from ..operators import review
+
+        return p, review.flagged_members(p.report, signals)
+    ids = sorted({int(m) for m in members})
+    narrow = Pipeline(filters.for_members(p.ledger, ids), filters.for_members(p.ids, ids), p.cfg, p.checkpoint)
+    return narrow, ids
+
+
+def member_investigation(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, members=None, signals=DEFAULT_SIGNALS
+) -> DataFrame:
+    """The report narrowed to some members, values identical to the full report.
+
+    Explicit ids narrow the inputs (every join, grouping and history is within
+    one member, so nothing changes); by default the members flagged on
+    ``signals`` are investigated."""
+    from ..operators import review
+
+    p, chosen = _chosen_members(pipeline(spark, data_dir, as_of), members, signals)
+    return review.narrowed(p.report, chosen).select(*attach.REPORT_COLUMNS)
+
+
+def event_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = None,
+    members=None,
+    newest_first: bool = False,
+    signals=DEFAULT_SIGNALS,
+) -> DataFrame:
+    """Chosen members' activity events in time order."""
+    from ..operators import review
+
+    p, chosen = _chosen_members(pipeline(spark, data_dir, as_of), members, signals)
+    return review.event_timeline(review.narrowed(p.activity_events, chosen), newest_first)
+
+
+def hourly_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: AsOf = None,
+    members=None,
+    newest_first: bool = False,
+    signals=DEFAULT_SIGNALS,
+) -> DataFrame:
+    """Chosen members' report rows in local-time order."""
+    from ..operators import review
+
+    p, chosen = _chosen_members(pipeline(spark, data_dir, as_of), members, signals)
+    return review.hourly_timeline(review.narrowed(p.report, chosen), newest_first)
+
+
+def daily_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None, day: date | None = None) -> DataFrame:
+    """Flagged report rows of one local day (default: the last full local day)."""
+    from datetime import timedelta
+
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    if day is None:
+        day = (p.cfg.as_of_ts + timedelta(hours=p.cfg.offset_hours)).date() - timedelta(days=1)
+    return review.daily_alerts(p.report, day)
+
+
+def daily_flag_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per local date: report rows and rows carrying each flag."""
+    from ..operators import review
+
+    return review.daily_flag_counts(_report(spark, data_dir, as_of))
+
+
+def location_flag_rates(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per location: rows, members, flagged rows and their share."""
+    from ..operators import review
+
+    return review.location_flag_rates(_report(spark, data_dir, as_of))
+
+
+def signal_fire_rates(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How often each of the twelve flags fires over the report."""
+    from ..operators import review
+
+    return review.signal_fire_rates(_report(spark, data_dir, as_of))
+
+
+def score_diagnostics(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Earned points: |z| beside |running mean of z| and 1.5 x its deviation."""
+    from ..operators import review
+    from .pipeline import materialize
+
+    p = pipeline(spark, data_dir, as_of, signals=(signal_for("earn_points"),))
+    return review.score_diagnostics(materialize(p.zscores))
+
+
+def signal_warmup_status(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: z-scores each signal has and how many signals can fire."""
+    from ..operators import review
+
+    return review.signal_warmup_status(pipeline(spark, data_dir, as_of).zscores)
+
+
+def member_activity_baseline(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: current baseline of hourly earned points and earn counts."""
+    from ..operators import review
+
+    return review.member_activity_baseline(pipeline(spark, data_dir, as_of).hourly)
+
+
+def expiry_overlap_instants(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Member-instants with both events and expiries, and the pairs they make."""
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    out = review.expiry_overlap_instants(p.activity_events, p.expiry_events)
+    return out.select("member_id", "ts", "activity_rows", "expiry_rows", "merged_rows")
+
+
+def crossed_location_keys(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Flag-join keys shared by several located hourly rows."""
+    from ..operators import review
+
+    out = review.crossed_location_keys(pipeline(spark, data_dir, as_of).hourly)
+    return out.select("local_hour_ts", "member_id", "initiated_by", "terminal_id", "hourly_rows", "located_rows", "report_rows")
+
+
+def unflagged_report_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Report rows with null flags, counted by reason."""
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    return review.unflagged_report_rows(p.report, p.hourly)
+
+
+def multi_identified_transactions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Transactions counted more than once through several identification rows."""
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    return review.multi_identified_transactions(events.with_id_type(p.activity, p.ids))
+
+
+def unidentified_activity(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: eligible earns and redemptions without identification."""
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    return review.unidentified_activity(events.with_id_type(p.activity, p.ids, mark_matches=True))
+
+
+# Validation --------------------------------------------------------------------
+
+
+def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw delivery with the first reason the report cannot use it."""
+    from ..operators import validation
+
+    ex = _export(spark, data_dir)
+    return validation.ledger_validation(ex.ledger(), ex.transaction_types())
+
+
+def identification_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identification rows naming no current transaction or another member."""
+    from ..operators import validation
+
+    ex = _export(spark, data_dir)
+    return validation.identification_mismatches(ex.identifications(), ledger.current_state(ex.ledger()))
+
+
+def place_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current transactions at unknown or closed places or tills."""
+    from ..operators import validation
+
+    ex = _export(spark, data_dir)
+    return validation.place_validation(ledger.current_state(ex.ledger()), ex.locations(), ex.terminals())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local date and type: deliveries, late deliveries and largest delay."""
+    from ..operators import validation
+
+    return validation.late_arrivals(_export(spark, data_dir).ledger())
+
+
+# Monitoring --------------------------------------------------------------------
+
+
+def location_activity_daily(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily earned, redeemed and expired totals per location."""
+    from ..operators import monitoring
+
+    cfg = _config(as_of)
+    elig = filters.eligible_transactions(current_ledger(spark, data_dir), cfg)
+    return monitoring.location_activity_daily(elig, cfg.offset_hours)
+
+
+def location_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each location's hourly earned points scored against its own history."""
+    from ..operators import monitoring
+
+    p = pipeline(spark, data_dir, as_of)
+    return monitoring.location_anomaly_scores(p.hourly, p.cfg)
+
+
+def terminal_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each till's hourly earn count scored against its own history."""
+    from ..operators import monitoring
+
+    p = pipeline(spark, data_dir, as_of)
+    return monitoring.terminal_anomaly_scores(p.hourly, p.cfg)
+
+
+def approx_daily_active_members(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Approximate distinct active members per local date and location."""
+    from ..operators import monitoring
+
+    cfg = _config(as_of)
+    elig = filters.eligible_transactions(current_ledger(spark, data_dir), cfg)
+    return monitoring.approx_daily_active_members(elig, cfg.offset_hours)
+
+
+def approx_member_activity_profile(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per member: approximate median and 95th percentile of hourly earned points."""
+    from ..operators import monitoring
+
+    return monitoring.approx_member_activity_profile(pipeline(spark, data_dir, as_of).hourly)
+
+
+def flag_stability_backfill(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The earned-points flag of every past hour under each daily cutoff."""
+    from ..operators import monitoring
+
+    first = first or date(2026, 7, 5)
+    last = last or REPORT_AS_OF.date()
+    p = pipeline(spark, data_dir, first, signals=(signal_for("earn_points"),))
+    return monitoring.flag_stability_backfill(p.hourly, first, last, p.cfg)
+
+
+def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Hourly rows added, removed or changed between yesterday's and today's run.
+
+    Both runs attach each row's own flags, so every hourly key is one row."""
+    from datetime import timedelta
+
+    from ..operators import monitoring
+
+    today = _config(as_of).as_of_ts
+    yesterday = today - timedelta(days=1)
+    runs = [pipeline(spark, data_dir, d, flag_attach="own_row").report for d in (yesterday, today)]
+    key = list(hourly.HOURLY_KEY)
+    compared = [c for c in attach.REPORT_COLUMNS if c not in key and c not in ("local_hour_ts", "local_date")]
+    return monitoring.report_refresh_diff(runs[0], runs[1], key, compared)

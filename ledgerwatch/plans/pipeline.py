@@ -21,9 +21,17 @@ from ..session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back."""
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    The frame is persisted while the checkpoint is written, so it is computed
+    once rather than once for the action and again for the write.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 class Pipeline:

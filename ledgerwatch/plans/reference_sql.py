@@ -195,12 +195,12 @@ SELECT member_id,
     CAST(sum(expired_count) AS BIGINT) AS total_expired_count,
     CAST(sum(phone_points) AS BIGINT) AS total_phone_points, CAST(sum(barcode_points) AS BIGINT) AS total_barcode_points,
     max(offhour_earn_count) AS max_offhour_earn_count, max(offhour_redeem_count) AS max_offhour_redeem_count,
-    {", ".join(f"CAST(count_if({s.flag_col} = 1) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
+    {", ".join(f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
 FROM report GROUP BY member_id ORDER BY member_id NULLS FIRST"""
 
 DAILY_FLAG_COUNTS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}, {_REPORT}
 SELECT local_date, CAST(count(*) AS BIGINT) AS report_rows,
-    {", ".join(f"CAST(count_if({s.flag_col} = 1) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
+    {", ".join(f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
 FROM report GROUP BY local_date"""
 
 RAPID_TRANSACTIONS_SQL = f"""WITH {_CHAIN}
@@ -244,6 +244,254 @@ SELECT CAST(ts + INTERVAL 3 HOUR AS DATE) AS local_date, location_id,
 FROM both_branches GROUP BY 1, 2"""
 
 
+_FLAG_COUNTS = ", ".join(
+    f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS
+)
+_ANY_FLAG = " OR ".join(f"{s.flag_col} = 1" for s in SIGNALS)
+_FLAGS_SET = " + ".join(f"CASE WHEN {s.flag_col} = 1 THEN 1 ELSE 0 END" for s in SIGNALS)
+_REPORT_CHAIN = f"WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}, {_REPORT}"
+_LEDGER_COLS = (
+    "id, member_id, ts, transaction_type_id, status, points, location_id, initiated_by, terminal_id, "
+    "reference_no, ingested_at"
+)
+_EVENT_KEY = "ts, member_id, location_id, initiated_by, terminal_id, transaction_type_id"
+
+LEDGER_ROWS_SQL = f"SELECT {_LEDGER_COLS} FROM point_transactions"
+
+IDENTIFICATION_ROWS_SQL = "SELECT transaction_id, member_id, id_type_id FROM transaction_id_types"
+
+LOOKBACK_WINDOW_SQL = f"WITH {_CHAIN} SELECT * FROM ledger WHERE CAST(ts AS DATE) >= DATE '{FIRST_DATE}'"
+
+LOCAL_TIME_SQL = f"""WITH {_CHAIN}
+SELECT *, date_trunc('hour', ts) AS hour_ts, date_trunc('hour', ts) + INTERVAL 3 HOUR AS local_hour_ts,
+    CAST(date_trunc('hour', ts) + INTERVAL 3 HOUR AS DATE) AS local_date
+FROM ledger"""
+
+OFF_HOURS_TRANSACTIONS_SQL = f"WITH {_CHAIN} SELECT * FROM activity WHERE {_OFF}"
+
+OFFHOUR_RUNNING_SQL = f"WITH {_CHAIN} SELECT {_EVENT_KEY}, offhour_earn_running FROM events"
+
+MERGE_EXPIRIES_UNION_SQL = f"""WITH {_CHAIN}
+SELECT ts, member_id, location_id, initiated_by, terminal_id, earn_points, earn_count, phone_count, barcode_count,
+    redeem_points, redeem_count, phone_points, barcode_points, offhour_earn_running, offhour_redeem_count,
+    context_earn_count, context_redeem_count, CAST(NULL AS BIGINT) AS expired_points,
+    CAST(NULL AS BIGINT) AS expired_count
+FROM events
+UNION ALL
+SELECT ts, member_id, location_id, initiated_by, terminal_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+    NULL, NULL, NULL, expired_points, expired_count
+FROM expiries"""
+
+OFFHOUR_PER_HOUR_SQL = f"""WITH {_CHAIN}
+SELECT * FROM (
+    SELECT date_trunc('hour', ts) AS hour_ts, member_id, location_id, initiated_by, terminal_id,
+        CAST(count(CASE WHEN transaction_type_id = 24 AND {_OFF} THEN 1 END) AS BIGINT) AS offhour_earn_count
+    FROM activity GROUP BY 1, 2, 3, 4, 5)
+WHERE CAST(hour_ts + INTERVAL 3 HOUR AS DATE) >= DATE '{FIRST_DATE}'"""
+
+RUNNING_STATS_SQL = f"""WITH {_CHAIN}
+SELECT hour_ts, member_id, location_id, initiated_by, terminal_id,
+    round(CAST(sum(earn_points) OVER w // count(earn_points) OVER w AS DOUBLE), 6) + 0.0 AS running_mean,
+    round(stddev_samp(earn_points) OVER w, 6) + 0.0 AS running_stddev,
+    CAST(count(earn_points) OVER w AS BIGINT) AS running_count
+FROM hourly WINDOW w AS ({_HISTORY})"""
+
+
+def _z_exact(measure: str, absolute: bool) -> str:
+    x = f"abs({measure})" if absolute else measure
+    return f"({x} - avg({x}) OVER w) / nullif(stddev_samp({x}) OVER w, 0) AS {measure}_z"
+
+
+ZSCORES_EXACT_MEAN_SQL = f"""WITH {_CHAIN}, zscored AS (
+    SELECT *, {", ".join(_z_exact(s.measure, s.absolute) for s in SIGNALS)} FROM hourly WINDOW w AS ({_HISTORY}))
+SELECT {KEY6}, {", ".join(_round(s.z_col) for s in SIGNALS)} FROM zscored"""
+
+ATTACH_FLAGS_OWN_ROW_SQL = f"""WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}
+SELECT hour_ts, local_hour_ts, local_date, member_id, location_id, initiated_by, terminal_id, earn_points,
+    earn_count, phone_count, barcode_count, redeem_points, redeem_count, expired_points, expired_count,
+    phone_points, barcode_points, offhour_earn_count, offhour_redeem_count, context_earn_count,
+    context_redeem_count, {", ".join(s.flag_col for s in SIGNALS)}
+FROM flagged"""
+
+SIGNAL_FLAGS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}
+SELECT {KEY6}, round(earn_points_z, 6) + 0.0 AS z, earn_points_flag AS flag FROM flagged"""
+
+MEMBER_TOTALS_SQL = f"""{_REPORT_CHAIN}
+SELECT member_id,
+    CAST(sum(earn_points) AS BIGINT) AS total_earn_points, CAST(sum(earn_count) AS BIGINT) AS total_earn_count,
+    CAST(sum(phone_count) AS BIGINT) AS total_phone_count, CAST(sum(barcode_count) AS BIGINT) AS total_barcode_count,
+    CAST(sum(redeem_points) AS BIGINT) AS total_redeem_points, CAST(sum(redeem_count) AS BIGINT) AS total_redeem_count,
+    CAST(sum(expired_points) AS BIGINT) AS total_expired_points,
+    CAST(sum(expired_count) AS BIGINT) AS total_expired_count,
+    CAST(sum(phone_points) AS BIGINT) AS total_phone_points, CAST(sum(barcode_points) AS BIGINT) AS total_barcode_points,
+    max(offhour_earn_count) AS max_offhour_earn_count, max(offhour_redeem_count) AS max_offhour_redeem_count,
+    CAST(sum(context_earn_count) AS BIGINT) AS total_context_earn_count,
+    CAST(sum(context_redeem_count) AS BIGINT) AS total_context_redeem_count
+FROM report GROUP BY member_id"""
+
+MEMBER_FLAG_COUNTS_SQL = f"{_REPORT_CHAIN} SELECT member_id, {_FLAG_COUNTS} FROM report GROUP BY member_id"
+
+FLAGGED_REPORT_SQL = f"{_REPORT_CHAIN} SELECT * FROM report WHERE earn_points_flag = 1"
+
+FLAGGED_MEMBERS_SQL = f"{_REPORT_CHAIN} SELECT DISTINCT member_id FROM report WHERE earn_points_flag = 1"
+
+MEMBER_INVESTIGATION_SQL = f"""{_REPORT_CHAIN}
+SELECT * FROM report WHERE member_id IN (SELECT member_id FROM report WHERE earn_points_flag = 1)"""
+
+HOURLY_TIMELINE_SQL = MEMBER_INVESTIGATION_SQL
+
+DAILY_ALERTS_SQL = f"""{_REPORT_CHAIN}
+SELECT *, CAST({_FLAGS_SET} AS INTEGER) AS flags_set FROM report
+WHERE local_date = DATE '{(REPORT_AS_OF + timedelta(hours=3)).date() - timedelta(days=1)}' AND ({_ANY_FLAG})"""
+
+LOCATION_FLAG_RATES_SQL = f"""{_REPORT_CHAIN}
+SELECT location_id, CAST(count(*) AS BIGINT) AS report_rows, CAST(count(DISTINCT member_id) AS BIGINT) AS members,
+    CAST(count(CASE WHEN {_ANY_FLAG} THEN 1 END) AS BIGINT) AS flagged_rows,
+    round(count(CASE WHEN {_ANY_FLAG} THEN 1 END) / count(*), 6) + 0.0 AS flagged_share
+FROM report GROUP BY location_id"""
+
+SIGNAL_FIRE_RATES_SQL = f"""{_REPORT_CHAIN}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{s.flag_col}' AS signal, CAST(count({s.flag_col}) AS BIGINT) AS rows_scored, "
+    f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS rows_flagged, "
+    f"round(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) / nullif(count({s.flag_col}), 0), 6) + 0.0 AS fire_rate "
+    f"FROM report"
+    for s in SIGNALS
+)
+
+SCORE_DIAGNOSTICS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}
+SELECT {KEY6}, round(abs(earn_points_z), 6) + 0.0 AS abs_z,
+    round(abs(avg(earn_points_z) OVER w), 6) + 0.0 AS abs_mean_z,
+    round(1.5 * stddev_samp(earn_points_z) OVER w, 6) + 0.0 AS threshold
+FROM zscored WINDOW w AS ({_HISTORY})"""
+
+SIGNAL_WARMUP_STATUS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}
+SELECT member_id, {", ".join(f"CAST(count({s.z_col}) AS BIGINT) AS scored_{s.measure}" for s in SIGNALS)},
+    CAST({" + ".join(f"CASE WHEN count({s.z_col}) >= {s.min_history} THEN 1 ELSE 0 END" for s in SIGNALS)}
+        AS BIGINT) AS ready_signals
+FROM zscored GROUP BY member_id"""
+
+MEMBER_ACTIVITY_BASELINE_SQL = f"""WITH {_CHAIN}
+SELECT member_id, CAST(count(earn_points) AS BIGINT) AS hours,
+    CAST(sum(earn_points) // nullif(count(earn_points), 0) AS DOUBLE) AS mean_earn_points,
+    round(stddev_samp(earn_points), 6) + 0.0 AS sd_earn_points,
+    CAST(count(earn_count) AS BIGINT) AS hours_count,
+    CAST(sum(earn_count) // nullif(count(earn_count), 0) AS DOUBLE) AS mean_earn_count,
+    round(stddev_samp(earn_count), 6) + 0.0 AS sd_earn_count
+FROM hourly GROUP BY member_id"""
+
+EXPIRY_OVERLAP_INSTANTS_SQL = f"""WITH {_CHAIN},
+a AS (SELECT member_id, ts, CAST(count(*) AS BIGINT) AS activity_rows FROM events GROUP BY 1, 2),
+x AS (SELECT member_id, ts, CAST(count(*) AS BIGINT) AS expiry_rows FROM expiries GROUP BY 1, 2)
+SELECT a.member_id, a.ts, activity_rows, expiry_rows, activity_rows * expiry_rows AS merged_rows
+FROM a JOIN x ON a.member_id = x.member_id AND a.ts = x.ts"""
+
+CROSSED_LOCATION_KEYS_SQL = f"""WITH {_CHAIN}
+SELECT local_hour_ts, member_id, initiated_by, terminal_id, CAST(count(*) AS BIGINT) AS hourly_rows,
+    CAST(count(location_id) AS BIGINT) AS located_rows,
+    CAST(count(*) * count(location_id) AS BIGINT) AS report_rows
+FROM hourly WHERE initiated_by IS NOT NULL AND terminal_id IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(location_id) >= 2"""
+
+UNFLAGGED_REPORT_ROWS_SQL = f"""{_REPORT_CHAIN}
+SELECT CASE WHEN member_id IS NULL THEN 'null_member' WHEN initiated_by IS NULL THEN 'null_initiator'
+            WHEN terminal_id IS NULL THEN 'null_terminal' ELSE 'no_located_partner' END AS reason,
+    CAST(count(*) AS BIGINT) AS report_rows
+FROM report WHERE earn_points_flag IS NULL GROUP BY 1"""
+
+MULTI_IDENTIFIED_TRANSACTIONS_SQL = f"""WITH {_CHAIN}
+SELECT id, member_id, transaction_type_id, points, CAST(count(*) AS BIGINT) AS match_count,
+    CAST(count(DISTINCT id_type_id) AS BIGINT) AS distinct_id_types
+FROM identified GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2"""
+
+UNIDENTIFIED_ACTIVITY_SQL = f"""WITH {_CHAIN}
+SELECT a.member_id, CAST(count(CASE WHEN transaction_type_id = 24 THEN 1 END) AS BIGINT) AS unidentified_earns,
+    CAST(count(CASE WHEN transaction_type_id = 26 THEN 1 END) AS BIGINT) AS unidentified_redeems,
+    CAST(sum(CASE WHEN transaction_type_id = 24 THEN points END) AS BIGINT) AS unidentified_earn_points
+FROM activity a
+WHERE NOT EXISTS (SELECT 1 FROM transaction_id_types t WHERE t.member_id = a.member_id AND t.transaction_id = a.id)
+GROUP BY a.member_id"""
+
+LEDGER_VALIDATION_SQL = f"""
+SELECT p.*, CASE
+    WHEN p.status IS NULL THEN 'null_status'
+    WHEN t.transaction_type_id IS NULL THEN 'unknown_type'
+    WHEN p.points IS NULL AND p.transaction_type_id IN (24, 26, 28) THEN 'null_points'
+    WHEN t.points_sign IN (1, -1) AND p.points * t.points_sign < 0 THEN 'sign_mismatch'
+    END AS reason
+FROM point_transactions p LEFT JOIN transaction_types t ON p.transaction_type_id = t.transaction_type_id"""
+
+IDENTIFICATION_MISMATCHES_SQL = f"""WITH {_CHAIN}
+SELECT * FROM (
+    SELECT i.transaction_id, i.member_id, i.id_type_id, l.member_id AS ledger_member_id,
+        CASE WHEN l.id IS NULL THEN 'unknown_transaction'
+             WHEN i.member_id IS DISTINCT FROM l.member_id OR i.member_id IS NULL OR l.member_id IS NULL
+             THEN 'member_mismatch' END AS reason
+    FROM transaction_id_types i LEFT JOIN ledger l ON i.transaction_id = l.id)
+WHERE reason IS NOT NULL"""
+
+PLACE_VALIDATION_SQL = f"""WITH {_CHAIN}
+SELECT * FROM (
+    SELECT g.id, g.member_id, g.ts, g.transaction_type_id, g.status, g.location_id, g.terminal_id,
+        CASE WHEN l.location_id IS NULL THEN 'unknown_location'
+             WHEN CAST(g.ts + INTERVAL 3 HOUR AS DATE) < l.opened_on
+               OR (l.closed_on IS NOT NULL AND CAST(g.ts + INTERVAL 3 HOUR AS DATE) > l.closed_on)
+             THEN 'location_not_open'
+             WHEN g.terminal_id IS NOT NULL AND t.terminal_id IS NULL THEN 'unknown_till'
+             WHEN g.terminal_id IS NOT NULL AND g.ts < t.installed_at THEN 'till_not_installed'
+             WHEN g.terminal_id IS NOT NULL AND t.retired_at IS NOT NULL AND g.ts >= t.retired_at
+             THEN 'till_retired' END AS reason
+    FROM ledger g
+    LEFT JOIN locations l ON g.location_id = l.location_id
+    LEFT JOIN terminals t ON g.location_id = t.location_id AND g.terminal_id = t.terminal_id
+    WHERE g.location_id IS NOT NULL)
+WHERE reason IS NOT NULL"""
+
+RAPID_MEMBERS_SQL = f"""WITH {_CHAIN}, rapid AS ({RAPID_TRANSACTIONS_SQL.split(_CHAIN, 1)[1].strip()})
+SELECT member_id, CAST(count(*) AS BIGINT) AS rapid_events,
+    CAST(count(DISTINCT date_trunc('hour', ts)) AS BIGINT) AS rapid_hours,
+    min(ts) AS first_rapid_ts, max(ts) AS last_rapid_ts
+FROM rapid WHERE rapid_flag = 1 GROUP BY member_id"""
+
+LOCATION_ANOMALY_SCORES_SQL = f"""WITH {_CHAIN},
+per_loc AS (SELECT local_hour_ts, location_id, CAST(sum(earn_points) AS BIGINT) AS earn_points
+            FROM hourly WHERE location_id IS NOT NULL GROUP BY 1, 2),
+z AS (SELECT *, (earn_points - (sum(earn_points) OVER w // count(earn_points) OVER w))
+                / nullif(stddev_samp(earn_points) OVER w, 0) AS earn_points_z
+      FROM per_loc WINDOW w AS (PARTITION BY location_id ORDER BY local_hour_ts
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f AS (SELECT *, {_flag("earn_points", 2.0, "flat", None)}
+      FROM z WINDOW w AS (PARTITION BY location_id ORDER BY local_hour_ts
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT local_hour_ts, location_id, earn_points, round(earn_points_z, 6) + 0.0 AS earn_points_z, earn_points_flag
+FROM f"""
+
+TERMINAL_ANOMALY_SCORES_SQL = f"""WITH {_CHAIN},
+per_till AS (SELECT local_hour_ts, location_id, terminal_id, CAST(sum(earn_count) AS BIGINT) AS earn_count
+             FROM hourly WHERE location_id IS NOT NULL AND terminal_id IS NOT NULL GROUP BY 1, 2, 3),
+z AS (SELECT *, (earn_count - (sum(earn_count) OVER w // count(earn_count) OVER w))
+                / nullif(stddev_samp(earn_count) OVER w, 0) AS earn_count_z
+      FROM per_till WINDOW w AS (PARTITION BY location_id, terminal_id ORDER BY local_hour_ts
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f AS (SELECT *, {_flag("earn_count", 3.0, "flat_and_max", 1.0)}
+      FROM z WINDOW w AS (PARTITION BY location_id, terminal_id ORDER BY local_hour_ts
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT local_hour_ts, location_id, terminal_id, earn_count, round(earn_count_z, 6) + 0.0 AS earn_count_z,
+    earn_count_flag
+FROM f"""
+
+
+ANOMALY_REPORT_POINT_IN_TIME_SQL = ANOMALY_REPORT_SQL.replace(
+    "FROM point_transactions) WHERE rn = 1",
+    f"FROM point_transactions WHERE ingested_at <= TIMESTAMP '{REPORT_AS_OF:%Y-%m-%d %H:%M:%S}') WHERE rn = 1",
+)
+
+EVENT_TIMELINE_SQL = f"""{_REPORT_CHAIN}
+SELECT ts, member_id, location_id, initiated_by, terminal_id, transaction_type_id, earn_points, redeem_points,
+    earn_count, redeem_count
+FROM events WHERE member_id IN (SELECT member_id FROM report WHERE earn_points_flag = 1)"""
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> statement, for every job with a statement here."""
     out = {
@@ -265,6 +513,47 @@ def all_statements() -> dict[str, str]:
         "late_arrivals": LATE_ARRIVALS_SQL,
         "location_activity_daily": LOCATION_ACTIVITY_DAILY_SQL,
     }
+    out.update(
+        {
+            "ledger_rows": LEDGER_ROWS_SQL,
+            "identification_rows": IDENTIFICATION_ROWS_SQL,
+            "lookback_window": LOOKBACK_WINDOW_SQL,
+            "local_time": LOCAL_TIME_SQL,
+            "off_hours_transactions": OFF_HOURS_TRANSACTIONS_SQL,
+            "offhour_running": OFFHOUR_RUNNING_SQL,
+            "merge_expiries_union": MERGE_EXPIRIES_UNION_SQL,
+            "offhour_per_hour": OFFHOUR_PER_HOUR_SQL,
+            "running_stats": RUNNING_STATS_SQL,
+            "zscores_exact_mean": ZSCORES_EXACT_MEAN_SQL,
+            "attach_flags_own_row": ATTACH_FLAGS_OWN_ROW_SQL,
+            "signal_flags": SIGNAL_FLAGS_SQL,
+            "member_totals": MEMBER_TOTALS_SQL,
+            "member_flag_counts": MEMBER_FLAG_COUNTS_SQL,
+            "flagged_report": FLAGGED_REPORT_SQL,
+            "flagged_members": FLAGGED_MEMBERS_SQL,
+            "member_investigation": MEMBER_INVESTIGATION_SQL,
+            "hourly_timeline": HOURLY_TIMELINE_SQL,
+            "daily_alerts": DAILY_ALERTS_SQL,
+            "location_flag_rates": LOCATION_FLAG_RATES_SQL,
+            "signal_fire_rates": SIGNAL_FIRE_RATES_SQL,
+            "score_diagnostics": SCORE_DIAGNOSTICS_SQL,
+            "signal_warmup_status": SIGNAL_WARMUP_STATUS_SQL,
+            "member_activity_baseline": MEMBER_ACTIVITY_BASELINE_SQL,
+            "expiry_overlap_instants": EXPIRY_OVERLAP_INSTANTS_SQL,
+            "crossed_location_keys": CROSSED_LOCATION_KEYS_SQL,
+            "unflagged_report_rows": UNFLAGGED_REPORT_ROWS_SQL,
+            "multi_identified_transactions": MULTI_IDENTIFIED_TRANSACTIONS_SQL,
+            "unidentified_activity": UNIDENTIFIED_ACTIVITY_SQL,
+            "ledger_validation": LEDGER_VALIDATION_SQL,
+            "identification_mismatches": IDENTIFICATION_MISMATCHES_SQL,
+            "place_validation": PLACE_VALIDATION_SQL,
+            "rapid_members": RAPID_MEMBERS_SQL,
+            "location_anomaly_scores": LOCATION_ANOMALY_SCORES_SQL,
+            "terminal_anomaly_scores": TERMINAL_ANOMALY_SCORES_SQL,
+            "anomaly_report_point_in_time": ANOMALY_REPORT_POINT_IN_TIME_SQL,
+            "event_timeline": EVENT_TIMELINE_SQL,
+        }
+    )
     for s in SIGNALS:
         out[f"flag_{s.measure}"] = flag_signal_sql(s.measure)
     return out

@@ -80,9 +80,19 @@ class Pipeline:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        """The 21 hourly columns, partitioned by (member_id, local_date)."""
+        """The 21 hourly columns, partitioned by (member_id, local_date).
+
+        The rollup is kept in memory while the off-hours counts are finished
+        (that pass reads it twice), and the finished rows are checkpointed.
+        """
         rollup = hourly.hourly_rollup(self.merged, self.cfg).repartition("member_id", "local_date")
-        return hourly.finish_offhour_earn(self._cut(rollup), self.cfg)
+        if not self.checkpoint:
+            return hourly.finish_offhour_earn(rollup, self.cfg)
+        kept = rollup.persist()
+        try:
+            return materialize(hourly.finish_offhour_earn(kept, self.cfg))
+        finally:
+            kept.unpersist()
 
     @cached_property
     def zscores(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DIMS, FLAG_COLUMNS, SIGNALS, Signal, signal_for
@@ -119,6 +119,39 @@ def daily_alerts(report: DataFrame, day: date) -> DataFrame:
     return out.where(F.col("flags_set") > 0).select(*REPORT_COLUMNS, "flags_set")
 
 
+def member_risk_ranking(report: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Members with a flag set between two local dates, ranked for triage.
+
+    Per member: ``signals_fired`` (distinct signals set on at least one of
+    the member's rows in the range), ``flagged_rows`` (rows with any flag)
+    and ``last_flagged_hour`` (latest local hour with a flag).  ``risk_rank``
+    is 1 plus the number of members with more signals fired, so ties share a
+    rank.  The rank comes from a table of members per signal count, which
+    holds at most one row per possible count (twelve), so it is broadcast
+    back instead of ranking every member in one window partition.
+    """
+    in_range = report.where(F.col("local_date").between(F.lit(first_day), F.lit(last_day)))
+    any_flag = flags_set() > 0
+    per_member = in_range.groupBy("member_id").agg(
+        *[F.max(F.coalesce((F.col(f) == 1).cast("int"), F.lit(0))).alias(f"_{f}") for f in FLAG_COLUMNS],
+        F.count_if(any_flag).cast("long").alias("flagged_rows"),
+        F.max(F.when(any_flag, F.col("local_hour_ts"))).alias("last_flagged_hour"),
+    )
+    fired = sum((F.col(f"_{f}") for f in FLAG_COLUMNS[1:]), F.col(f"_{FLAG_COLUMNS[0]}"))
+    members = per_member.select(
+        "member_id", fired.cast("long").alias("signals_fired"), "flagged_rows", "last_flagged_hour"
+    ).where(F.col("signals_fired") > 0)
+    per_count = members.groupBy("signals_fired").agg(F.count(F.lit(1)).alias("_members"))
+    higher = Window.orderBy(F.col("signals_fired").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_count.select(
+        "signals_fired", (F.coalesce(F.sum("_members").over(higher), F.lit(0)) + 1).cast("long").alias("risk_rank")
+    )
+    ranked = members.join(F.broadcast(ranks), "signals_fired")
+    return ranked.select("member_id", "signals_fired", "flagged_rows", "last_flagged_hour", "risk_rank").orderBy(
+        "risk_rank", F.col("flagged_rows").desc(), "member_id"
+    )
+
+
 def daily_flag_counts(report: DataFrame) -> DataFrame:
     """Per local date: report rows and rows carrying each flag."""
     return report.groupBy("local_date").agg(F.count(F.lit(1)).cast("long").alias("report_rows"), *_flag_counts())

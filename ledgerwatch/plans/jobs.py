@@ -453,6 +453,18 @@ def daily_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None, day: da
     return review.daily_alerts(p.report, day)
 
 
+def member_risk_ranking(spark: SparkSession, data_dir: str, as_of: AsOf = None, days: int = 7) -> DataFrame:
+    """Members flagged in the last ``days`` full local days, ranked by how many
+    distinct signals fired for them, for daily triage."""
+    from datetime import timedelta
+
+    from ..operators import review
+
+    p = pipeline(spark, data_dir, as_of)
+    last_day = (p.cfg.as_of_ts + timedelta(hours=p.cfg.offset_hours)).date() - timedelta(days=1)
+    return review.member_risk_ranking(p.report, last_day - timedelta(days=days - 1), last_day)
+
+
 def daily_flag_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per local date: report rows and rows carrying each flag."""
     from ..operators import review

@@ -344,6 +344,20 @@ DAILY_ALERTS_SQL = f"""{_REPORT_CHAIN}
 SELECT *, CAST({_FLAGS_SET} AS INTEGER) AS flags_set FROM report
 WHERE local_date = DATE '{(REPORT_AS_OF + timedelta(hours=3)).date() - timedelta(days=1)}' AND ({_ANY_FLAG})"""
 
+_ALERT_DAY = (REPORT_AS_OF + timedelta(hours=3)).date() - timedelta(days=1)
+_FIRED = " + ".join(f"max(CASE WHEN {s.flag_col} = 1 THEN 1 ELSE 0 END)" for s in SIGNALS)
+
+MEMBER_RISK_RANKING_SQL = f"""{_REPORT_CHAIN}, per_member AS (
+    SELECT member_id, CAST({_FIRED} AS BIGINT) AS signals_fired,
+        CAST(count(CASE WHEN {_ANY_FLAG} THEN 1 END) AS BIGINT) AS flagged_rows,
+        max(CASE WHEN {_ANY_FLAG} THEN local_hour_ts END) AS last_flagged_hour
+    FROM report
+    WHERE local_date BETWEEN DATE '{_ALERT_DAY - timedelta(days=6)}' AND DATE '{_ALERT_DAY}'
+    GROUP BY member_id
+)
+SELECT *, CAST(rank() OVER (ORDER BY signals_fired DESC) AS BIGINT) AS risk_rank
+FROM per_member WHERE signals_fired > 0"""
+
 LOCATION_FLAG_RATES_SQL = f"""{_REPORT_CHAIN}
 SELECT location_id, CAST(count(*) AS BIGINT) AS report_rows, CAST(count(DISTINCT member_id) AS BIGINT) AS members,
     CAST(count(CASE WHEN {_ANY_FLAG} THEN 1 END) AS BIGINT) AS flagged_rows,
@@ -534,6 +548,7 @@ def all_statements() -> dict[str, str]:
             "member_investigation": MEMBER_INVESTIGATION_SQL,
             "hourly_timeline": HOURLY_TIMELINE_SQL,
             "daily_alerts": DAILY_ALERTS_SQL,
+            "member_risk_ranking": MEMBER_RISK_RANKING_SQL,
             "location_flag_rates": LOCATION_FLAG_RATES_SQL,
             "signal_fire_rates": SIGNAL_FIRE_RATES_SQL,
             "score_diagnostics": SCORE_DIAGNOSTICS_SQL,

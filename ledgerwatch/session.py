@@ -28,11 +28,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a session without one gets a folder
     under the warehouse directory, which is shared on a cluster.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = warehouse.rstrip("/") + "/_ledgerwatch_checkpoints"
-        spark.sparkContext.setCheckpointDir(folder)
+    if not sc.getCheckpointDir():
+        # Dataset.checkpoint() writes under the context's folder, which a
+        # setting given after the context started has not reached yet.
+        sc.setCheckpointDir(folder)
     return folder

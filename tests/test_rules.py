@@ -320,3 +320,37 @@ def test_schema_mismatch_fails(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id string, member_id string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_ledger(spark, path)
+
+
+def test_risk_ranking_counts_distinct_signals_and_shares_ranks(spark):
+    from datetime import date, datetime
+
+    from ledgerwatch.operators import review
+    from ledgerwatch.operators.attach import REPORT_COLUMNS
+
+    # Made-up report rows: only the columns the ranking reads carry values.
+    def row(member, day, hour, **flags):
+        values = {c: None for c in REPORT_COLUMNS}
+        values.update(member_id=member, local_date=date(2024, 1, day), local_hour_ts=datetime(2024, 1, day, hour))
+        values.update({f"{k}_flag": v for k, v in flags.items()})
+        return tuple(values[c] for c in REPORT_COLUMNS)
+
+    schema = ", ".join(
+        f"{c} {'date' if c == 'local_date' else 'timestamp_ntz' if c.endswith('hour_ts') else 'bigint'}"
+        for c in REPORT_COLUMNS
+    )
+    rows = [
+        row(1, 5, 10, earn_points=1, earn_count=1),
+        row(1, 6, 11, earn_points=1),
+        row(2, 6, 9, redeem_count=1, phone_count=1),
+        row(3, 6, 8, earn_points=0),
+        row(4, 7, 8, barcode_points=1),
+        row(5, 1, 8, earn_points=1, earn_count=1, phone_points=1),
+    ]
+    report = spark.createDataFrame(rows, schema)
+    got = [tuple(r) for r in review.member_risk_ranking(report, date(2024, 1, 2), date(2024, 1, 7)).collect()]
+    assert got == [
+        (1, 2, 2, datetime(2024, 1, 6, 11), 1),
+        (2, 2, 1, datetime(2024, 1, 6, 9), 1),
+        (4, 1, 1, datetime(2024, 1, 7, 8), 3),
+    ]

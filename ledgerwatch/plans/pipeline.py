@@ -24,14 +24,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
 
     The frame is persisted while the checkpoint is written, so it is computed
-    once rather than once for the action and again for the write.
+    once rather than once for the action and again for the write.  The write
+    is planned without adaptive execution: an adaptive plan reports no output
+    partitioning, and the checkpoint would then forget the hash partitioning
+    that every later pass relies on, so each of them would shuffle its input
+    again.
     """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return kept.checkpoint(eager=True)
+        kept = df.persist()
+        try:
+            return kept.checkpoint(eager=True)
+        finally:
+            kept.unpersist()
     finally:
-        kept.unpersist()
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 class Pipeline:

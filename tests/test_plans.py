@@ -55,3 +55,13 @@ def test_scoring_windows_never_partition_by_member_alone(spark, sf0001):
     assert row_windows
     for _, keys in row_windows:
         assert "local_date" in keys or "hour_ts" in keys
+
+
+def test_scoring_pass_reuses_the_checkpointed_partitioning(spark, sf0001):
+    # The hourly rows are checkpointed hash-partitioned by (member_id,
+    # local_date); a scoring pass over them shuffles only its per-day summary
+    # table: once by member for the earlier-days window, once back for the join.
+    p = jobs.pipeline(spark, sf0001)
+    plan = plan_of(p.zscores)
+    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
+    assert len(exchanges) == 2, exchanges

@@ -34,3 +34,12 @@ def test_core_jobs_match_sql_on_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_every_statement_matches_on_sf0001(spark, sf0001, name):
     assert_same_rows(getattr(jobs, name)(spark, sf0001), sf0001, STATEMENTS[name])
+
+
+# Nulls in every nullable column, exact copies and repeated keys.
+ODD = CORE + ["ledger_validation", "identification_mismatches", "place_validation", "member_risk_ranking"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_jobs_match_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, STATEMENTS[name])

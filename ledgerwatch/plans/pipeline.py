@@ -11,37 +11,50 @@ checkpoint instead of the raw ledger.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..config import Config
 from ..operators import attach, events, filters, hourly, ledger, scoring
 from ..session import checkpoint_root
 
 
+@contextmanager
+def static_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Plan the enclosed caches and checkpoints without adaptive execution.
+
+    An adaptive plan reports no output partitioning, so a frame cached or
+    checkpointed under it forgets the hash partitioning it was built with,
+    and every later reader shuffles it again.  Planned statically, the cache
+    and the checkpoint keep that partitioning; later queries still run
+    adaptively.
+    """
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
 
     The frame is persisted while the checkpoint is written, so it is computed
-    once rather than once for the action and again for the write.  The write
-    is planned without adaptive execution: an adaptive plan reports no output
-    partitioning, and the checkpoint would then forget the hash partitioning
-    that every later pass relies on, so each of them would shuffle its input
-    again.
+    once rather than once for the action and again for the write.  Both are
+    planned statically, so the checkpoint keeps ``df``'s partitioning.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with static_partitioning(spark):
         kept = df.persist()
         try:
             return kept.checkpoint(eager=True)
         finally:
             kept.unpersist()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 class Pipeline:
@@ -98,11 +111,12 @@ class Pipeline:
         rollup = hourly.hourly_rollup(self.merged, self.cfg).repartition("member_id", "local_date")
         if not self.checkpoint:
             return hourly.finish_offhour_earn(rollup, self.cfg)
-        kept = rollup.persist()
-        try:
-            return materialize(hourly.finish_offhour_earn(kept, self.cfg))
-        finally:
-            kept.unpersist()
+        with static_partitioning(rollup.sparkSession):
+            kept = rollup.persist()
+            try:
+                return materialize(hourly.finish_offhour_earn(kept, self.cfg))
+            finally:
+                kept.unpersist()
 
     @cached_property
     def zscores(self) -> DataFrame:

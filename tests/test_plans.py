@@ -65,3 +65,20 @@ def test_scoring_pass_reuses_the_checkpointed_partitioning(spark, sf0001):
     plan = plan_of(p.zscores)
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
     assert len(exchanges) == 2, exchanges
+
+
+def test_offhour_pass_reads_the_cached_rollup_without_a_shuffle(spark, sf0001):
+    from ledgerwatch.operators import hourly
+    from ledgerwatch.plans.pipeline import static_partitioning
+
+    p = jobs.pipeline(spark, sf0001)
+    rollup = hourly.hourly_rollup(p.merged, p.cfg).repartition("member_id", "local_date")
+    with static_partitioning(spark):
+        kept = rollup.persist()
+        try:
+            lines = plan_of(hourly.finish_offhour_earn(kept, p.cfg)).splitlines()
+        finally:
+            kept.unpersist()
+    scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "_oh_within_sum" in line]
+    assert scans
+    assert all("Exchange" not in lines[i - 1] for i in scans)

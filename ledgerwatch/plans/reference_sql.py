@@ -313,6 +313,47 @@ SELECT hour_ts, local_hour_ts, local_date, member_id, location_id, initiated_by,
     context_redeem_count, {", ".join(s.flag_col for s in SIGNALS)}
 FROM flagged"""
 
+
+def _corrected_chain() -> str:
+    """The chain with expiries as rows of their own place and off-hours earns
+    counted per hour (each off-hours earn transaction once)."""
+    start, end = _CHAIN.index("merged AS ("), _CHAIN.index("hourly AS (")
+    events_end = _CHAIN.index("\n    FROM identified\n    GROUP BY ")
+    union = """merged AS (
+    SELECT ts, member_id, location_id, initiated_by, terminal_id, earn_points, earn_count, phone_count,
+        barcode_count, redeem_points, redeem_count, phone_points, barcode_points, offhour_earn_tx,
+        offhour_redeem_count, context_earn_count, context_redeem_count,
+        CAST(NULL AS BIGINT) AS expired_points, CAST(NULL AS BIGINT) AS expired_count
+    FROM events
+    UNION ALL
+    SELECT ts, member_id, location_id, initiated_by, terminal_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+        NULL, NULL, NULL, NULL, expired_points, expired_count
+    FROM expiries
+),
+"""
+    per_tx = (
+        f",\n        CAST(count(DISTINCT CASE WHEN transaction_type_id = 24 AND {_OFF} THEN id END) AS BIGINT)"
+        " AS offhour_earn_tx"
+    )
+    chain = _CHAIN[:events_end] + per_tx + _CHAIN[events_end:start] + union + _CHAIN[end:]
+    running = "CAST(sum(offhour_earn_running) AS BIGINT) AS offhour_earn_count"
+    assert running in chain
+    return chain.replace(running, "CAST(sum(offhour_earn_tx) AS BIGINT) AS offhour_earn_count")
+
+
+_EXACT_ZSCORES = (
+    "zscored AS (SELECT *, "
+    + ", ".join(_z_exact(s.measure, s.absolute) for s in SIGNALS)
+    + f" FROM hourly WINDOW w AS ({_HISTORY}))"
+)
+
+ANOMALY_REPORT_CORRECTED_SQL = f"""WITH {_corrected_chain()}, {_EXACT_ZSCORES}, {_FLAGS}
+SELECT hour_ts, local_hour_ts, local_date, member_id, location_id, initiated_by, terminal_id, earn_points,
+    earn_count, phone_count, barcode_count, redeem_points, redeem_count, expired_points, expired_count,
+    phone_points, barcode_points, offhour_earn_count, offhour_redeem_count, context_earn_count,
+    context_redeem_count, {", ".join(s.flag_col for s in SIGNALS)}
+FROM flagged"""
+
 SIGNAL_FLAGS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}
 SELECT {KEY6}, round(earn_points_z, 6) + 0.0 AS z, earn_points_flag AS flag FROM flagged"""
 
@@ -540,6 +581,7 @@ def all_statements() -> dict[str, str]:
             "running_stats": RUNNING_STATS_SQL,
             "zscores_exact_mean": ZSCORES_EXACT_MEAN_SQL,
             "attach_flags_own_row": ATTACH_FLAGS_OWN_ROW_SQL,
+            "anomaly_report_corrected": ANOMALY_REPORT_CORRECTED_SQL,
             "signal_flags": SIGNAL_FLAGS_SQL,
             "member_totals": MEMBER_TOTALS_SQL,
             "member_flag_counts": MEMBER_FLAG_COUNTS_SQL,

@@ -37,7 +37,7 @@ def test_every_statement_matches_on_sf0001(spark, sf0001, name):
 
 
 # Nulls in every nullable column, exact copies and repeated keys.
-ODD = CORE + ["ledger_validation", "identification_mismatches", "place_validation", "member_risk_ranking"]
+ODD = CORE + ["anomaly_report_corrected", "ledger_validation", "identification_mismatches", "place_validation", "member_risk_ranking"]
 
 
 @pytest.mark.parametrize("name", ODD)

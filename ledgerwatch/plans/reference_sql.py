@@ -198,6 +198,14 @@ SELECT member_id,
     {", ".join(f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
 FROM report GROUP BY member_id ORDER BY member_id NULLS FIRST"""
 
+_SUMMARY_TAIL = "FROM report GROUP BY member_id ORDER BY member_id NULLS FIRST"
+FLAGGED_MEMBER_SUMMARY_SQL = MEMBER_SUMMARY_SQL.replace(
+    _SUMMARY_TAIL,
+    "FROM report WHERE member_id IN (SELECT member_id FROM report WHERE earn_points_flag = 1) "
+    "GROUP BY member_id ORDER BY member_id NULLS FIRST",
+)
+assert FLAGGED_MEMBER_SUMMARY_SQL != MEMBER_SUMMARY_SQL
+
 DAILY_FLAG_COUNTS_SQL = f"""WITH {_CHAIN}, {_ZSCORES}, {_FLAGS}, {_REPORT}
 SELECT local_date, CAST(count(*) AS BIGINT) AS report_rows,
     {", ".join(f"CAST(count(CASE WHEN {s.flag_col} = 1 THEN 1 END) AS BIGINT) AS count_{s.flag_col}" for s in SIGNALS)}
@@ -587,6 +595,7 @@ def all_statements() -> dict[str, str]:
             "member_flag_counts": MEMBER_FLAG_COUNTS_SQL,
             "flagged_report": FLAGGED_REPORT_SQL,
             "flagged_members": FLAGGED_MEMBERS_SQL,
+            "flagged_member_summary": FLAGGED_MEMBER_SUMMARY_SQL,
             "member_investigation": MEMBER_INVESTIGATION_SQL,
             "hourly_timeline": HOURLY_TIMELINE_SQL,
             "daily_alerts": DAILY_ALERTS_SQL,

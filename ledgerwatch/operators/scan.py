@@ -38,7 +38,7 @@ def q(name: str) -> str:
 
 
 def _names(v: str) -> dict[str, str]:
-    keys = ("x", "n", "s", "mu", "m2", "mx", "pn", "ps", "pk", "pa", "pb", "pmx", "tot", "mean", "m2t")
+    keys = ("x", "n", "s", "mu", "m2", "mx", "pn", "ps", "pk", "pa", "pb", "pm", "pq", "pmx", "tot", "mean", "m2t")
     return {k: f"__{v}_{k}" for k in keys}
 
 
@@ -119,17 +119,31 @@ def running_moments(
             prior.append(f"max({q(n['mx'])}) {earlier} AS {q(n['pmx'])}")
         if v in truncate:
             prior.append(f"coalesce(sum({q(n['s'])}) {earlier}, 0L) AS {q(n['ps'])}")
-    prefix_table = shifted.selectExpr(*[q(c) for c in part], *prior)
+    sums = shifted.selectExpr(*[q(c) for c in part], *prior)
+    # Mean and second moment of all earlier chunks, once per chunk rather
+    # than once per row.  Divisors are nulled where zero, so no branch ever
+    # divides by 0.
+    earlier_moments = []
+    for v in values:
+        n = names[v]
+        np_, a, b, k = q(n["pn"]), q(n["pa"]), q(n["pb"]), q(n["pk"])
+        earlier_moments += [
+            np_,
+            f"{k} + {a} / nullif({np_}, 0) AS {q(n['pm'])}",
+            f"{b} - {a} * {a} / nullif({np_}, 0) AS {q(n['pq'])}",
+        ]
+        if v in maxima:
+            earlier_moments.append(q(n["pmx"]))
+        if v in truncate:
+            earlier_moments.append(q(n["ps"]))
+    prefix_table = sums.selectExpr(*[q(c) for c in part], *earlier_moments)
 
     out = data.join(prefix_table, part, "left")
     merged = []
     for v in values:
         n = names[v]
         nw, muw, m2w = q(n["n"]), q(n["mu"]), q(n["m2"])
-        np_, a, b, k = q(n["pn"]), q(n["pa"]), q(n["pb"]), q(n["pk"])
-        # Divisors are nulled where zero, so no branch ever divides by 0.
-        mup = f"({k} + {a} / nullif({np_}, 0))"
-        m2p = f"({b} - {a} * {a} / nullif({np_}, 0))"
+        np_, mup, m2p = q(n["pn"]), q(n["pm"]), q(n["pq"])
         delta = f"({muw} - {mup})"
         total = f"({np_} + {nw})"
         merged += [

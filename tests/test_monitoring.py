@@ -75,3 +75,28 @@ def test_approx_active_members_close_to_exact(spark, sf0001):
     for k, r in want.items():
         assert got[k]["transactions"] == r["tx"]
         assert abs(got[k]["active_members"] - r["members"]) <= max(1, 0.05 * r["members"])
+
+
+def test_activity_profile_equals_nearest_rank_on_small_groups(spark, sf0001):
+    # Every member has far fewer hours than the sketch's accuracy, so the
+    # approximate percentiles must be the exact nearest-rank values.
+    from pyspark.sql import Window
+
+    profile = jobs.approx_member_activity_profile(spark, sf0001)
+    rows = jobs.pipeline(spark, sf0001).hourly.where(F.col("earn_points").isNotNull())
+    w = Window.partitionBy("member_id").orderBy("earn_points")
+    ranked = rows.select(
+        "member_id",
+        "earn_points",
+        F.row_number().over(w).alias("rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("member_id")).alias("n"),
+    )
+    exact = ranked.groupBy("member_id").agg(
+        F.first("n").cast("long").alias("hours"),
+        F.max(F.when(F.col("rn") == F.ceil(F.col("n") * 0.5), F.col("earn_points"))).alias("median_earn_points"),
+        F.max(F.when(F.col("rn") == F.ceil(F.col("n") * 0.95), F.col("earn_points"))).alias("p95_earn_points"),
+    )
+    cols = ["member_id", "hours", "median_earn_points", "p95_earn_points"]
+    g, e = rows_of(profile.select(*cols).collect()), rows_of(exact.select(*cols).collect())
+    assert len(g) == len(e) > 0
+    assert g == e

@@ -30,7 +30,8 @@ def static_partitioning(spark: SparkSession) -> Iterator[None]:
     checkpointed under it forgets the hash partitioning it was built with,
     and every later reader shuffles it again.  Planned statically, the cache
     and the checkpoint keep that partitioning; later queries still run
-    adaptively.
+    adaptively.  The setting is session-wide, so a query that another thread
+    plans on the same session meanwhile is planned statically as well.
     """
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")

@@ -27,6 +27,8 @@ from ledgerwatch.llm.words import Words, pieces, words_of
 TRAINING_DOCUMENTS = 250
 TRAINING_CHARS = 20_000
 UNKNOWN = "und"
+#: Mean probability below which a text counts as being in no known language.
+LEAST_SCORE = 0.3
 
 #: Rows of the weight table for n-grams, and again for words.
 FEATURES = 1 << 16
@@ -181,28 +183,24 @@ def fit_languages(labelled: DataFrame) -> Model | None:
     return train(pa.array(sample["text"], pa.large_string()), np.searchsorted(languages, sample["lang"]), languages)
 
 
+def _labelled(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    words = words_of(texts, lower=True)
+    scores = word_scores(features_of(words), model.weights).astype(float)
+    probabilities, _ = label_probabilities(scores, words.first, model.transitions)
+    sums = np.vstack([np.zeros(len(model.languages)), np.cumsum(probabilities, axis=0)])
+    mean = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(words.counts(), 1)[:, None]
+    known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()], bool)
+    names = np.array(model.languages, object)[mean.argmax(axis=1)]
+    return np.where(known, names, UNKNOWN), np.where(known, mean.max(axis=1).clip(0, 1), 0.0)
+
+
 def _predict(shared):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
         for batch in batches:
             for piece in pieces(batch):
-                texts = piece.column("text")
-                words = words_of(texts, lower=True)
-                scores = word_scores(features_of(words), model.weights).astype(float)
-                probabilities, _ = label_probabilities(scores, words.first, model.transitions)
-                sums = np.vstack([np.zeros(len(model.languages)), np.cumsum(probabilities, axis=0)])
-                mean = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(words.counts(), 1)[:, None]
-                mean = mean.clip(0, 1)
-                known = [t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()]
-                best = mean.argmax(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column("doc_id"),
-                        pa.array([model.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)], pa.string()),
-                        pa.array(np.where(known, mean.max(axis=1), 0.0), pa.float64()),
-                    ],
-                    ["doc_id", "lang_pred", "score"],
-                )
+                names, scores = _labelled(shared.value, piece.column("text"))
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return predict
 
@@ -224,6 +222,26 @@ def predict_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     return rows.mapInArrow(_predict(shared), f"doc_id {id_type}, lang_pred string, score double")
 
 
+def in_known_languages(documents: DataFrame, labelled: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``documents`` whose text is in one of the labelled languages, unchanged.
+
+    Texts without letters go, and so do texts whose best language scores below
+    ``least_score``.  If nothing is labelled, nothing can be told and all stay.
+    """
+    model = fit_languages(labelled)
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                names, scores = _labelled(shared.value, piece.column("text"))
+                yield piece.filter(pa.array((names != UNKNOWN) & (scores >= least_score)))
+
+    return documents.mapInArrow(select, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of all documents, never learned from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2

@@ -135,12 +135,14 @@ def mixture_plan(documents: DataFrame, seed: int = 0, levels: int = SHARD_LEVELS
 def mixed(documents: DataFrame, seed: int = 0, levels: int = SHARD_LEVELS) -> DataFrame:
     """One row per copy that the mix takes: the columns of ``documents`` and its ``shard``.
 
-    Each shard lies in one partition range and is shuffled there.
+    Rows are dealt to partitions by shard and shuffled there; a shard spreads
+    over several partitions, so that none has to hold it whole.
     """
     copies = mixture_plan(documents, seed, levels)
     copies = copies.select(*(c for c in documents.columns if c != "shard"), F.posexplode("shards").alias("copy", "shard"))
     order = F.xxhash64("doc_id", "copy", F.lit(seed))
-    return copies.withColumn("order", order).repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").drop("copy", "order")
+    copies = copies.withColumn("order", order).repartition("shard", F.pmod("order", F.lit(BLOCKS)))
+    return copies.sortWithinPartitions("shard", "order").drop("copy", "order")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
-from ledgerwatch.llm.tables import saved
+from ledgerwatch.llm.tables import growing, saved
 from ledgerwatch.llm.words import mix, pieces, words_of
 
 SHINGLE_WORDS = 5
@@ -176,7 +176,7 @@ def _verified_links(documents: DataFrame, groups: DataFrame) -> DataFrame:
     tasks = total // BLOCK_SHINGLES * 4 + 16
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES)
     placed = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", blocks.alias("blocks"))
-    sets = documents.join(placed, "doc_id").mapInArrow(_sets, "doc_id long, component long, blocks long, shingles array<long>")
+    sets = documents.join(growing(placed), "doc_id").mapInArrow(_sets, "doc_id long, component long, blocks long, shingles array<long>")
     # Every pair of blocks meets once; a group of one block is a pair with itself.
     others = F.expr("filter(sequence(0L, blocks - 1), other -> other != own or blocks = 1)")
     paired = sets.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", F.explode(others))
@@ -210,7 +210,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without those that duplicate another one with a smaller doc_id."""
     dropped = duplicate_groups(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(growing(dropped), "doc_id", "left_anti").select(documents.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 from ledgerwatch.session import checkpoint_root
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark the side of a join whose size follows the corpus, so that it is never broadcast."""
+    return df.hint("merge")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and read it back.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tables import saved
+from ledgerwatch.llm.tables import growing, saved
 
 WINDOW_WORDS = 13
 #: A document is contaminated when at least one word in this many is hit.
@@ -112,7 +112,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
     found = find_contamination(documents, benchmark).where("contaminated").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(growing(found), "doc_id", "left_anti").select(documents.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

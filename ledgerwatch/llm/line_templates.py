@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tables import saved
+from ledgerwatch.llm.tables import growing, saved
 
 LEADING_TOKENS = 2
 #: Shorter lines have no variable quarter.
@@ -61,10 +61,10 @@ def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     templates = saved(line_templates(documents.select(*KEY, "text").where("doc_id is not null")))
     pairs = templates.select("template", "doc_id").distinct()
     recurring = pairs.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_documents)
-    dropped = templates.join(recurring, "template").where("doc_id > first").groupBy(KEY).agg(F.collect_set("line").alias("dropped"))
+    dropped = templates.join(growing(recurring), "template").where("doc_id > first").groupBy(KEY).agg(F.collect_set("line").alias("dropped"))
 
     lines = F.split("text", "\n")
-    joined = documents.join(dropped, KEY, "left").withColumn("n_lines", F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("long"))
+    joined = documents.join(growing(dropped), KEY, "left").withColumn("n_lines", F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("long"))
     joined = joined.withColumn("n_dropped", F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"))

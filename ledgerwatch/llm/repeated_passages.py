@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.tables import saved
+from ledgerwatch.llm.tables import growing, saved
 from ledgerwatch.llm.words import Words, pieces, words_of
 
 WINDOW_WORDS = 50
@@ -132,11 +132,11 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     places = saved(anchors.join(shared.select("anchor"), "anchor").groupBy(KEY).agg(F.collect_set("anchor").alias("anchors")))
 
-    suspects = documents.join(places, KEY).mapInArrow(_suspects, f"{key}, start int, window long")
+    suspects = documents.join(growing(places), KEY).mapInArrow(_suspects, f"{key}, start int, window long")
     earliest = suspects.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    repeats = suspects.join(earliest, "window").where("doc_id > earliest")
+    repeats = suspects.join(growing(earliest), "window").where("doc_id > earliest")
     starts = repeats.groupBy(KEY).agg(F.collect_set("start").alias("starts"))
-    return documents.join(starts, KEY, "left").mapInArrow(
+    return documents.join(growing(starts), KEY, "left").mapInArrow(
         _without_repeats,
         f"doc_id {id_type}, n_words long, text string, removed array<struct<first: int, after: int>>",
     )

@@ -28,7 +28,8 @@ from ledgerwatch.llm.words import Words, pieces, words_of
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8
 
-KEY = ["doc_id", "version"]
+#: What tells documents apart; never null, so that all joins with the texts share one shuffle of them.
+KEY = ["id", "version"]
 
 
 def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -124,17 +125,18 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     and before none, so they stay whole.  Other columns are ignored.
     """
     text = F.col("text").cast("string")
-    documents = documents.select("doc_id", text.alias("text"), F.coalesce(F.xxhash64(text), F.lit(0)).alias("version"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    key = f"doc_id {id_type}, version long"
+    number = F.coalesce("doc_id", F.lit(0).cast(id_type))
+    documents = documents.select("doc_id", text.alias("text"), number.alias("id"), F.xxhash64(text, F.isnull("doc_id")).alias("version"))
+    key = f"id {id_type}, version long"
 
     anchors = saved(documents.where("doc_id is not null").mapInArrow(_anchors, f"{key}, anchor long"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     places = saved(anchors.join(shared.select("anchor"), "anchor").groupBy(KEY).agg(F.collect_set("anchor").alias("anchors")))
 
     suspects = documents.join(growing(places), KEY).mapInArrow(_suspects, f"{key}, start int, window long")
-    earliest = suspects.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
-    repeats = suspects.join(growing(earliest), "window").where("doc_id > earliest")
+    earliest = suspects.groupBy("window").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
+    repeats = suspects.join(growing(earliest), "window").where("id > earliest")
     starts = repeats.groupBy(KEY).agg(F.collect_set("start").alias("starts"))
     return documents.join(growing(starts), KEY, "left").mapInArrow(
         _without_repeats,

@@ -54,22 +54,23 @@ def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     Blank lines and lines of rare templates stay as they are, in order.  A null
     text stays null and has no lines; an empty one has one blank line.  Rows
     that repeat a doc_id count as one document; rows without a doc_id are not
-    counted and stay whole.  Columns named n_lines, n_dropped or version are
-    replaced.
+    counted and stay whole.  Columns named n_lines or n_dropped are replaced.
     """
-    documents = documents.drop("n_lines", "n_dropped", "version").withColumn("version", F.coalesce(F.xxhash64("text"), F.lit(0)))
-    templates = saved(line_templates(documents.select(*KEY, "text").where("doc_id is not null")))
+    rows = documents.select("doc_id", "text", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("version"), F.struct(*(c for c in documents.columns if c != "text")).alias("row"))
+    templates = saved(line_templates(rows.select(*KEY, "text").where("doc_id is not null")))
     pairs = templates.select("template", "doc_id").distinct()
     recurring = pairs.groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_documents)
     dropped = templates.join(growing(recurring), "template").where("doc_id > first").groupBy(KEY).agg(F.collect_set("line").alias("dropped"))
 
     lines = F.split("text", "\n")
-    joined = documents.join(growing(dropped), KEY, "left").withColumn("n_lines", F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("long"))
-    joined = joined.withColumn("n_dropped", F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long"))
+    joined = rows.join(growing(dropped), KEY, "left").withColumn("lines", F.when(F.col("dropped").isNotNull(), lines))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"))
-    joined = joined.withColumn("lines", F.when(F.col("dropped").isNotNull(), lines)).withColumn("text", text)
-    return joined.select(*(c for c in documents.columns if c != "version"), "n_lines", "n_dropped")
+    return joined.select(
+        *(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_lines", "n_dropped")),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
+    )
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:

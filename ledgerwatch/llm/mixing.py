@@ -138,11 +138,11 @@ def mixed(documents: DataFrame, seed: int = 0, levels: int = SHARD_LEVELS) -> Da
     Rows are dealt to partitions by shard and shuffled there; a shard spreads
     over several partitions, so that none has to hold it whole.
     """
-    copies = mixture_plan(documents, seed, levels)
-    copies = copies.select(*(c for c in documents.columns if c != "shard"), F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64("doc_id", "copy", F.lit(seed))
-    copies = copies.withColumn("order", order).repartition("shard", F.pmod("order", F.lit(BLOCKS)))
-    return copies.sortWithinPartitions("shard", "order").drop("copy", "order")
+    rows = documents.select("doc_id", "source", "text", F.struct(*(c for c in documents.columns if c != "text")).alias("row"))
+    copies = mixture_plan(rows, seed, levels).select("row", "text", F.posexplode("shards").alias("copy", "shard"))
+    order = F.xxhash64("row.doc_id", "copy", F.lit(seed))
+    copies = copies.withColumn("order", order).repartition("shard", F.pmod("order", F.lit(BLOCKS))).sortWithinPartitions("shard", "order")
+    return copies.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "shard"), "shard")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ opt-in correction in :class:`Config`.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 # Ledger transaction type codes the report reads.
 EARN = 24
@@ -157,7 +157,7 @@ def signal_for(name: str) -> Signal:
 def to_datetime(value: datetime | date | str | None) -> datetime:
     """Normalise an as_of argument; None means now on the stored clock."""
     if value is None:
-        return datetime.utcnow().replace(microsecond=0)
+        return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
     if isinstance(value, datetime):
         return value
     if isinstance(value, date):

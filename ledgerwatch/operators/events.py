@@ -166,11 +166,3 @@ def expiry_events(expiries: DataFrame) -> DataFrame:
         F.sum(F.when(is_expiry, F.col("points"))).alias("expired_points"),
         F.count(F.when(is_expiry, F.col("id"))).alias("expired_count"),
     )
-
-
-def activity_event_columns() -> list[str]:
-    return list(EVENT_KEY) + list(ACTIVITY_MEASURES)
-
-
-def ledger_columns() -> list[str]:
-    return list(LEDGER_COLUMNS)

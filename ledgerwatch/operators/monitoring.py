@@ -73,13 +73,13 @@ def terminal_anomaly_scores(hourly: DataFrame, cfg: Config) -> DataFrame:
     return out.select("local_hour_ts", "location_id", "terminal_id", "earn_count", "earn_count_z", "earn_count_flag")
 
 
-def approx_daily_active_members(eligible: DataFrame, offset_hours: int, rsd: float = 0.01) -> DataFrame:
-    """Transactions (exact) and distinct members (HyperLogLog++) per local
+def approx_daily_active_members(eligible: DataFrame, offset_hours: int, sketch_bits: int = 14) -> DataFrame:
+    """Transactions (exact) and distinct members (HyperLogLog sketch) per local
     date and location."""
     day = local_date(shift_hours("ts", offset_hours))
     return eligible.groupBy(day.alias("local_date"), "location_id").agg(
         F.count(F.lit(1)).cast("long").alias("transactions"),
-        F.approx_count_distinct("member_id", rsd).cast("long").alias("active_members"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", sketch_bits)).cast("long").alias("active_members"),
     )
 
 
@@ -130,10 +130,6 @@ def flag_stability_backfill(hourly: DataFrame, first: date, last: date, cfg: Con
     return flagged.select("as_of_date", "local_hour_ts", "member_id", *DIMS, "earn_points_flag")
 
 
-def backfill_bounds(first: date, lookback_days: int) -> date:
-    return first - timedelta(days=lookback_days - 1)
-
-
 def report_refresh_diff(before: DataFrame, after: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
     """Rows added, removed or changed between two runs keyed by ``key``.
 
@@ -157,7 +153,3 @@ def report_refresh_diff(before: DataFrame, after: DataFrame, key: list[str], com
         F.concat_ws(",", *diffs).alias("changed_columns"),
     )
     return out.where((F.col("change") != "changed") | (F.col("changed_columns") != ""))
-
-
-def hour_before(ts_col: str, moment) -> F.Column:
-    return F.col(ts_col) < ntz_literal(moment)

@@ -123,9 +123,3 @@ def with_flags(
         expr = flag_sql(q(s.z_col), q(f"{p}_mean"), q(f"{p}_sd"), running_max, s.k, s.guard, cfg.tolerance)
         flags.append(f"{expr} AS {q(s.flag_col)}")
     return out.selectExpr(*[q(c) for c in scored.columns], *flags)
-
-
-def score(hourly: DataFrame, cfg: Config) -> DataFrame:
-    """Hourly rows with every signal's z-score and flag, measures kept."""
-    zs = with_zscores(hourly, cfg.signals, cfg)
-    return with_flags(zs, cfg.signals, cfg)

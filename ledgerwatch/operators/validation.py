@@ -1,8 +1,7 @@
 """Data-quality checks: rows the report cannot use, with a reason each.
 
 Reference tables (transaction types, locations, tills) are small code
-tables; they are broadcast only after their row count is checked against a
-bound, and joined by shuffle otherwise.
+tables, and Spark picks the join from their real size.
 """
 
 from __future__ import annotations
@@ -14,15 +13,6 @@ from ..config import ACTIVITY_TYPES, EXPIRE, LOCAL_OFFSET_HOURS
 from ..functions import local_date, shift_hours
 from ..sources.schemas import LEDGER_COLUMNS
 
-# Largest reference table the checks broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def ledger_validation(raw: DataFrame, types: DataFrame) -> DataFrame:
     """Every delivery with ``reason`` null (accepted) or the first problem found.
 
@@ -30,7 +20,7 @@ def ledger_validation(raw: DataFrame, types: DataFrame) -> DataFrame:
     (earn, redeem or expiry without points), sign_mismatch (points against the
     type's expected sign).
     """
-    codes = small_side(types.select(F.col("transaction_type_id").alias("_type"), "points_sign"))
+    codes = (types.select(F.col("transaction_type_id").alias("_type"), "points_sign"))
     joined = raw.join(codes, F.col("transaction_type_id") == F.col("_type"), "left")
     scored_types = list(ACTIVITY_TYPES) + [EXPIRE]
     reason = (
@@ -64,8 +54,8 @@ def place_validation(
 ) -> DataFrame:
     """Transactions at unknown or closed locations, or unknown, not yet
     installed or retired tills.  Rows without a location are not checked."""
-    locs = small_side(locations.select(F.col("location_id").alias("_loc"), "opened_on", "closed_on"))
-    tills = small_side(
+    locs = (locations.select(F.col("location_id").alias("_loc"), "opened_on", "closed_on"))
+    tills = (
         terminals.select(
             F.col("location_id").alias("_tloc"), F.col("terminal_id").alias("_till"), "installed_at", "retired_at"
         )

@@ -1,8 +1,8 @@
 """Runnable jobs over a ledger export folder: ``job(spark, data_dir, ...)``.
 
 Every job reads the export's tables with their declared schemas, builds the
-pipeline stages it needs and returns a lazy DataFrame with the columns its
-consumers rely on.  Parameters default to the standard reporting run.
+pipeline stages it needs and returns a DataFrame with the columns its
+consumers rely on.  Scoring jobs compute and checkpoint their hourly rows first.  Parameters default to the standard reporting run.
 """
 
 from __future__ import annotations
@@ -643,6 +643,8 @@ def flag_stability_backfill(
 def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Hourly rows added, removed or changed between yesterday's and today's run.
 
+    Each run sees the deliveries that had arrived by its own date, so late
+    arrivals and corrections of the last day show up.
     Both runs attach each row's own flags, so every hourly key is one row."""
     from datetime import timedelta
 
@@ -650,7 +652,11 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
 
     today = _config(as_of).as_of_ts
     yesterday = today - timedelta(days=1)
-    runs = [pipeline(spark, data_dir, d, flag_attach="own_row").report for d in (yesterday, today)]
+    ex = _export(spark, data_dir)
+    runs = [
+        Pipeline(ledger.as_known_at(ex.ledger(), d), ex.identifications(), _config(d, flag_attach="own_row")).report
+        for d in (yesterday, today)
+    ]
     key = list(hourly.HOURLY_KEY)
     compared = [c for c in attach.REPORT_COLUMNS if c not in key and c not in ("local_hour_ts", "local_date")]
     return monitoring.report_refresh_diff(runs[0], runs[1], key, compared)

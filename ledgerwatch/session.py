@@ -25,14 +25,16 @@ def tune(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and state.
 
-    Read from ``spark.checkpoint.dir``; a session without one gets a folder
-    under the warehouse directory, which is shared on a cluster.
+    Read from ``spark.checkpoint.dir``.  Only a local session may go without
+    it and gets a folder under its warehouse; on a cluster every machine would
+    see a folder of its own there.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        folder = warehouse.rstrip("/") + "/_ledgerwatch_checkpoints"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerwatch_checkpoints"
     if not sc.getCheckpointDir():
         # Dataset.checkpoint() writes under the context's folder, which a
         # setting given after the context started has not reached yet.

@@ -1,49 +1,44 @@
-"""Writers for the job outputs: tables replaced per run key, quarantine folders.
+"""Writers for the job outputs.
 
-Each writer replaces only the partition of its run key (the report's as_of
-date, the alert day), with dynamic partition overwrite, so a rerun after a
-stop rewrites the same partition and leaves the others alone.
+Every writer replaces the earlier output of its own run key (the report's
+as_of date, the alert day, the whole table) by a newer version, even when the
+new output is empty.  Read the tables with :func:`read_output`.
 """
 
 from __future__ import annotations
 
+import time
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .versions import read_newest, write_version
 
-def _replace_partition(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+RUN_KEY = "run_date"
 
 
-def write_report(report: DataFrame, path: str, as_of: datetime | date) -> None:
-    """Write the report of one as_of, replacing that as_of's earlier output."""
-    day = as_of.date() if isinstance(as_of, datetime) else as_of
-    _replace_partition(report.withColumn("as_of_date", F.lit(day)), path, "as_of_date")
+def _replace(df: DataFrame, path: str, day: date | None) -> None:
+    key = F.lit(day).cast("date").alias(RUN_KEY)
+    write_version(df.select("*", key), df.sparkSession.range(1).select(key), path, time.time_ns())
 
 
-def write_daily_alerts(alerts: DataFrame, path: str, day: date) -> None:
-    """Write one day's alerts, replacing that day's earlier output."""
-    _replace_partition(alerts.withColumn("alert_date", F.lit(day)), path, "alert_date")
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The newest output of every run key, with its ``run_date``."""
+    return read_newest(spark, path, [RUN_KEY])
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (the current ledger state, a clean ledger)."""
-    df.write.mode("overwrite").parquet(path)
+def write_report(report: DataFrame, path: str, as_of: datetime | date) -> None:
+    """Write the report of one as_of, replacing that as_of's earlier output."""
+    _replace(report, path, as_of.date() if isinstance(as_of, datetime) else as_of)
 
 
-def write_quarantine(df: DataFrame, path: str, reason: str = "reason") -> None:
-    """Write rejected rows, one folder per reason, replacing earlier rejects."""
-    _replace_partition(df.where(F.col(reason).isNotNull()), path, reason)
+def write_daily_alerts(alerts: DataFrame, path: str, day: date) -> None:
+    """Write one day's alerts, replacing that day's earlier output."""
+    _replace(alerts, path, day)
 
 
-def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Accepted rows to the clean table, rejected rows to the quarantine."""
-    write_table(validated.where(F.col("reason").isNull()).drop("reason"), clean_path)
-    write_quarantine(validated, quarantine_path)
+def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str, day: date) -> None:
+    """Accepted rows of one day's validation to the clean table, rejected ones to the quarantine."""
+    _replace(validated.where(F.col("reason").isNull()).drop("reason"), clean_path, day)
+    _replace(validated.where(F.col("reason").isNotNull()), quarantine_path, day)

@@ -5,14 +5,12 @@ Every view here depends on a member's whole history (the latest delivery per
 id, running off-hours counts, per-hour velocity, baselines), so a late
 delivery can change rows far from its own hour.  Each micro-batch therefore:
 
-1. appends its deliveries to a delivery log, partitioned by micro-batch and
-   member bucket (a replayed batch overwrites its own folder, so replay
-   after a failure never double-applies);
-2. finds the member buckets it touches, including the buckets of earlier
-   deliveries of the same ids, in case a correction moved an id to another
-   member;
-3. recomputes the view for those buckets from the log with the batch
-   operators, and overwrites just those bucket partitions of the output.
+1. adds its deliveries to a delivery log;
+2. finds the members it touches, including those that earlier deliveries of
+   the same ids were booked to, in case a correction moved an id;
+3. recomputes the view for those members from the log with the batch
+   operators, and writes it as their newest version, so a member without rows
+   left disappears from the view.
 
 The stream's checkpoint and all tables live under one root in the cluster's
 shared checkpoint folder, so a restarted query resumes where it stopped.
@@ -25,7 +23,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import Config
 from ..operators import events, ledger
@@ -33,10 +30,8 @@ from ..operators.velocity import with_rapid_flag
 from ..plans.pipeline import Pipeline
 from ..session import checkpoint_root, tune
 from ..sources import Export
-from ..sources.schemas import LEDGER, LEDGER_COLUMNS
-
-# Member buckets of the delivery log and the maintained views.
-BUCKETS = 64
+from ..sources.schemas import LEDGER
+from ..versions import read_newest, write_version
 
 View = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -47,17 +42,9 @@ def stream_root(spark: SparkSession, name: str) -> str:
 
 
 def ledger_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw ledger file(s) of an export folder read as a stream."""
-    return (
-        spark.readStream.schema(LEDGER)
-        .option("pathGlobFilter", "point_transactions*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
-
-
-def member_bucket(col: str = "member_id", buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    """The raw ledger of an export folder, stored as files or folders, read as a stream."""
+    stream = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{data_dir}/point_transactions*.parquet")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -70,85 +57,43 @@ def _run(query_builder, checkpoint: str) -> None:
 def current_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain the current ledger (latest delivery per id) from the stream.
 
-    A stateful streaming aggregation keeps each id's latest delivery; every
-    micro-batch writes the ids it changed into its own folder of the table,
-    and the table reads as the latest row per id across folders.  Replaying a
-    batch rewrites the same folder, and a delivery older than the stored one
-    changes nothing.
+    Every micro-batch is added to the delivery log, and the table reads as the
+    latest delivery per id.  No state is kept between batches, and a batch
+    replayed after a failure only adds copies, which change nothing.
     """
     tune(spark)
     root = root or stream_root(spark, "current-ledger")
-    table = os.path.join(root, "table")
-    rest = [c for c in LEDGER_COLUMNS if c not in ("id", "ingested_at")]
-    latest = (
-        ledger_stream(spark, data_dir)
-        .groupBy("id")
-        .agg(F.max(F.struct("ingested_at", *rest)).alias("_latest"))
-        .select(*[F.col("id") if c == "id" else F.col(f"_latest.{c}").alias(c) for c in LEDGER_COLUMNS])
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(root, "checkpoint"))
-    return read_current_state(spark, table)
-
-
-def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained current ledger: the latest delivery per id."""
-    stored = spark.read.schema(LEDGER).parquet(table).select(*LEDGER_COLUMNS)
-    return ledger.current_state(stored)
-
-
-def refresh_stream(
-    spark: SparkSession,
-    data_dir: str,
-    view: View,
-    name: str,
-    root: str | None = None,
-    buckets: int = BUCKETS,
-) -> str:
-    """Keep ``view(current_ledger_part, identifications)`` current per bucket.
-
-    ``view`` maps a current ledger restricted to some member buckets to the
-    view's rows for those members (it must carry ``member_id``).  Returns
-    the output table's folder.
+    log = os.path.join(root, "deliveries")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(log)
+
+    _run(ledger_stream(spark, data_dir).writeStream.foreachBatch(add), os.path.join(root, "checkpoint"))
+    return ledger.current_state(spark.read.schema(LEDGER).parquet(log))
+
+
+def refresh_stream(spark: SparkSession, data_dir: str, view: View, name: str, root: str | None = None) -> DataFrame:
+    """Keep ``view(current_ledger_part, identifications)`` current per member.
+
+    ``view`` maps a current ledger restricted to some members to the view's
+    rows for them (it must carry ``member_id``).  Called again with the same
+    ``root``, it resumes with the files that arrived since.
     """
     tune(spark)
     root = root or stream_root(spark, name)
-    log = os.path.join(root, "deliveries")
-    out = os.path.join(root, "view")
+    log, out = os.path.join(root, "deliveries"), os.path.join(root, "view")
     ids = Export(spark, data_dir).identifications()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        (
-            batch.withColumn("member_bucket", member_bucket(buckets=buckets))
-            .write.mode("overwrite")
-            .partitionBy("member_bucket")
-            .parquet(os.path.join(log, f"batch_id={batch_id}"))
-        )
-        logged = session.read.parquet(log)
-        batch_ids = batch.select("id").distinct()
-        touched = logged.join(batch_ids, "id", "left_semi").select("member_bucket").distinct()
-        in_touched = logged.join(F.broadcast(touched), "member_bucket", "left_semi").select("id").distinct()
-        deliveries = logged.join(in_touched, "id", "left_semi").select(*LEDGER_COLUMNS)
-        current = ledger.current_state(deliveries).withColumn("member_bucket", member_bucket(buckets=buckets))
-        current = current.join(F.broadcast(touched), "member_bucket", "left_semi").drop("member_bucket")
-        rows = view(current, ids).withColumn("member_bucket", member_bucket(buckets=buckets))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("member_bucket")
-            .parquet(out)
-        )
+        batch.write.mode("append").parquet(log)
+        logged = batch.sparkSession.read.schema(LEDGER).parquet(log)
+        touched = logged.join(batch.select("id"), "id", "left_semi").select("member_id").distinct()
+        theirs = logged.join(touched, "member_id", "left_semi").select("id")
+        current = ledger.current_state(logged.join(theirs, "id", "left_semi")).join(touched, "member_id", "left_semi")
+        write_version(view(current, ids), touched, out, batch_id)
 
     _run(ledger_stream(spark, data_dir).writeStream.foreachBatch(refresh), os.path.join(root, "checkpoint"))
-    return out
-
-
-def read_view(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).drop("member_bucket")
+    return read_newest(spark, out, ["member_id"])
 
 
 def hourly_view(current: DataFrame, ids: DataFrame) -> DataFrame:
@@ -171,26 +116,26 @@ def flags_view(current: DataFrame, ids: DataFrame) -> DataFrame:
     return p.scored.select(*SCORE_KEY, *FLAG_COLUMNS)
 
 
-def ledger_current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_current_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the current-ledger stream over the export's ledger; read its table."""
-    return current_state_stream(spark, data_dir)
+    return current_state_stream(spark, data_dir, root)
 
 
-def hourly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_activity_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the hourly-activity stream over the export's ledger; read its table."""
     from ..operators.hourly import HOURLY_COLUMNS
 
-    return read_view(spark, refresh_stream(spark, data_dir, hourly_view, "hourly")).select(*HOURLY_COLUMNS)
+    return refresh_stream(spark, data_dir, hourly_view, "hourly", root).select(*HOURLY_COLUMNS)
 
 
-def rapid_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rapid_transactions_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the rapid-transaction stream over the export's ledger; read its table."""
-    return read_view(spark, refresh_stream(spark, data_dir, rapid_view, "rapid")).select(*events.EVENT_KEY, "rapid_flag")
+    return refresh_stream(spark, data_dir, rapid_view, "rapid", root).select(*events.EVENT_KEY, "rapid_flag")
 
 
-def anomaly_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_flags_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the flag stream over the export's ledger; read the maintained flags."""
     from ..config import FLAG_COLUMNS
     from ..plans.jobs import SCORE_KEY
 
-    return read_view(spark, refresh_stream(spark, data_dir, flags_view, "flags")).select(*SCORE_KEY, *FLAG_COLUMNS)
+    return refresh_stream(spark, data_dir, flags_view, "flags", root).select(*SCORE_KEY, *FLAG_COLUMNS)

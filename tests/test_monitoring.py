@@ -10,6 +10,7 @@ from conftest import rows_of
 from ledgerwatch.config import DIMS, signal_for
 from ledgerwatch.functions import local_date, shift_hours
 from ledgerwatch.operators import filters
+from ledgerwatch.config import Config
 from ledgerwatch.plans import jobs
 
 KEY = ["local_hour_ts", "member_id", *DIMS]
@@ -44,11 +45,16 @@ def test_refresh_diff_of_a_run_with_itself_is_empty(spark, sf0001):
 
 
 def test_refresh_diff_lists_exactly_the_added_and_removed_keys(spark, sf0001):
-    # The report has no upper time bound, so moving the cutoff a day drops
-    # the oldest day's rows and adds none.
+    from ledgerwatch.operators.ledger import as_known_at
+    from ledgerwatch.plans.pipeline import Pipeline
+    from ledgerwatch.sources import Export
+
     diff = jobs.report_refresh_diff(spark, sf0001)
-    today = jobs.pipeline(spark, sf0001, flag_attach="own_row").report
-    yesterday = jobs.pipeline(spark, sf0001, datetime(2026, 9, 30), flag_attach="own_row").report
+    export = Export(spark, sf0001)
+    yesterday, today = (
+        Pipeline(as_known_at(export.ledger(), day), export.identifications(), Config(as_of=day, flag_attach="own_row")).report
+        for day in (datetime(2026, 9, 30), datetime(2026, 10, 1))
+    )
     key = ["hour_ts", "member_id", *DIMS]
     added = today.alias("t").join(
         yesterday.alias("y"), [F.col(f"t.{c}").eqNullSafe(F.col(f"y.{c}")) for c in key], "left_anti"
@@ -57,7 +63,9 @@ def test_refresh_diff_lists_exactly_the_added_and_removed_keys(spark, sf0001):
         today.alias("t"), [F.col(f"t.{c}").eqNullSafe(F.col(f"y.{c}")) for c in key], "left_anti"
     )
     counts = {r["change"]: r["count"] for r in diff.groupBy("change").count().collect()}
-    assert counts.get("added", 0) == added.count()
+    # Deliveries that arrived on the last day add hours and correct others.
+    assert counts.get("added", 0) == added.count() > 0
+    assert counts.get("changed", 0) > 0
     assert counts.get("removed", 0) == removed.count() > 0
 
 
@@ -74,7 +82,7 @@ def test_approx_active_members_close_to_exact(spark, sf0001):
     assert want and got.keys() == want.keys()
     for k, r in want.items():
         assert got[k]["transactions"] == r["tx"]
-        assert abs(got[k]["active_members"] - r["members"]) <= max(1, 0.05 * r["members"])
+        assert abs(got[k]["active_members"] - r["members"]) <= 0.05 * r["members"]
 
 
 def test_activity_profile_equals_nearest_rank_on_small_groups(spark, sf0001):

@@ -24,11 +24,10 @@ def test_filters_reach_a_current_ledger_scan(spark, sf0001, tmp_path):
     # reach the Parquet reader.
     from ledgerwatch.config import Config
     from ledgerwatch.operators import filters
-    from ledgerwatch.sinks import write_table
     from ledgerwatch.sources import read_ledger
 
     path = str(tmp_path / "current.parquet")
-    write_table(jobs.current_ledger(spark, sf0001), path)
+    jobs.current_ledger(spark, sf0001).write.parquet(path)
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     activity = filters.eligible_activity(read_ledger(spark, path), Config(as_of="2026-10-01"))
     plan = activity._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,14 @@
-"""Writers replace only their own run's partition, so reruns are idempotent."""
+"""Writers replace the whole output of their own run and nothing else."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from ledgerwatch.plans import jobs
-from ledgerwatch.sinks import split_validated, write_report
+from ledgerwatch.sinks import read_output, split_validated, write_daily_alerts, write_report
 
 
 def test_report_rerun_replaces_its_own_as_of_only(spark, sf0001, tmp_path):
@@ -19,19 +19,28 @@ def test_report_rerun_replaces_its_own_as_of_only(spark, sf0001, tmp_path):
     write_report(earlier, path, first)
     write_report(later, path, second)
     write_report(later, path, second)
-    stored = spark.read.parquet(path)
-    counts = {r["as_of_date"]: r["count"] for r in stored.groupBy("as_of_date").count().collect()}
+    stored = read_output(spark, path)
+    counts = {r["run_date"]: r["count"] for r in stored.groupBy("run_date").count().collect()}
     assert counts == {first.date(): earlier.count(), second.date(): later.count()}
-    again = stored.where(F.col("as_of_date") == F.lit(second.date())).drop("as_of_date")
+    again = stored.where(F.col("run_date") == F.lit(second.date())).drop("run_date")
     assert rows_of(again.select(*later.columns).collect()) == rows_of(later.collect())
 
 
 def test_validation_split_keeps_every_delivery_once(spark, sf0001, tmp_path):
     validated = jobs.ledger_validation(spark, sf0001)
     clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
-    split_validated(validated, clean, quarantine)
-    split_validated(validated, clean, quarantine)
-    accepted = spark.read.parquet(clean).count()
-    rejected = spark.read.parquet(quarantine).count()
+    split_validated(validated, clean, quarantine, date(2026, 10, 1))
+    split_validated(validated, clean, quarantine, date(2026, 10, 1))
+    accepted = read_output(spark, clean).count()
+    rejected = read_output(spark, quarantine).count()
     assert accepted + rejected == validated.count() == jobs.ledger_rows(spark, sf0001).count()
     assert rejected > 0
+
+
+def test_rerun_without_alerts_leaves_none(spark, tmp_path):
+    path, day = str(tmp_path / "alerts"), date(2026, 9, 30)
+    alerts = spark.createDataFrame([(1, "a"), (2, "b")], "member_id long, flag string")
+    write_daily_alerts(alerts, path, day)
+    write_daily_alerts(alerts.where("member_id = 1"), path, date(2026, 9, 29))
+    write_daily_alerts(alerts.limit(0), path, day)
+    assert [tuple(r) for r in read_output(spark, path).collect()] == [(1, "a", date(2026, 9, 29))]

@@ -8,11 +8,14 @@ Each maintained view must equal the batch view of the whole ledger.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from builders import ids
+from builders import ledger as deliveries
 from conftest import rows_of
 from ledgerwatch.operators import ledger
 from ledgerwatch.sources import Export

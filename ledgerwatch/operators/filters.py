@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ACTIVITY_TYPES, EXPIRE, POSTED, Config, signal_for
@@ -64,12 +64,17 @@ def for_members(df: DataFrame, members: Iterable[int]) -> DataFrame:
     return df.where(F.col("member_id").isin(ids))
 
 
-def flagged(report: DataFrame, signals: Iterable[str]) -> DataFrame:
-    """Rows on which every named flag is 1 (a null or 0 flag drops the row)."""
+def all_flagged(signals: Iterable[str]) -> Column:
+    """Whether every named flag is 1; false for a null or 0 flag."""
     names = [signal_for(s).flag_col for s in signals]
     if not names:
         raise ValueError("name at least one signal")
     cond = F.lit(True)
     for name in names:
         cond = cond & F.coalesce(F.col(name) == 1, F.lit(False))
-    return report.where(cond)
+    return cond
+
+
+def flagged(report: DataFrame, signals: Iterable[str]) -> DataFrame:
+    """Rows on which every named flag is 1."""
+    return report.where(all_flagged(signals))

@@ -21,9 +21,17 @@ def current_state(raw: DataFrame) -> DataFrame:
     only, which spreads evenly however skewed members or locations are, and
     combines repeated deliveries before the shuffle.
     """
-    rest = [c for c in LEDGER_COLUMNS if c not in ("id", "ingested_at")]
+    columns = [c for c in LEDGER_COLUMNS if c in raw.columns]
+    rest = [c for c in columns if c not in ("id", "ingested_at")]
     latest = raw.groupBy("id").agg(F.max(F.struct("ingested_at", *rest)).alias("_latest"))
-    return latest.select(*[F.col("id") if c == "id" else F.col(f"_latest.{c}").alias(c) for c in LEDGER_COLUMNS])
+    return latest.select(*[F.col("id") if c == "id" else F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
+def scorable(raw: DataFrame) -> DataFrame:
+    """Deliveries without receipt numbers, which no score needs and which can be
+    very long.  The merge packs all its columns into one struct, so Spark
+    cannot leave them out by itself."""
+    return raw.drop("reference_no")
 
 
 def as_known_at(raw: DataFrame, as_of: datetime | date | str) -> DataFrame:

@@ -3,6 +3,10 @@
 All of these run after scoring, so narrowing or filtering here never
 changes a flag.  Per-member and per-day groupings aggregate partially before
 their shuffle, which keeps a hot member's rows from reaching one task.
+
+Functions that only sum or count report rows take ``counted``, the hourly
+rows with the number of their copies in the report
+(:func:`.attach.with_copies`), so the report's pairs are never built.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DIMS, FLAG_COLUMNS, SIGNALS, Signal, signal_for
-from .attach import REPORT_COLUMNS
-from .filters import flagged, for_members
+from .attach import REPORT_COLUMNS, flags_set
+from .filters import all_flagged, for_members
 from .scan import running_moments
 from .scoring import history_order
 
@@ -33,51 +37,57 @@ TOTALLED = (
 )
 
 
+def _flag_rows(condition: F.Column) -> F.Column:
+    """Number of report rows whose flags meet a condition."""
+    return F.coalesce(F.sum(F.when(condition, F.col("flag_copies"))), F.lit(0)).cast("long")
+
+
+def _sum(measure: str) -> F.Column:
+    return F.sum(F.col(measure) * F.col("row_copies")).cast("long").alias(f"total_{measure}")
+
+
 def _flag_counts() -> list:
-    return [F.count_if(F.col(f) == 1).cast("long").alias(f"count_{f}") for f in FLAG_COLUMNS]
+    return [_flag_rows(F.col(f) == 1).alias(f"count_{f}") for f in FLAG_COLUMNS]
 
 
 def _totals(with_context: bool) -> list:
-    aggs = [F.sum(m).cast("long").alias(f"total_{m}") for m in TOTALLED]
+    aggs = [_sum(m) for m in TOTALLED]
     aggs += [
         F.max("offhour_earn_count").cast("long").alias("max_offhour_earn_count"),
         F.max("offhour_redeem_count").cast("long").alias("max_offhour_redeem_count"),
     ]
     if with_context:
-        aggs += [
-            F.sum("context_earn_count").cast("long").alias("total_context_earn_count"),
-            F.sum("context_redeem_count").cast("long").alias("total_context_redeem_count"),
-        ]
+        aggs += [_sum("context_earn_count"), _sum("context_redeem_count")]
     return aggs
 
 
-def member_totals(report: DataFrame) -> DataFrame:
+def member_totals(counted: DataFrame) -> DataFrame:
     """Per member: sums of the report measures, off-hours maxima, context sums.
     Duplicate report rows count again."""
-    return report.groupBy("member_id").agg(*_totals(True))
+    return counted.groupBy("member_id").agg(*_totals(True))
 
 
-def member_flag_counts(report: DataFrame) -> DataFrame:
+def member_flag_counts(counted: DataFrame) -> DataFrame:
     """Per member: report rows with each flag set."""
-    return report.groupBy("member_id").agg(*_flag_counts())
+    return counted.groupBy("member_id").agg(*_flag_counts())
 
 
-def member_summary(report: DataFrame) -> DataFrame:
+def member_summary(counted: DataFrame) -> DataFrame:
     """Totals and flag counts in one pass, one row per member, sorted by member."""
-    out = report.groupBy("member_id").agg(*_totals(False), *_flag_counts())
+    out = counted.groupBy("member_id").agg(*_totals(False), *_flag_counts())
     return out.orderBy(F.col("member_id").asc_nulls_first())
 
 
-def flagged_members(report: DataFrame, signals: Iterable[str]) -> DataFrame:
+def flagged_members(counted: DataFrame, signals: Iterable[str]) -> DataFrame:
     """Distinct members with a report row on which every named flag is 1."""
-    return flagged(report, signals).select("member_id").distinct()
+    return counted.where(all_flagged(signals) & (F.col("flag_copies") > 0)).select("member_id").distinct()
 
 
-def flagged_member_summary(report: DataFrame, signals: Iterable[str]) -> DataFrame:
+def flagged_member_summary(counted: DataFrame, signals: Iterable[str]) -> DataFrame:
     """Member summaries (over all rows) of the members flagged on all signals."""
-    summary = report.groupBy("member_id").agg(*_totals(False), *_flag_counts())
-    chosen = flagged_members(report, signals)
-    return summary.join(chosen, "member_id", "left_semi").orderBy(F.col("member_id").asc_nulls_first())
+    chosen = F.bool_or(all_flagged(signals) & (F.col("flag_copies") > 0)).alias("_chosen")
+    summary = counted.groupBy("member_id").agg(*_totals(False), *_flag_counts(), chosen)
+    return summary.where("_chosen and member_id is not null").drop("_chosen").orderBy("member_id")
 
 
 def narrowed(df: DataFrame, members: Iterable[int] | DataFrame) -> DataFrame:
@@ -104,14 +114,6 @@ def hourly_timeline(report: DataFrame, newest_first: bool = False) -> DataFrame:
     return out.orderBy(*[F.col(c).asc_nulls_first() for c in ("local_hour_ts", "member_id", *DIMS)])
 
 
-def flags_set(cols: Sequence[str] = FLAG_COLUMNS) -> F.Column:
-    total = None
-    for c in cols:
-        term = F.coalesce((F.col(c) == 1).cast("int"), F.lit(0))
-        total = term if total is None else total + term
-    return total
-
-
 def daily_alerts(report: DataFrame, day: date) -> DataFrame:
     """Report rows of one local day with any flag set, and how many are set."""
     day_rows = report.where(F.col("local_date") == F.lit(day))
@@ -119,7 +121,7 @@ def daily_alerts(report: DataFrame, day: date) -> DataFrame:
     return out.where(F.col("flags_set") > 0).select(*REPORT_COLUMNS, "flags_set")
 
 
-def member_risk_ranking(report: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def member_risk_ranking(counted: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Members with a flag set between two local dates, ranked for triage.
 
     Per member: ``signals_fired`` (distinct signals set on at least one of
@@ -130,11 +132,11 @@ def member_risk_ranking(report: DataFrame, first_day: date, last_day: date) -> D
     holds at most one row per possible count (twelve), so it is broadcast
     back instead of ranking every member in one window partition.
     """
-    in_range = report.where(F.col("local_date").between(F.lit(first_day), F.lit(last_day)))
+    in_range = counted.where(F.col("local_date").between(F.lit(first_day), F.lit(last_day)) & (F.col("flag_copies") > 0))
     any_flag = flags_set() > 0
     per_member = in_range.groupBy("member_id").agg(
         *[F.max(F.coalesce((F.col(f) == 1).cast("int"), F.lit(0))).alias(f"_{f}") for f in FLAG_COLUMNS],
-        F.count_if(any_flag).cast("long").alias("flagged_rows"),
+        _flag_rows(any_flag).alias("flagged_rows"),
         F.max(F.when(any_flag, F.col("local_hour_ts"))).alias("last_flagged_hour"),
     )
     fired = sum((F.col(f"_{f}") for f in FLAG_COLUMNS[1:]), F.col(f"_{FLAG_COLUMNS[0]}"))
@@ -152,20 +154,19 @@ def member_risk_ranking(report: DataFrame, first_day: date, last_day: date) -> D
     )
 
 
-def daily_flag_counts(report: DataFrame) -> DataFrame:
+def daily_flag_counts(counted: DataFrame) -> DataFrame:
     """Per local date: report rows and rows carrying each flag."""
-    return report.groupBy("local_date").agg(F.count(F.lit(1)).cast("long").alias("report_rows"), *_flag_counts())
+    return counted.groupBy("local_date").agg(F.sum("row_copies").alias("report_rows"), *_flag_counts())
 
 
-def location_flag_rates(report: DataFrame) -> DataFrame:
+def location_flag_rates(counted: DataFrame) -> DataFrame:
     """Per location: rows, distinct members, rows with any flag and their share.
 
     Members are counted distinct per location through a (location, member)
     pre-grouping, so no distinct set is built per location.
     """
-    any_flag = flags_set() > 0
-    per_member = report.groupBy("location_id", "member_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(any_flag).alias("_flagged")
+    per_member = counted.groupBy("location_id", "member_id").agg(
+        F.sum("row_copies").alias("_rows"), F.sum("flagged_copies").alias("_flagged")
     )
     out = per_member.groupBy("location_id").agg(
         F.sum("_rows").cast("long").alias("report_rows"),
@@ -175,12 +176,12 @@ def location_flag_rates(report: DataFrame) -> DataFrame:
     return out.withColumn("flagged_share", F.col("flagged_rows") / F.col("report_rows"))
 
 
-def signal_fire_rates(report: DataFrame) -> DataFrame:
+def signal_fire_rates(counted: DataFrame) -> DataFrame:
     """For each of the twelve flags: rows scored, rows flagged and their ratio."""
     aggs = []
     for f in FLAG_COLUMNS:
-        aggs += [F.count(f).alias(f"{f}__scored"), F.count_if(F.col(f) == 1).alias(f"{f}__flagged")]
-    wide = report.agg(*aggs)
+        aggs += [_flag_rows(F.col(f).isNotNull()).alias(f"{f}__scored"), _flag_rows(F.col(f) == 1).alias(f"{f}__flagged")]
+    wide = counted.agg(*aggs)
     pairs = ", ".join(f"'{f}', `{f}__scored`, `{f}__flagged`" for f in FLAG_COLUMNS)
     long = wide.selectExpr(f"stack({len(FLAG_COLUMNS)}, {pairs}) AS (signal, rows_scored, rows_flagged)")
     return long.select(
@@ -254,7 +255,7 @@ def crossed_location_keys(hourly: DataFrame) -> DataFrame:
     return groups.withColumn("report_rows", F.col("hourly_rows") * F.col("located_rows"))
 
 
-def unflagged_report_rows(report: DataFrame, hourly: DataFrame) -> DataFrame:
+def unflagged_report_rows(report: DataFrame) -> DataFrame:
     """Report rows with null flags, counted by why no partner was found."""
     nulls = report.where(F.col(FLAG_COLUMNS[0]).isNull())
     reason = (

@@ -277,7 +277,7 @@ def anomaly_report_point_in_time(spark: SparkSession, data_dir: str, as_of: AsOf
     ingested by then are seen."""
     ex = _export(spark, data_dir)
     cfg = _config(as_of)
-    known = ledger.as_known_at(ex.ledger(), cfg.as_of_ts)
+    known = ledger.as_known_at(ledger.scorable(ex.ledger()), cfg.as_of_ts)
     return Pipeline(known, ex.identifications(), cfg).report.select(*attach.REPORT_COLUMNS)
 
 
@@ -343,25 +343,29 @@ def _report(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
     return pipeline(spark, data_dir, as_of).report
 
 
+def _counted(spark: SparkSession, data_dir: str, as_of: AsOf) -> DataFrame:
+    return pipeline(spark, data_dir, as_of).counted
+
+
 def member_summary(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per member: report totals, off-hours maxima and flag counts, sorted."""
     from ..operators import review
 
-    return review.member_summary(_report(spark, data_dir, as_of))
+    return review.member_summary(_counted(spark, data_dir, as_of))
 
 
 def member_totals(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per member: totals of report measures, off-hours maxima, context counts."""
     from ..operators import review
 
-    return review.member_totals(_report(spark, data_dir, as_of))
+    return review.member_totals(_counted(spark, data_dir, as_of))
 
 
 def member_flag_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per member: report rows carrying each flag."""
     from ..operators import review
 
-    return review.member_flag_counts(_report(spark, data_dir, as_of))
+    return review.member_flag_counts(_counted(spark, data_dir, as_of))
 
 
 def flagged_report(spark: SparkSession, data_dir: str, as_of: AsOf = None, signals=DEFAULT_SIGNALS) -> DataFrame:
@@ -373,7 +377,7 @@ def flagged_members(spark: SparkSession, data_dir: str, as_of: AsOf = None, sign
     """Distinct members with a report row flagged on every named signal."""
     from ..operators import review
 
-    return review.flagged_members(_report(spark, data_dir, as_of), signals)
+    return review.flagged_members(_counted(spark, data_dir, as_of), signals)
 
 
 def flagged_member_summary(
@@ -382,7 +386,7 @@ def flagged_member_summary(
     """Member summaries of the members flagged on every named signal."""
     from ..operators import review
 
-    return review.flagged_member_summary(_report(spark, data_dir, as_of), signals)
+    return review.flagged_member_summary(_counted(spark, data_dir, as_of), signals)
 
 
 def _chosen_members(p: Pipeline, members, signals) -> tuple[Pipeline, object]:
@@ -391,7 +395,7 @@ def _chosen_members(p: Pipeline, members, signals) -> tuple[Pipeline, object]:
     if members is None:
         from ..operators import review
 
-        return p, review.flagged_members(p.report, signals)
+        return p, review.flagged_members(p.counted, signals)
     ids = sorted({int(m) for m in members})
     narrow = Pipeline(filters.for_members(p.ledger, ids), filters.for_members(p.ids, ids), p.cfg, p.checkpoint)
     return narrow, ids
@@ -462,28 +466,28 @@ def member_risk_ranking(spark: SparkSession, data_dir: str, as_of: AsOf = None,
 
     p = pipeline(spark, data_dir, as_of)
     last_day = (p.cfg.as_of_ts + timedelta(hours=p.cfg.offset_hours)).date() - timedelta(days=1)
-    return review.member_risk_ranking(p.report, last_day - timedelta(days=days - 1), last_day)
+    return review.member_risk_ranking(p.counted, last_day - timedelta(days=days - 1), last_day)
 
 
 def daily_flag_counts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per local date: report rows and rows carrying each flag."""
     from ..operators import review
 
-    return review.daily_flag_counts(_report(spark, data_dir, as_of))
+    return review.daily_flag_counts(_counted(spark, data_dir, as_of))
 
 
 def location_flag_rates(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Per location: rows, members, flagged rows and their share."""
     from ..operators import review
 
-    return review.location_flag_rates(_report(spark, data_dir, as_of))
+    return review.location_flag_rates(_counted(spark, data_dir, as_of))
 
 
 def signal_fire_rates(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """How often each of the twelve flags fires over the report."""
     from ..operators import review
 
-    return review.signal_fire_rates(_report(spark, data_dir, as_of))
+    return review.signal_fire_rates(_counted(spark, data_dir, as_of))
 
 
 def score_diagnostics(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -530,8 +534,7 @@ def unflagged_report_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None
     """Report rows with null flags, counted by reason."""
     from ..operators import review
 
-    p = pipeline(spark, data_dir, as_of)
-    return review.unflagged_report_rows(p.report, p.hourly)
+    return review.unflagged_report_rows(_report(spark, data_dir, as_of))
 
 
 def multi_identified_transactions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -653,8 +656,9 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     today = _config(as_of).as_of_ts
     yesterday = today - timedelta(days=1)
     ex = _export(spark, data_dir)
+    raw = ledger.scorable(ex.ledger())
     runs = [
-        Pipeline(ledger.as_known_at(ex.ledger(), d), ex.identifications(), _config(d, flag_attach="own_row")).report
+        Pipeline(ledger.as_known_at(raw, d), ex.identifications(), _config(d, flag_attach="own_row")).report
         for d in (yesterday, today)
     ]
     key = list(hourly.HOURLY_KEY)

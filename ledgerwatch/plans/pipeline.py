@@ -76,7 +76,7 @@ class Pipeline:
     @classmethod
     def from_raw(cls, raw_ledger: DataFrame, identifications: DataFrame, cfg: Config | None = None, **kw) -> "Pipeline":
         """Merge raw deliveries to the current ledger first."""
-        return cls(ledger.current_state(raw_ledger), identifications, cfg, **kw)
+        return cls(ledger.current_state(ledger.scorable(raw_ledger)), identifications, cfg, **kw)
 
     def _cut(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint else df
@@ -128,6 +128,12 @@ class Pipeline:
         """Hourly rows with the twelve z-scores and flags."""
         return scoring.with_flags(self._cut(self.zscores), self.cfg.signals, self.cfg)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Hourly rows with their number of copies in the report, for sums over it."""
+        copies = attach.with_own_copies if self.cfg.flag_attach == "own_row" else attach.with_copies
+        return filters.local_lookback(copies(self.scored), self.cfg)
+
     @cached_property
     def report(self) -> DataFrame:
         if self.cfg.flag_attach == "own_row":

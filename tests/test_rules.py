@@ -347,7 +347,7 @@ def test_risk_ranking_counts_distinct_signals_and_shares_ranks(spark):
         row(4, 7, 8, barcode_points=1),
         row(5, 1, 8, earn_points=1, earn_count=1, phone_points=1),
     ]
-    report = spark.createDataFrame(rows, schema)
+    report = spark.createDataFrame(rows, schema).selectExpr("*", "1L AS flag_copies")
     got = [tuple(r) for r in review.member_risk_ranking(report, date(2024, 1, 2), date(2024, 1, 7)).collect()]
     assert got == [
         (1, 2, 2, datetime(2024, 1, 6, 11), 1),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import DIMS, Config, Guard, Signal
 from .scan import is_integral, q, running_moments
@@ -98,6 +99,11 @@ def flag_sql(z: str, mean: str, sd: str, running_max: str, k: float, guard: Guar
     return f"CAST(CASE WHEN {guard_sql(guard, sd, running_max, tol)} THEN 0 WHEN {test} THEN 1 ELSE 0 END AS INT)"
 
 
+def sweep_col(signal: Signal, i: int) -> str:
+    """Column of a signal's flags at the i-th of several thresholds."""
+    return f"{signal.flag_col}_{i}"
+
+
 def with_flags(
     scored: DataFrame,
     signals: Sequence[Signal],
@@ -105,12 +111,16 @@ def with_flags(
     entity: Sequence[str] = ("member_id",),
     chunk: str = "local_date",
     order: Sequence[str] | None = None,
+    thresholds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Flag a row whose z-score is an outlier among the entity's z so far.
 
     0 when the signal's guard holds; else 1 when |z - mean(z)| > k * sd(z)
     plus the tolerance; else 0.  Mean, deviation and maximum run over the
     non-null z of the rows up to and including this one; never null.
+
+    With ``thresholds``, each signal is flagged at each of them instead of at
+    its own k, in columns named by :func:`sweep_col`.
     """
     order = list(order) if order is not None else history_order()
     values = {s.z_col: q(s.z_col) for s in signals}
@@ -120,6 +130,37 @@ def with_flags(
     for s in signals:
         p = f"_fl_{s.z_col}"
         running_max = q(f"{p}_max") if s.z_col in need_max else "CAST(NULL AS DOUBLE)"
-        expr = flag_sql(q(s.z_col), q(f"{p}_mean"), q(f"{p}_sd"), running_max, s.k, s.guard, cfg.tolerance)
-        flags.append(f"{expr} AS {q(s.flag_col)}")
+        named = {s.flag_col: s.k} if thresholds is None else {sweep_col(s, i): k for i, k in enumerate(thresholds)}
+        for name, k in named.items():
+            expr = flag_sql(q(s.z_col), q(f"{p}_mean"), q(f"{p}_sd"), running_max, k, s.guard, cfg.tolerance)
+            flags.append(f"{expr} AS {q(name)}")
     return out.selectExpr(*[q(c) for c in scored.columns], *flags)
+
+
+def threshold_sweep(scored: DataFrame, signals: Sequence[Signal], thresholds: Sequence[float], cfg: Config) -> DataFrame:
+    """For each signal and threshold, how many rows and members it would flag.
+
+    One scoring pass serves all thresholds, and rows are summed per member
+    before members are counted.
+    """
+    flagged = with_flags(scored, signals, cfg, thresholds=thresholds)
+    cells = [(s, i, sweep_col(s, i)) for s in signals for i in range(len(thresholds))]
+    per_member = flagged.groupBy("member_id").agg(
+        *(F.count(s.z_col).alias(s.z_col) for s in signals), *(F.sum(name).alias(name) for _, _, name in cells)
+    )
+    totals = per_member.agg(
+        *(F.coalesce(F.sum(s.z_col), F.lit(0)).alias(s.z_col) for s in signals),
+        *(F.struct(F.coalesce(F.sum(name), F.lit(0)).alias("rows"), F.count_if(F.col(name) > 0).alias("members")).alias(name) for _, _, name in cells),
+    )
+    lines = [
+        F.struct(
+            F.lit(s.flag_col.removesuffix("_flag")).alias("signal"),
+            F.lit(float(thresholds[i])).alias("k"),
+            F.col(s.z_col).alias("scored_rows"),
+            F.col(name)["rows"].alias("flagged_rows"),
+            F.col(name)["members"].alias("flagged_members"),
+        )
+        for s, i, name in cells
+    ]
+    share = F.col("flagged_rows") / F.nullif("scored_rows", F.lit(0))
+    return totals.select(F.inline(F.array(*lines))).withColumn("flagged_share", share)

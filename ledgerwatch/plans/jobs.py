@@ -664,3 +664,30 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     key = list(hourly.HOURLY_KEY)
     compared = [c for c in attach.REPORT_COLUMNS if c not in key and c not in ("local_hour_ts", "local_date")]
     return monitoring.report_refresh_diff(runs[0], runs[1], key, compared)
+
+
+# Misuse and tuning -------------------------------------------------------------
+
+
+def reused_receipts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Receipts that earned points more than once, to catch purchases claimed twice."""
+    from ..operators import misuse
+
+    return misuse.reused_receipts(filters.eligible_activity(current_ledger(spark, data_dir), _config(as_of)))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str, as_of: AsOf = None, max_minutes: int = 60) -> DataFrame:
+    """Members served in person in two cities within an hour, a sign of a copied or shared card."""
+    from ..operators import misuse
+
+    ex = _export(spark, data_dir)
+    activity = filters.eligible_activity(ledger.current_state(ledger.scorable(ex.ledger())), _config(as_of))
+    return misuse.impossible_travel(misuse.in_person_visits(activity, ex.locations(), ex.terminals()), max_minutes)
+
+
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, thresholds: tuple[float, ...] = (1.5, 1.75, 2.0, 3.0)
+) -> DataFrame:
+    """Rows and members that each signal would flag at each threshold, to tune the alert volume."""
+    p = pipeline(spark, data_dir, as_of)
+    return scoring.threshold_sweep(p.zscores, p.cfg.signals, thresholds, p.cfg)

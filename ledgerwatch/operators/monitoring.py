@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DIMS, EARN, EXPIRE, REDEEM, Config, signal_for
@@ -73,6 +73,26 @@ def terminal_anomaly_scores(hourly: DataFrame, cfg: Config) -> DataFrame:
     return out.select("local_hour_ts", "location_id", "terminal_id", "earn_count", "earn_count_z", "earn_count_flag")
 
 
+def location_till_drift(tills: DataFrame, cfg: Config, k: float = 3.0) -> DataFrame:
+    """Flag tills whose share of their location's hourly earn count drifts.
+
+    ``tills`` has one row per hour, location and till.  The share is scored
+    against the till's own history, and flagged when that score is an outlier
+    among the till's scores so far.  A history has at most one row per hour,
+    so plain windows hold it.
+    """
+    together = Window.partitionBy("local_hour_ts", "location_id")
+    history = Window.partitionBy("location_id", "terminal_id").orderBy("local_hour_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = tills.select("local_hour_ts", "location_id", "terminal_id", "earn_count", F.sum("earn_count").over(together).alias("location_earn_count"))
+    rows = rows.withColumn("share", F.col("earn_count") / F.nullif("location_earn_count", F.lit(0)))
+    spread = F.stddev_samp("share").over(history)
+    share_z = F.when(spread > cfg.tolerance, (F.col("share") - F.avg("share").over(history)) / spread)
+    rows = rows.withColumn("share_z", share_z)
+    z_spread = F.stddev_samp("share_z").over(history)
+    drifts = (z_spread > cfg.tolerance) & (F.abs(F.col("share_z") - F.avg("share_z").over(history)) > k * z_spread + cfg.tolerance)
+    return rows.withColumn("drift_flag", F.when(drifts, 1).otherwise(0))
+
+
 def approx_daily_active_members(eligible: DataFrame, offset_hours: int, sketch_bits: int = 14) -> DataFrame:
     """Transactions (exact) and distinct members (HyperLogLog sketch) per local
     date and location."""

@@ -615,6 +615,13 @@ def terminal_anomaly_scores(spark: SparkSession, data_dir: str, as_of: AsOf = No
     return monitoring.terminal_anomaly_scores(p.hourly, p.cfg)
 
 
+def location_till_drift(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Tills whose share of their location's hourly earn count drifts far from their own history."""
+    from ..operators import monitoring
+
+    return monitoring.location_till_drift(terminal_anomaly_scores(spark, data_dir, as_of), _config(as_of))
+
+
 def approx_daily_active_members(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Approximate distinct active members per local date and location."""
     from ..operators import monitoring

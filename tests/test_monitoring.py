@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from ledgerwatch.config import DIMS, signal_for
 from ledgerwatch.functions import local_date, shift_hours
-from ledgerwatch.operators import filters
+from ledgerwatch.operators import filters, monitoring
 from ledgerwatch.config import Config
 from ledgerwatch.plans import jobs
 
@@ -108,3 +108,19 @@ def test_activity_profile_equals_nearest_rank_on_small_groups(spark, sf0001):
     g, e = rows_of(profile.select(*cols).collect()), rows_of(exact.select(*cols).collect())
     assert len(g) == len(e) > 0
     assert g == e
+
+
+def test_till_drift_finds_the_till_that_takes_over(spark):
+    # Two tills share location 1 about evenly until the last hour; location 2 has one till.
+    rows = []
+    for hour in range(40):
+        when = datetime(2024, 1, 1 + hour // 24, hour % 24)
+        first = 500 if hour == 39 else 10 + hour % 2
+        rows += [(when, 1, 1, first), (when, 1, 2, 10), (when, 2, 1, first)]
+    rows += [(datetime(2024, 1, 3), 3, 1, None), (datetime(2024, 1, 3), 4, 1, 0)]
+    tills = spark.createDataFrame(rows, "local_hour_ts timestamp_ntz, location_id int, terminal_id int, earn_count long")
+    found = monitoring.location_till_drift(tills, Config()).collect()
+    assert len(found) == len(rows)
+    assert {(r.local_hour_ts, r.location_id, r.terminal_id) for r in found if r.drift_flag} == {(rows[117][0], 1, 1), (rows[117][0], 1, 2)}
+    assert [(r.location_earn_count, r.share, r.drift_flag) for r in found if r.location_id == 3] == [(None, None, 0)]
+    assert [(r.location_earn_count, r.share, r.drift_flag) for r in found if r.location_id == 4] == [(0, None, 0)]

@@ -36,6 +36,8 @@ def window_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word and anchor of each window."""
     at, lowest = words.windows(ANCHOR_WORDS)
     width, span = WINDOW_WORDS - ANCHOR_WORDS + 1, 1
+    if len(at) < width:
+        return at[:0], lowest[:0]
     while span < width:
         step = min(span, width - span)
         lowest = np.minimum(lowest[: len(lowest) - step], lowest[step:])

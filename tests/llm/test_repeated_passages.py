@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from ledgerwatch.llm.repeated_passages import without_repeated_passages
+import pyarrow as pa
+
+from ledgerwatch.llm.repeated_passages import window_anchors, without_repeated_passages
+from ledgerwatch.llm.words import words_of
 
 from .conftest import documents, prose
 
@@ -32,6 +35,12 @@ def test_removal_equals_a_search_for_every_window(spark):
     assert any(text.count(" ") + 1 < n for n, text in got.values())
 
 
+def test_a_short_text_on_its_own_has_no_windows():
+    for n in range(61):
+        at, anchor = window_anchors(words_of(pa.array([prose(n, n)])))
+        assert len(at) == len(anchor) == max(0, n - 49)
+
+
 def test_odd_documents(odd_documents, odd_rows, no_documents):
     rows = without_repeated_passages(odd_documents).collect()
     assert len(rows) == len(odd_rows)

@@ -42,6 +42,10 @@ BOILERPLATE_NAMES = frozenset(
     "notification pagination pager popup privacy promo promotion recommended related replies reply responses rail search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription tags teaser toolbar topbar tracking warning widget alert aside gdpr paywall".split()
 )
+#: Names of places that hold other texts than the page's own, often as articles.
+OTHER_TEXTS = frozenset("comment comments discussion replies reply responses related recommended teaser promo promotion sponsored".split())
+#: A class that starts like this tells what stands beside or inside an element, not what it is.
+BESIDE = ("has-", "with-", "without-", "no-")
 
 #: Weights of the classifier; positive ones speak for content.
 BIAS, IN_CONTENT, IN_BOILERPLATE, LINKED, PER_WORD, MOST_WORDS = -0.5, 4.0, -9.0, -3.0, 0.05, 60
@@ -61,23 +65,30 @@ class Section(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     number: int
-    #: 1 inside the main part, -1 inside boilerplate, 0 if nothing tells.
+    #: 1 inside the main part, 0 if nothing tells, -1 inside what is only named like boilerplate, -2 inside other boilerplate.
     part: int
 
 
 def _part(tag: str, attrs: list[tuple[str, str | None]], around: int) -> int:
     """Which part an element belongs to, given the part around it."""
-    names, hidden = set(), False
+    labels, hidden = set(), False
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
-            names.update("".join(c if c.isalnum() else " " for c in value.lower()).split())
+            labels.update(x for x in value.lower().split() if not x.startswith(BESIDE))
         elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and "display:none" in (value or "").replace(" ", "").lower():
             hidden = True
-    if hidden or names & BOILERPLATE_NAMES and tag not in ("html", "body"):
-        return -1
-    if tag in BOILERPLATE_TAGS and not (tag == "header" and around == 1):
-        return -1
-    if around == 0 and (tag in CONTENT_TAGS or names & CONTENT_NAMES and tag != "body"):
+    if hidden or around == -2 or tag in BOILERPLATE_TAGS and not (tag == "header" and around == 1):
+        return -2
+    parts = [set("".join(c if c.isalnum() else " " for c in label).split()) for label in labels]
+    names = set().union(*parts)
+    if tag not in ("html", "body"):
+        if names & OTHER_TEXTS:
+            return -2
+        # What calls itself content is boilerplate only if another label says nothing else.
+        content = tag in CONTENT_TAGS or labels & CONTENT_NAMES
+        if any(x and x <= BOILERPLATE_NAMES if content else x & BOILERPLATE_NAMES for x in parts):
+            return -2 if around == 1 else -1
+    if around <= 0 and tag in CONTENT_TAGS or around == 0 and names & CONTENT_NAMES and tag != "body":
         return 1
     return around
 

@@ -26,6 +26,17 @@ def test_page_without_hints():
     assert main_text(page) == f"{body.strip()}\n\nShort."
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    text = "A long enough paragraph of the article itself, which must not get lost. " * 3
+    for wrapper in ("layout has-sidebar", "content tracking-wide", "page-sidebar-right"):
+        assert main_text(f'<body><div class="{wrapper}"><article><p>{text}</p></article></div></body>') == text.strip()
+    for wrapper in ("layout has-sidebar", "content tracking-wide"):
+        assert main_text(f'<body><div class="{wrapper}"><p>{text}</p></div></body>') == text.strip()
+    for wrapper in ("comments", "related-posts", "cookie-notice content"):
+        assert main_text(f'<body><div class="{wrapper}"><div><p>{text}</p></div></div></body>') == ""
+    assert main_text(f'<body><div class="comments"><article><p>{text}</p></article></div></body>') == ""
+
+
 def test_cut_is_the_cheapest_labelling():
     costs = [(1.0, 3.0), (2.0, 0.5), (0.2, 4.0), (5.0, 1.0)]
     edges = [(0, 1, 1.0), (1, 2, 1.5), (2, 3, 0.5), (0, 3, 0.7)]

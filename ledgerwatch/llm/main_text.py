@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never read.
 SILENT = frozenset("head title script style template noscript iframe object svg math canvas audio video select textarea button datalist".split())
+#: Elements that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
@@ -105,6 +107,8 @@ class _Reader(HTMLParser):
         self.sections: list[Section] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -147,7 +151,15 @@ class _Reader(HTMLParser):
             self.links -= element.tag == "a"
         del self.open[at:]
 
+    def end_head(self, with_children: bool = False) -> None:
+        """Close a head that is the innermost open element, or any open head."""
+        at = next((at for at, x in enumerate(self.open) if x.tag == "head"), None)
+        if at is not None and (with_children or at == len(self.open) - 1):
+            self.close_to(at)
+
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.end_head()
         if not self.silent:
             self.text.append(data)
             if self.links:

@@ -37,6 +37,13 @@ def test_wrappers_named_like_boilerplate_keep_the_article():
     assert main_text(f'<body><div class="comments"><article><p>{text}</p></article></div></body>') == ""
 
 
+def test_head_without_end_tag():
+    text = "Words of a page whose head is never closed, as the standard allows. " * 3
+    for start in ("<body><p>", "<p>", "<body>", ""):
+        page = f"<html><head><meta charset=utf-8><title>No</title><noscript><img src=x></noscript><style>p {{}}</style>\n{start}{text}"
+        assert main_text(page) == text.strip()
+
+
 def test_cut_is_the_cheapest_labelling():
     costs = [(1.0, 3.0), (2.0, 0.5), (0.2, 4.0), (5.0, 1.0)]
     edges = [(0, 1, 1.0), (1, 2, 1.5), (2, 3, 0.5), (0, 3, 0.7)]

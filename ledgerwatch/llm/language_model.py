@@ -10,16 +10,17 @@ The weights depend on the bucket b of the context's frequency.  They are
 learned by expectation-maximisation on a deleted part of the training
 documents, against counts of the rest (Jelinek and Mercer, 1980).
 
-All words and word pairs of the training documents are counted by Spark.
-Counts of words that make up at least one in 2**23 tokens, and of pairs that
-make up at least one in 2**20, are broadcast; by their definition there are at
-most 2**23 and 2**20 of them, whatever the corpus.  All other words get their
-exact counts by a join; all other pairs are pruned from the model.
+Every word and every word pair of the training documents keeps its exact
+count.  The documents are dealt into parts of some megabytes of text, and the
+keys of words and pairs into as many slices.  Each part sends the distinct keys
+of its texts to their slices, which add up the parts' counts and send the sums
+back.  So no table of all pairs has to fit into one place, and a frequent pair
+costs each part one key, like a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -30,30 +31,16 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.tables import saved
 from ledgerwatch.llm.words import mix, pieces, words_of
 
-WORD_SHARE, PAIR_SHARE = 1 / 2**23, 1 / 2**20
-#: One training document in this many is deleted to learn the weights.
+#: Contexts that make up less than this share of all tokens are in the first bucket.
+WORD_SHARE = 1 / 2**23
+#: One part in this many is deleted to learn the weights.
 DELETED_PART = 10
 BUCKETS = 13
 ROUNDS = 60
 #: The end of a text, which is also the context of its first word.
 END = np.uint64(1)
-#: Tokens counted together before they leave a task.
-COUNTED_TOKENS = 2_000_000
-
-
-class Counts(NamedTuple):
-    """Sorted hashes with their counts in all training documents and in those not deleted."""
-
-    key: np.ndarray
-    all: np.ndarray
-    kept: np.ndarray
-
-    def of(self, keys: np.ndarray, kept: bool) -> np.ndarray:
-        """Count of each key, 0 if it is not in the table."""
-        if not len(self.key):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
-        return np.where(self.key[at] == keys, (self.kept if kept else self.all)[at], 0)
+#: Text of one part, and the fewest parts, so that small inputs are spread as well.
+PART_BYTES, LEAST_PARTS = 8 << 20, 80
 
 
 class Totals(NamedTuple):
@@ -75,49 +62,68 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _counted(chunks: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    keys, kept = (np.concatenate(x) for x in zip(*chunks))
-    keys, place, total = np.unique(keys, return_inverse=True, return_counts=True)
-    kept = np.bincount(place, kept, len(keys)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total), pa.array(kept)], ["key", "total", "kept"])
+def _read(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A part's number of tokens per text, its sorted distinct keys, and the places of each token's word and pair among them."""
+    read = [_tokens(piece.column("text")) for batch in texts.to_batches() for piece in pieces(batch)]
+    tokens, before = (np.concatenate([r[i] for r in read]) for i in (0, 1))
+    lengths = np.concatenate([np.diff(r[2]) for r in read])
+    # The lowest bit tells words from pairs.
+    keys, place = np.unique(np.concatenate([tokens | np.uint64(1), _pair(before, tokens) & ~np.uint64(1)]), return_inverse=True)
+    return lengths, keys, place[: len(tokens)], place[len(tokens) :]
+
 
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of ``values`` of the given lengths, as binary values."""
+    ends = np.append(0, np.cumsum(lengths)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
-def _count(frequent):
-    """Counts words, or pairs of frequent words if there is a table of them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, size = [], 0
-        for batch in batches:
-            for piece in pieces(batch):
-                tokens, before, first = _tokens(piece.column("text"))
-                kept = np.repeat(~np.asarray(piece.column("deleted").to_numpy(zero_copy_only=False), bool), np.diff(first))
-                if frequent is not None:
-                    table, least = frequent.value
-                    often = table.of(tokens, False) >= least
-                    # A pair is at most as frequent as either of its words.
-                    use = often & np.append(True, often[:-1])
-                    tokens, kept = _pair(before, tokens)[use], kept[use]
-                chunks.append((tokens, kept))
-                size += len(tokens)
-                if size >= COUNTED_TOKENS:
-                    yield _counted(chunks)
-                    chunks, size = [], 0
-        if size:
-            yield _counted(chunks)
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of the column's runs, in order."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    return count
 
+def _asked(parts: int):
+    """A part's distinct keys and their counts in its training texts, by slice."""
 
-def _counts(documents: DataFrame, frequent=None) -> DataFrame:
-    counted = documents.mapInArrow(_count(frequent), "key long, total long, kept long")
-    return counted.groupBy("key").agg(F.sum("total").alias("total"), F.sum("kept").alias("kept"))
+    def asked(texts: pa.Table) -> pa.Table:
+        lengths, keys, word, pair = _read(texts)
+        learned = np.repeat(texts["training"].to_numpy().astype(bool), lengths)
+        count = np.bincount(word[learned], minlength=len(keys)) + np.bincount(pair[learned], minlength=len(keys))
+        # Slices are ranges of keys, so sorted keys stay in order.
+        slices, number = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_counts=True)
+        part = np.full(len(slices), texts["part"][0].as_py())
+        return pa.table({"slice": slices.astype(np.int64), "part": part, "keys": _packed(keys, number), "counts": _packed(count, number)})
 
+    return asked
 
-def _table(counts: DataFrame) -> Counts:
-    rows = counts.toPandas()
-    key = rows["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(key)
-    return Counts(key[order], rows["total"].to_numpy(np.int64)[order], rows["kept"].to_numpy(np.int64)[order])
+
+def _answered(asked: pa.Table) -> pa.Table:
+    """The counts over all parts of the keys that each part asked for, and the slice's totals in one of the rows.
+
+    Deleted parts also get the counts without deleted parts.
+    """
+    keys, place = np.unique(_unpacked(asked["keys"], np.uint64), return_inverse=True)
+    count = _unpacked(asked["counts"], np.int64)
+    number = np.array([len(keys) // 8 for keys in asked["keys"].to_pylist()])
+    deleted = asked["part"].to_numpy() % DELETED_PART == 0
+    in_deleted = np.repeat(deleted, number)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, place, count)
+    kept = total.copy()
+    np.subtract.at(kept, place[in_deleted], count[in_deleted])
+    word = keys & np.uint64(1) == 1
+    sums = {"tokens": total[word].sum(), "kept_tokens": kept[word].sum(), "words": np.count_nonzero(total[word])}
+    once = np.arange(len(number)) == 0
+    return pa.table(
+        {
+            "slice": asked["slice"],
+            "part": asked["part"],
+            "total": _packed(total[place], number),
+            "kept": _packed(kept[place[in_deleted]], number * deleted),
+            **{name: once * np.int64(n) for name, n in sums.items()},
+        }
+    )
 
 
 def context_bucket(count, total):
@@ -126,35 +132,28 @@ def context_bucket(count, total):
     return np.where(share < 1, 0, np.minimum(np.log2(np.maximum(share, 1)) // 2 + 1, BUCKETS - 1)).astype(np.int64)
 
 
-def _estimates(shared, texts: pa.Array, kept: bool):
-    """Per token: key, bucket, pair estimate, word count (0 if not broadcast), and where texts begin."""
-    words, pairs, totals = shared.value[:3]
-    tokens, before, first = _tokens(texts)
-    count = words.of(tokens, kept)
+def _estimates(texts: pa.Table, counts: pa.Table, column: str, tokens: int):
+    """Number of tokens per text; per token its context's bucket, its pair estimate and its word's count."""
+    lengths, _, word, pair = _read(texts)
+    found = _unpacked(counts.sort_by("slice")[column], np.int64)
+    count = found[word]
+    # Every text ends in an end token, so the one before a text's first word is one, too.
     context = np.roll(count, 1)
-    context[:1] = words.of(np.array([END]), kept)
-    both = pairs.of(_pair(before, tokens), kept)
-    estimate = np.where(both > 0, both / np.maximum(context, 1), 0.0)
-    return tokens, context_bucket(context, totals.kept_tokens if kept else totals.tokens), estimate, count, first
-
-
-def _held_out_cells(shared):
-    """Counts of deleted tokens by bucket, by powers of two of the pair estimate and by word."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                tokens, bucket, estimate, count, _ = _estimates(shared, piece.column("text"), True)
-                power = np.where(estimate > 0, np.round(-2 * np.log2(np.maximum(estimate, 1e-9))), -1).astype(np.int64)
-                # Frequent words are told apart by their count alone.
-                level = np.where(count > 0, np.round(4 * np.log2(np.maximum(count, 1))), -1).astype(np.int64)
-                rare = np.where(count > 0, np.uint64(0), tokens).view(np.int64)
-                cell = np.stack([bucket, power, level, rare])
-                order = np.lexsort(cell)
-                cell = cell[:, order]
-                new = np.append(True, (cell[:, 1:] != cell[:, :-1]).any(axis=0))
-                number = np.diff(np.append(np.flatnonzero(new), len(new)))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, cell[:, new]), pa.array(number)], ["bucket", "power", "level", "word", "n"])
+    return lengths, context_bucket(context, tokens), found[pair] / np.maximum(context, 1), count
+
+
+def _held_out_cells(totals: Totals):
+    """Counts of deleted tokens by bucket and by powers of two of the pair estimate and of the word's count."""
+
+    def cells(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        lengths, bucket, estimate, count = _estimates(texts, counts, "kept", totals.kept_tokens)
+        power = np.where(estimate > 0, np.round(-2 * np.log2(np.maximum(estimate, 1e-9))), -1).astype(np.int64)
+        level = np.where(count > 0, np.round(4 * np.log2(np.maximum(count, 1))), -1).astype(np.int64)
+        learned = np.repeat(texts["training"].to_numpy().astype(bool), lengths)
+        shape = BUCKETS, 64, 256
+        cell, number = np.unique(np.ravel_multi_index((bucket, power + 1, level + 1), shape)[learned], return_counts=True)
+        bucket, power, level = np.unravel_index(cell, shape)
+        return pa.table({"bucket": bucket, "power": power - 1, "level": level - 1, "n": number})
 
     return cells
 
@@ -174,31 +173,25 @@ def learned_weights(bucket: np.ndarray, estimates: np.ndarray, n: np.ndarray) ->
     return weights
 
 
-def _score(shared):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, weights = shared.value[2:4]
-        for batch in batches:
-            for piece in pieces(batch):
-                tokens, bucket, estimate, count, first = _estimates(shared, piece.column("text"), False)
-                known = count > 0
-                mixed = weights[bucket, 0] * estimate + weights[bucket, 1] * count / max(totals.tokens, 1) + weights[bucket, 2] / (totals.words + 1)
-                base = (count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
-                sums = [np.add.reduceat(np.where(known, x, 0), first[:-1]) for x in (np.log10(mixed), np.log10(base), 1)] if len(first) > 1 else [[]] * 3
-                rest = np.flatnonzero(~known)
-                places = np.searchsorted(rest, first).astype(np.int32)
-                others = pa.StructArray.from_arrays([pa.array(tokens[rest].view(np.int64)), pa.array(bucket[rest].astype(np.int32))], ["word", "bucket"])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        piece.column("doc_id"),
-                        piece.column("version"),
-                        pa.array(np.diff(first), pa.int64()),
-                        pa.array(sums[2], pa.int64()),
-                        pa.array(sums[1], pa.float64()),
-                        pa.array(sums[0], pa.float64()),
-                        pa.ListArray.from_arrays(pa.array(places), others),
-                    ],
-                    ["doc_id", "version", "n_tokens", "n_known", "base_score", "score", "others"],
-                )
+def _score(totals: Totals, weights: np.ndarray):
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        lengths, bucket, estimate, count = _estimates(texts, counts, "total", totals.tokens)
+        mixed = weights[bucket, 0] * estimate + weights[bucket, 1] * count / max(totals.tokens, 1) + weights[bucket, 2] / (totals.words + 1)
+        base = (count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
+        first = np.cumsum(lengths) - lengths
+        known, base, mixed = (np.add.reduceat(x, first) for x in ((count > 0).astype(np.int64), np.log10(base), np.log10(mixed)))
+        scored = pa.table(
+            {
+                "doc_id": texts["doc_id"],
+                "n_tokens": lengths.astype(np.int64),
+                "n_known": known,
+                "train_tokens": np.full(len(lengths), totals.tokens, np.int64),
+                "base_score": base,
+                "score": mixed,
+            }
+        )
+        # Equal rows have equal versions, so they are all in this part.
+        return scored.take(np.unique(texts["version"].to_numpy(), return_index=True)[1])
 
     return score
 
@@ -213,24 +206,22 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    deleted = F.pmod(F.xxhash64("doc_id", F.lit("deleted")), F.lit(DELETED_PART)) == 0
-    rows = documents.select("doc_id", text.alias("text"), F.coalesce(training, F.lit(False)).alias("training"), deleted.alias("deleted"))
-    learned = rows.where("training").select("text", "deleted")
-    context = documents.sparkSession.sparkContext
-
-    counts = saved(_counts(learned))
-    sums = counts.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("total"), F.sum("kept"), F.count("*")))).first()
-    totals = Totals(*sums)
-    words = _table(counts.where(F.col("total") >= max(1, WORD_SHARE * totals.tokens)))
-    least = PAIR_SHARE * totals.tokens
-    pairs = _table(_counts(learned, context.broadcast((words, least))).where(F.col("total") >= least))
-
-    shared = context.broadcast((words, pairs, totals))
-    cells = learned.where("deleted").mapInArrow(_held_out_cells(shared), "bucket long, power long, level long, word long, n long")
-    cells = cells.groupBy("bucket", "power", "level", "word").agg(F.sum("n").alias("n"))
-    kept = counts.select(F.col("key").alias("word"), "kept")
-    rare_level = F.when(F.col("kept") > 0, F.round(4 * F.log2("kept")).cast("long")).otherwise(F.col("level"))
-    cells = cells.join(kept, "word", "left").groupBy("bucket", "power", rare_level.alias("level")).agg(F.sum("n").alias("n")).toPandas()
+    rows = documents.select("doc_id", text.alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = DELETED_PART * math.ceil(max(LEAST_PARTS, size / PART_BYTES) / DELETED_PART)
+    rows = rows.withColumn("version", F.xxhash64("doc_id", "text")).withColumn("part", F.pmod("version", F.lit(parts)))
+
+    asked = rows.select("part", "text", "training").groupBy("part").applyInArrow(_asked(parts), "slice long, part long, keys binary, counts binary")
+    counts = saved(
+        asked.groupBy("slice").applyInArrow(_answered, "slice long, part long, total binary, kept binary, tokens long, kept_tokens long, words long")
+    )
+    totals = Totals(*counts.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in Totals._fields)).first())
+
+    deleted = F.col("part") % DELETED_PART == 0
+    texts = rows.where(deleted).select("part", "text", "training").groupBy("part")
+    cells = texts.cogroup(counts.where(deleted).select("part", "slice", "kept").groupBy("part"))
+    cells = cells.applyInArrow(_held_out_cells(totals), "bucket long, power long, level long, n long")
+    cells = cells.groupBy("bucket", "power", "level").agg(F.sum("n").alias("n")).toPandas()
     power, level = (cells[c].to_numpy(float) for c in ("power", "level"))
     estimates = np.stack(
         [
@@ -242,40 +233,11 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     )
     weights = learned_weights(cells["bucket"].to_numpy(np.int64), estimates, cells["n"].to_numpy(float))
 
-    shared = context.broadcast((words, pairs, totals, weights))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    scored = rows.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("version")).mapInArrow(
-        _score(shared),
-        f"doc_id {id_type}, version long, n_tokens long, n_known long, base_score double, score double, others array<struct<word: long, bucket: int>>",
-    )
-    # One more entry, which is no word, carries what is known of the document.
-    own = F.array(F.struct(F.col("version").alias("word"), F.lit(-1).alias("bucket")))
-    known = F.struct("doc_id", "n_tokens", "n_known", "base_score", "score")
-    parts = scored.select("version", known.alias("known"), F.explode(F.concat(own, "others")).alias("other"))
-    parts = parts.select("version", F.when(F.col("other.bucket") < 0, F.col("known")).alias("known"), "other.*")
-    count = F.coalesce("total", F.lit(0))
-    mixture = F.array(*(F.struct(F.lit(float(u)).alias("u"), F.lit(float(z)).alias("z")) for _, u, z in weights))
-    share = F.get(mixture, F.col("bucket"))
-    mixed = share["u"] * count / max(totals.tokens, 1) + share["z"] / (totals.words + 1)
-    base = (count + 0.5) / (totals.tokens + 0.5 * (totals.words + 1))
-    other = F.col("bucket") >= 0
-    parts = parts.join(counts.select(F.col("key").alias("word"), "total"), "word", "left").select(
-        "version",
-        "known",
-        F.when(other, (count > 0).cast("long")).otherwise(F.col("known.n_known")).alias("n_known"),
-        F.when(other, F.log10(base)).otherwise(F.col("known.base_score")).alias("base_score"),
-        F.when(other, F.log10(mixed)).otherwise(F.col("known.score")).alias("score"),
-    )
-    whole = parts.groupBy("version").agg(
-        F.max(F.struct("known.doc_id", "known.n_tokens")).alias("known"), F.count("known").alias("copies"), *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))
-    )
-    return whole.select(
-        "known.doc_id",
-        "known.n_tokens",
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
+    return (
+        rows.groupBy("part")
+        .cogroup(counts.select("part", "slice", "total").groupBy("part"))
+        .applyInArrow(_score(totals, weights), f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
 
 

@@ -29,6 +29,19 @@ def test_counts_and_single_word_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_rare_pairs_keep_their_counts(spark):
+    """Among two million tokens, pairs seen twice still tell a known order of words from a new one."""
+    pairs = [(f"left{i}", f"right{i}") for i in range(2000)]
+    filler = "one two three four five six seven eight nine ten " * 1000
+    # Each left word has one partner; two texts hold the pair.
+    rows = [(i, " ".join(f"{a} {b}" for a, b in pairs[i // 2 :: 100])) for i in range(200)]
+    rows += [(i, filler) for i in range(200, 420)]
+    known, new = (" ".join(f"{a} {pairs[(i + shift) % 2000][1]}" for i, (a, _) in enumerate(pairs[:50])) for shift in (0, 7))
+    found = score_documents(documents(spark, [*rows, (1000, known), (1001, new)]), F.col("doc_id") < 1000).collect()
+    score = {r["doc_id"]: r["score"] for r in found}
+    assert score[1000] > score[1001] + 25
+
+
 def test_weights_follow_the_better_estimate():
     weights = learned_weights(np.array([3, 3]), np.array([[0.9, 0.1, 0.01], [0.0, 0.1, 0.01]]), np.array([900.0, 100.0]))
     assert weights.shape == (BUCKETS, 3) and np.allclose(weights.sum(axis=1), 1)

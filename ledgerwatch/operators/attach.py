@@ -63,6 +63,7 @@ def with_copies(scored: DataFrame) -> DataFrame:
     ``row_copies`` is the number of report rows made of the hourly row,
     ``flagged_copies`` how many of those carry any flag, and ``flag_copies``
     the number of report rows that carry this row's flags, 0 if none does.
+    ``unflagged`` marks rows without a partner, whose report row has null flags.
     """
     key = Window.partitionBy(*ATTACH_KEYS)
     gives = _keys_present() & F.col("location_id").isNotNull()
@@ -71,6 +72,7 @@ def with_copies(scored: DataFrame) -> DataFrame:
         F.greatest(F.count_if(gives).over(key), F.lit(1)).alias("row_copies"),
         F.when(gives, F.count(F.lit(1)).over(key)).otherwise(0).alias("flag_copies"),
         F.count_if(gives & (flags_set() > 0)).over(key).alias("flagged_copies"),
+        (F.count_if(gives).over(key) == 0).alias("unflagged"),
     )
 
 
@@ -78,4 +80,10 @@ def with_own_copies(scored: DataFrame) -> DataFrame:
     """The same for :func:`attach_own_flags`, which repeats nothing."""
     one = F.lit(1).cast("long")
     flagged = (flags_set() > 0).cast("long")
-    return scored.select(*REPORT_COLUMNS, one.alias("row_copies"), one.alias("flag_copies"), flagged.alias("flagged_copies"))
+    return scored.select(
+        *REPORT_COLUMNS,
+        one.alias("row_copies"),
+        one.alias("flag_copies"),
+        flagged.alias("flagged_copies"),
+        F.lit(False).alias("unflagged"),
+    )

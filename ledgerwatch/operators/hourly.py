@@ -10,6 +10,8 @@ a two-level scan over rows partitioned by (member_id, local_date).
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,26 +57,25 @@ _UNWEIGHTED_EXTRA = ("offhour_earn_event", "offhour_earn_tx")
 def merge_expiries(events: DataFrame, expiries: DataFrame) -> DataFrame:
     """Full outer pairing of events and expiries of one member at one instant.
 
-    m events and n expiries at an instant give m * n rows.  Keys take the
-    event's values wherever an event is present, else the expiry's.  This is
-    the literal pairing; :func:`instant_weighted_rows` gives the same hourly
-    sums without building the pairs.
+    m events and n expiries at an instant give m * n rows.  Each dim takes the
+    event's value, or the expiry's where the event's is null; every dim is
+    decided by itself.  This is the literal pairing;
+    :func:`instant_weighted_rows` gives the same hourly sums without building
+    all pairs.
     """
-    e = events.withColumn("_event", F.lit(True))
     x = expiries.select(
         *[F.col(c).alias(f"_x_{c}") for c in ("ts", "member_id", "hour_ts", *DIMS)],
         "expired_points",
         "expired_count",
     )
-    joined = e.join(
+    joined = events.join(
         x,
         (F.col("member_id") == F.col("_x_member_id"))
         & (F.col("hour_ts") == F.col("_x_hour_ts"))
         & (F.col("ts") == F.col("_x_ts")),
         "full",
     )
-    present = F.col("_event").isNotNull()
-    keys = {c: F.when(present, F.col(c)).otherwise(F.col(f"_x_{c}")) for c in ("ts", "member_id", "hour_ts", *DIMS)}
+    keys = {c: F.coalesce(c, f"_x_{c}") for c in ("ts", "member_id", "hour_ts", *DIMS)}
     return joined.select(
         *[keys[c].alias(c) for c in ("ts", "member_id", *DIMS)],
         *[c for c in MERGED_COLUMNS if c not in ("ts", "member_id", *DIMS)],
@@ -100,9 +101,10 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
 
     At an instant with m events and n expiries, each event's measures count n
     times and each event row carries the instant's expired totals; expiries of
-    an instant without events stay rows of their own.  A window per
-    (member, instant) replaces the full outer join, so the m * n pairs are
-    never materialised and the frame keeps its (member_id, hour_ts)
+    an instant without events stay rows of their own.  Only an event with a
+    null dim is paired with the instant's expiries one by one, because each of
+    them may fill in another place.  A window per (member, instant) replaces
+    the full outer join, so the frame keeps its (member_id, hour_ts)
     partitioning.  ``_w`` is each event row's multiplicity; ``carry`` names
     event columns kept as they are (null on expiry rows).
     """
@@ -111,23 +113,34 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
         "ts", "member_id", *DIMS, "hour_ts", "expired_points", "expired_count", F.lit(True).alias("_is_expiry")
     )
     both = e.unionByName(x, allowMissingColumns=True)
+    is_event = ~F.col("_is_expiry")
     instant = Window.partitionBy("member_id", "hour_ts", "ts")
+    # One entry per place with expiries at the instant.
+    expiry = F.when(F.col("_is_expiry"), F.struct(*DIMS, "expired_points", "expired_count"))
     both = both.withColumns(
         {
-            "_m": F.count_if(~F.col("_is_expiry")).over(instant),
+            "_m": F.count_if(is_event).over(instant),
             "_n": F.count_if(F.col("_is_expiry")).over(instant),
             "_xp": F.sum("expired_points").over(instant),
             "_xc": F.sum("expired_count").over(instant),
+            "_partners": F.collect_list(expiry).over(instant),
         }
     )
     kept = both.where(~F.col("_is_expiry") | (F.col("_m") == 0))
-    is_event = ~F.col("_is_expiry")
-    weight = F.greatest(F.col("_n"), F.lit(1))
+    has_gap = reduce(or_, [F.col(c).isNull() for c in DIMS])
+    partners = F.when(is_event & has_gap & (F.col("_n") > 0), F.sort_array("_partners"))
+    others = [c for c in kept.columns if c != "_partners"]
+    kept = kept.select(*others, F.posexplode_outer(partners).alias("_nth", "_partner"))
+    paired = F.col("_partner").isNotNull()
+    weight = F.when(paired, 1).otherwise(F.greatest(F.col("_n"), F.lit(1)))
     out = {c: F.when(is_event, F.col(c) * weight) for c in e.columns if c in (*ACTIVITY_MEASURES, *_WEIGHTED_EXTRA)}
-    out["expired_points"] = F.when(is_event, F.col("_xp")).otherwise(F.col("expired_points"))
-    out["expired_count"] = F.when(is_event, F.col("_xc")).otherwise(F.col("expired_count"))
+    # Counted once per event, however many pairs it has.
+    out |= {c: F.when(F.coalesce("_nth", F.lit(0)) == 0, F.col(c)) for c in e.columns if c in _UNWEIGHTED_EXTRA}
+    out |= {c: F.coalesce(c, f"_partner.{c}") for c in DIMS}
+    for c, total in (("expired_points", "_xp"), ("expired_count", "_xc")):
+        out[c] = F.when(paired, F.col(f"_partner.{c}")).when(is_event, F.col(total)).otherwise(F.col(c))
     out["_w"] = F.when(is_event, weight.cast("long"))
-    return kept.withColumns(out).drop("_m", "_n", "_xp", "_xc", "_is_expiry")
+    return kept.withColumns(out).drop("_m", "_n", "_xp", "_xc", "_is_expiry", "_nth", "_partner")
 
 
 def union_rows(events: DataFrame, expiries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -255,9 +255,9 @@ def crossed_location_keys(hourly: DataFrame) -> DataFrame:
     return groups.withColumn("report_rows", F.col("hourly_rows") * F.col("located_rows"))
 
 
-def unflagged_report_rows(report: DataFrame) -> DataFrame:
+def unflagged_report_rows(counted: DataFrame) -> DataFrame:
     """Report rows with null flags, counted by why no partner was found."""
-    nulls = report.where(F.col(FLAG_COLUMNS[0]).isNull())
+    nulls = counted.where("unflagged")
     reason = (
         F.when(F.col("member_id").isNull(), "null_member")
         .when(F.col("initiated_by").isNull(), "null_initiator")

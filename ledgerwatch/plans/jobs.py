@@ -109,8 +109,8 @@ def off_hours_transactions(spark: SparkSession, data_dir: str, as_of: AsOf = Non
 
 def with_id_type(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Eligible earns/redemptions with each matching identification type."""
-    p = pipeline(spark, data_dir, as_of)
-    return events.with_id_type(p.activity, p.ids)
+    activity = filters.eligible_activity(current_ledger(spark, data_dir), _config(as_of))
+    return events.with_id_type(activity, Export(spark, data_dir).identifications())
 
 
 def _events_with_running(p: Pipeline) -> DataFrame:
@@ -534,7 +534,7 @@ def unflagged_report_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None
     """Report rows with null flags, counted by reason."""
     from ..operators import review
 
-    return review.unflagged_report_rows(_report(spark, data_dir, as_of))
+    return review.unflagged_report_rows(_counted(spark, data_dir, as_of))
 
 
 def multi_identified_transactions(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -73,11 +73,10 @@ expiries AS (
 ),
 merged AS (
     SELECT
-        CASE WHEN e.ts IS NOT NULL THEN e.ts ELSE x.ts END AS ts,
-        CASE WHEN e.ts IS NOT NULL THEN e.member_id ELSE x.member_id END AS member_id,
-        CASE WHEN e.ts IS NOT NULL THEN e.location_id ELSE x.location_id END AS location_id,
-        CASE WHEN e.ts IS NOT NULL THEN e.initiated_by ELSE x.initiated_by END AS initiated_by,
-        CASE WHEN e.ts IS NOT NULL THEN e.terminal_id ELSE x.terminal_id END AS terminal_id,
+        coalesce(e.ts, x.ts) AS ts, coalesce(e.member_id, x.member_id) AS member_id,
+        coalesce(e.location_id, x.location_id) AS location_id,
+        coalesce(e.initiated_by, x.initiated_by) AS initiated_by,
+        coalesce(e.terminal_id, x.terminal_id) AS terminal_id,
         e.earn_points, e.earn_count, e.phone_count, e.barcode_count, e.redeem_points, e.redeem_count,
         e.phone_points, e.barcode_points, e.offhour_earn_running, e.offhour_redeem_count,
         e.context_earn_count, e.context_redeem_count, x.expired_points, x.expired_count

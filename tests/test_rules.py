@@ -12,6 +12,7 @@ from builders import EARN, EXPIRE, REDEEM, ledger, pipeline, ts
 from ledgerwatch.config import Config, Guard, Signal
 from ledgerwatch.functions import hour_floor, is_off_hours, with_local_time
 from ledgerwatch.operators import attach, events, filters, velocity
+from ledgerwatch.operators.hourly import merge_expiries
 from ledgerwatch.operators.scoring import with_flags
 
 
@@ -85,8 +86,6 @@ def test_pairing_rows_match_literal_join(spark):
         {"ts": "2024-01-05 11:00:00", "points": -4, "type": EXPIRE, "location_id": 3},
     ]
     p = pipeline(spark, rows)
-    from ledgerwatch.operators.hourly import merge_expiries
-
     pairs = merge_expiries(events.with_offhour_running(p.activity_events), p.expiry_events)
     assert pairs.count() == 2 * 2 + 1
     literal = pairs.groupBy("location_id").agg(F.sum("earn_points").alias("e"), F.sum("expired_points").alias("x"))
@@ -94,6 +93,32 @@ def test_pairing_rows_match_literal_join(spark):
     assert {r.location_id: (r.e, r.x) for r in literal.collect()} == got
 
 
+@pytest.mark.parametrize("n_expiries", [1, 3])
+def test_null_places_are_filled_from_each_expiry_of_the_instant(spark, n_expiries):
+    """Each dim by itself: event (null, 1, 3) with expiry (1002, 100, null) gives (1002, 1, 3)."""
+    at = "2024-01-10 10:00:00"
+    rows = [
+        {"ts": at, "location_id": None, "initiated_by": 1, "terminal_id": 3, "points": 10},
+        {"ts": at, "location_id": 1005, "initiated_by": 1, "terminal_id": 4, "points": 100},
+        {"ts": "2024-01-10 09:00:00", "location_id": None, "initiated_by": 1, "terminal_id": 3},
+    ]
+    for k in range(n_expiries):
+        rows.append({"ts": at, "type": EXPIRE, "points": -7, "location_id": 1002 + k, "initiated_by": 100, "terminal_id": None})
+    p = pipeline(spark, rows)
+    pairs = merge_expiries(events.with_offhour_running(p.activity_events), p.expiry_events).where(F.col("ts") == ts(at))
+    places = {(r.location_id, r.initiated_by, r.terminal_id): (r.earn_points, r.expired_points) for r in pairs.collect()}
+    want = {(1002 + k, 1, 3): (10, -7) for k in range(n_expiries)}
+    assert places == want | {(1005, 1, 4): (100, -7)}
+    hours = {
+        (r.hour_ts.hour, r.location_id, r.initiated_by, r.terminal_id): (r.earn_points, r.earn_count, r.expired_points)
+        for r in p.hourly.collect()
+    }
+    want = {(10, 1002 + k, 1, 3): (10, 1, -7) for k in range(n_expiries)}
+    want[10, 1005, 1, 4] = (100 * n_expiries, n_expiries, -7 * n_expiries)
+    want[9, None, 1, 3] = (10, 1, None)
+    assert hours == want
+
+
 def test_expiry_only_row_has_null_measures_and_zero_flags(spark):
     p = pipeline(spark, [{"ts": "2024-01-05 10:00:00", "points": -7, "type": EXPIRE}])
     (r,) = p.report.collect()

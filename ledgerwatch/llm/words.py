@@ -96,14 +96,18 @@ class Words(NamedTuple):
         return _runs(self.hash, self.first[:-1], self.first[1:])
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; a null text has none.  ``lower`` folds A-Z to a-z."""
+def words_of(texts: pa.Array, lower: bool = False, separators: np.ndarray = _SEPARATORS) -> Words:
+    """Words of each text; a null text has none.
+
+    ``lower`` folds A-Z to a-z; ``separators`` says of each byte value whether
+    it ends a word.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SEPARATORS[data]
+    inside = ~separators[data]
     before, after = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
     before[1:], after[:-1] = inside, inside
     before[offsets] = after[offsets] = False

@@ -20,6 +20,8 @@ ACTIVITY_TYPES = (EARN, REDEEM)
 
 # Only posted transactions count.
 POSTED = 1
+# Taken back after it was posted.
+REVERSED = 2
 
 # Identification channels: how the member was recognised at the till.
 PHONE = 4

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DIMS, SIGNALS, Config, Guard, Signal, signal_for
+from ..functions import ntz_literal
 from ..operators import attach, events, filters, hourly, ledger, scoring
 from ..session import tune
 from ..sources import Export
@@ -77,6 +78,35 @@ def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ledger(spark, data_dir)
 
 
+def ledger_daily_load(spark: SparkSession, data_dir: str, root: str | None = None, days: int = 2) -> DataFrame:
+    """Fill a stored ledger, then merge the last ``days`` loads one by one; return the log of all loads.
+
+    With the ``root`` of an existing store, only newer deliveries are merged.
+    """
+    from datetime import timedelta
+    from uuid import uuid4
+
+    from ..session import checkpoint_root
+    from ..stored_ledger import load_deliveries
+
+    raw = _export(spark, data_dir).ledger()
+    root = root or f"{checkpoint_root(spark)}/stored-ledger-{uuid4().hex}"
+    last = raw.agg(F.max("ingested_at")).first()[0]
+    for left in range(days if last else 0, 0, -1):
+        end = ntz_literal((last - timedelta(days=left - 1)).date())
+        load_deliveries(spark, root, raw.where(F.col("ingested_at") < end))
+    return load_deliveries(spark, root, raw)
+
+
+def stored_anomaly_report(spark: SparkSession, data_dir: str, root: str, as_of: AsOf = None) -> DataFrame:
+    """The anomaly report from a stored ledger, of which only the lookback's dates are read."""
+    from ..stored_ledger import stored_ledger
+
+    cfg = _config(as_of)
+    current = stored_ledger(spark, root, cfg.first_date)
+    return Pipeline(current, _export(spark, data_dir).identifications(), cfg).report.select(*attach.REPORT_COLUMNS)
+
+
 # Filters -----------------------------------------------------------------------
 
 
@@ -673,9 +703,50 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     return monitoring.report_refresh_diff(runs[0], runs[1], key, compared)
 
 
+# Alerts ------------------------------------------------------------------------
+
+
+def alert_cases(spark: SparkSession, data_dir: str, as_of: AsOf = None, gap_hours: int = 24) -> DataFrame:
+    """Each member's flagged hours joined into cases, for investigators to work through."""
+    from ..operators import alerts
+    from ..tables import saved
+
+    p = pipeline(spark, data_dir, as_of)
+    return alerts.alert_cases(saved(alerts.flagged_hours(p.counted)), p.hourly, gap_hours)
+
+
+def cold_start_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None, percent: int = 99) -> DataFrame:
+    """Extreme hours of members whose own history is too short for the points signals, judged against all members."""
+    from ..operators import alerts
+    from ..tables import saved
+
+    p = pipeline(spark, data_dir, as_of, signals=(signal_for("earn_points"), signal_for("redeem_points")))
+    return alerts.cold_start_alerts(saved(alerts.signal_values(p.zscores, p.cfg.signals)), percent)
+
+
+def alert_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = datetime(2026, 9, 1)) -> DataFrame:
+    """Per signal: how often hours flagged at a past date held transactions that were reversed afterwards."""
+    from ..operators import alerts
+
+    ex = _export(spark, data_dir)
+    raw, cfg = ledger.scorable(ex.ledger()), Config.corrected(as_of=as_of)
+    known = Pipeline(ledger.as_known_at(raw, cfg.as_of_ts), ex.identifications(), cfg)
+    outcome = ledger.current_state(raw.select("id", "ingested_at", "status"))
+    return alerts.alert_backtest(known.report, alerts.hours_with_activity(known.activity, outcome))
+
+
 # Misuse and tuning -------------------------------------------------------------
 
 
+def linked_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of member accounts tied together by transactions booked to one but identified as another."""
+    from ..operators import links
+
+    ex = _export(spark, data_dir)
+    booked = ledger.current_state(ex.ledger().select("id", "ingested_at", "member_id"))
+    return links.linked_member_groups(booked, ex.identifications())
+
+
 def reused_receipts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Receipts that earned points more than once, to catch purchases claimed twice."""
     from ..operators import misuse

@@ -13,7 +13,7 @@ use the same 1e-9 tolerance as the jobs.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from ..config import SIGNALS
 from .defaults import REPORT_AS_OF
@@ -554,6 +554,121 @@ SELECT ts, member_id, location_id, initiated_by, terminal_id, transaction_type_i
 FROM events WHERE member_id IN (SELECT member_id FROM report WHERE earn_points_flag = 1)"""
 
 
+# Latest delivery of every id in each load, beside the one that it replaces.
+LEDGER_DAILY_LOAD_SQL = """WITH loads AS (
+    SELECT *, CAST(ingested_at AS DATE) AS load_date,
+        row_number() OVER (PARTITION BY id, CAST(ingested_at AS DATE) ORDER BY ingested_at DESC) AS rn
+    FROM point_transactions
+),
+steps AS (
+    SELECT id, load_date, ts, (member_id, ts, transaction_type_id, status, points, location_id, initiated_by,
+        terminal_id, reference_no) AS content,
+        lag(ts) OVER w AS old_ts, lag((member_id, ts, transaction_type_id, status, points, location_id, initiated_by,
+        terminal_id, reference_no)) OVER w AS old_content, lag(id) OVER w AS old_id
+    FROM loads WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY load_date)
+),
+dates AS (
+    SELECT load_date, CAST(ts AS DATE) AS d FROM steps UNION
+    SELECT load_date, CAST(old_ts AS DATE) FROM steps WHERE old_id IS NOT NULL
+),
+per_load AS (
+    SELECT load_date, count_if(old_id IS NULL) AS new_ids, count(old_id) AS replaced_ids,
+        count_if(old_id IS NOT NULL AND content IS DISTINCT FROM old_content) AS corrected_ids
+    FROM steps GROUP BY load_date
+)
+SELECT load_date, (SELECT count(*) FROM loads l WHERE l.load_date = p.load_date) AS deliveries,
+    CAST(new_ids AS BIGINT) AS new_ids, replaced_ids, CAST(corrected_ids AS BIGINT) AS corrected_ids,
+    CAST(sum(new_ids) OVER (ORDER BY load_date) AS BIGINT) AS ledger_ids,
+    (SELECT count(*) FROM dates d WHERE d.load_date = p.load_date) AS touched_dates
+FROM per_load p"""
+
+LINKED_MEMBER_GROUPS_SQL = f"""WITH RECURSIVE {_CHAIN},
+links AS (
+    SELECT t.member_id AS a, l.member_id AS b FROM transaction_id_types t JOIN ledger l ON l.id = t.transaction_id
+    WHERE t.member_id <> l.member_id
+),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (SELECT a AS member_id, a AS other FROM both_ways UNION
+            SELECT r.member_id, e.b FROM reached r JOIN both_ways e ON e.a = r.other)
+SELECT member_id, min(other) AS group_id, count(*) AS group_members,
+    (SELECT count(*) FROM both_ways e WHERE e.a = r.member_id) AS direct_links
+FROM reached r GROUP BY member_id"""
+
+ALERT_CASES_SQL = f"""{_REPORT_CHAIN},
+hours AS (
+    SELECT member_id, local_hour_ts, {", ".join(f"max({s.flag_col}) AS {s.flag_col}" for s in SIGNALS)}
+    FROM report GROUP BY 1, 2 HAVING {" OR ".join(f"max({s.flag_col}) = 1" for s in SIGNALS)}
+),
+begun AS (
+    SELECT *, CASE WHEN local_hour_ts - lag(local_hour_ts) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS begins
+    FROM hours WINDOW w AS (PARTITION BY member_id ORDER BY local_hour_ts)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY member_id ORDER BY local_hour_ts) AS nth FROM begun),
+signals AS (
+    SELECT member_id, nth, min(local_hour_ts) AS first_hour, max(local_hour_ts) AS last_hour, count(*) AS flagged_hours,
+        CAST({" + ".join(f"max({s.flag_col})" for s in SIGNALS)} AS INTEGER) AS signals
+    FROM numbered GROUP BY 1, 2
+),
+places AS (
+    SELECT n.member_id, n.nth, count(DISTINCT h.location_id) AS locations,
+        CAST(sum(h.earn_points) AS BIGINT) AS earn_points, CAST(sum(h.redeem_points) AS BIGINT) AS redeem_points
+    FROM numbered n JOIN hourly h ON h.member_id = n.member_id AND h.local_hour_ts = n.local_hour_ts GROUP BY 1, 2
+)
+SELECT member_id, first_hour, last_hour, flagged_hours, signals, locations, earn_points, redeem_points
+FROM signals JOIN places USING (member_id, nth)"""
+
+COLD_START_ALERTS_SQL = f"""WITH {_CHAIN}, {_ZSCORES},
+both_signals AS (
+    SELECT hour_ts, member_id, location_id, initiated_by, terminal_id, 'earn_points' AS signal, earn_points AS value,
+        count(earn_points_z) OVER w AS scores FROM zscored WINDOW w AS ({_HISTORY})
+    UNION ALL
+    SELECT hour_ts, member_id, location_id, initiated_by, terminal_id, 'redeem_points', abs(redeem_points),
+        count(redeem_points_z) OVER w FROM zscored WINDOW w AS ({_HISTORY})
+),
+ranked AS (
+    SELECT signal, value, count(*) OVER (PARTITION BY signal ORDER BY value) AS up_to,
+        count(*) OVER (PARTITION BY signal) AS total
+    FROM both_signals WHERE value IS NOT NULL
+),
+limits AS (SELECT signal, min(value) AS limit_value FROM ranked WHERE up_to * 100 >= total * 99 GROUP BY signal)
+SELECT hour_ts, member_id, location_id, initiated_by, terminal_id, signal, value, limit_value
+FROM both_signals JOIN limits USING (signal) WHERE value > limit_value AND scores < 6"""
+
+
+BACKTEST_AS_OF = datetime(2026, 9, 1)
+_KNOWN_CHAIN = (
+    _corrected_chain()
+    .replace(FIRST_DATE, (BACKTEST_AS_OF.date() - timedelta(days=89)).isoformat())
+    .replace("FROM point_transactions)", f"FROM point_transactions WHERE ingested_at <= TIMESTAMP '{BACKTEST_AS_OF}')")
+)
+ALERT_BACKTEST_SQL = f"""WITH {_KNOWN_CHAIN}, {_EXACT_ZSCORES}, {_FLAGS},
+outcome AS (
+    SELECT id, status FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) AS rn
+                            FROM point_transactions) WHERE rn = 1
+),
+booked AS (
+    SELECT date_trunc('hour', ts) AS hour_ts, member_id, location_id, initiated_by, terminal_id,
+        coalesce(bool_or(o.status = 2), false) AS reversed
+    FROM activity JOIN outcome o USING (id) GROUP BY 1, 2, 3, 4, 5
+),
+cases AS (
+    SELECT f.*, b.reversed FROM flagged f JOIN booked b
+      ON f.hour_ts = b.hour_ts AND f.member_id = b.member_id AND f.location_id IS NOT DISTINCT FROM b.location_id
+     AND f.initiated_by IS NOT DISTINCT FROM b.initiated_by AND f.terminal_id IS NOT DISTINCT FROM b.terminal_id
+),
+totals AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT '{name}' AS signal, count(*) AS hourly_rows, CAST(count_if(reversed) AS BIGINT) AS reversed_rows, "
+    f"CAST(count_if({test}) AS BIGINT) AS flagged_rows, "
+    f"CAST(count_if(({test}) AND reversed) AS BIGINT) AS flagged_reversed_rows FROM cases"
+    for name, test in [*((s.measure, f"{s.flag_col} = 1") for s in SIGNALS), ("any", _ANY_FLAG)]
+) + """
+)
+SELECT *, round(flagged_reversed_rows / nullif(flagged_rows, 0), 6) AS alert_precision,
+    round(flagged_reversed_rows / nullif(reversed_rows, 0), 6) AS alert_recall
+FROM totals"""
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> statement, for every job with a statement here."""
     out = {
@@ -617,6 +732,11 @@ def all_statements() -> dict[str, str]:
             "terminal_anomaly_scores": TERMINAL_ANOMALY_SCORES_SQL,
             "anomaly_report_point_in_time": ANOMALY_REPORT_POINT_IN_TIME_SQL,
             "event_timeline": EVENT_TIMELINE_SQL,
+            "ledger_daily_load": LEDGER_DAILY_LOAD_SQL,
+            "linked_member_groups": LINKED_MEMBER_GROUPS_SQL,
+            "alert_cases": ALERT_CASES_SQL,
+            "cold_start_alerts": COLD_START_ALERTS_SQL,
+            "alert_backtest": ALERT_BACKTEST_SQL,
         }
     )
     for s in SIGNALS:

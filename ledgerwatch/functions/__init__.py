@@ -5,6 +5,7 @@ from .timecols import (
     hours_between,
     is_off_hours,
     local_date,
+    minute_floor,
     ntz_literal,
     shift_hours,
     with_local_time,
@@ -15,6 +16,7 @@ __all__ = [
     "hours_between",
     "is_off_hours",
     "local_date",
+    "minute_floor",
     "ntz_literal",
     "shift_hours",
     "with_local_time",

@@ -26,6 +26,14 @@ def hour_floor(ts: Column | str) -> Column:
     )
 
 
+def minute_floor(ts: Column | str) -> Column:
+    """The timestamp truncated to its whole minute, still without zone."""
+    ts = col(ts)
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0)
+    )
+
+
 def shift_hours(ts: Column | str, hours: int) -> Column:
     """Add a fixed number of hours; no daylight saving applies."""
     return col(ts) + F.make_dt_interval(hours=F.lit(int(hours)))

@@ -1,11 +1,11 @@
 """Event grain: transactions grouped per instant, member, place and type.
 
-Every event-level frame is hash-partitioned by (member_id, hour_ts).  The
+Every event-level frame is hash-partitioned by (member_id, minute_ts).  The
 hot keys of a loyalty ledger are members (a shared walk-in card can carry a
-large share of all rows), and splitting each member by clock hour spreads
-even that card over every hour it was active.  All later event work, the
-expiry merge and the hourly rollup run on that same partitioning, so the
-ledger is shuffled once after the identification join.
+large share of all rows), and splitting each member by minute spreads even
+that card's busiest hour over many tasks.  All later event work, the expiry
+merge and the sums per minute run on that same partitioning, so the ledger is
+shuffled once after the identification join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import BARCODE, EARN, EXPIRE, PHONE, REDEEM, Config
-from ..functions import hour_floor, is_off_hours
+from ..functions import hour_floor, is_off_hours, minute_floor
 from ..sources.schemas import LEDGER_COLUMNS
 from .scan import running_total
 
@@ -35,11 +35,10 @@ ACTIVITY_MEASURES = (
 )
 
 
-def partition_by_member_hour(df: DataFrame) -> DataFrame:
-    """Add ``hour_ts`` and hash-partition by (member_id, hour_ts)."""
-    if "hour_ts" not in df.columns:
-        df = df.withColumn("hour_ts", hour_floor("ts"))
-    return df.repartition("member_id", "hour_ts")
+def partition_by_member_minute(df: DataFrame) -> DataFrame:
+    """Add ``hour_ts`` and ``minute_ts``, and hash-partition by (member_id, minute_ts)."""
+    df = df.withColumns({"hour_ts": hour_floor("ts"), "minute_ts": minute_floor("ts")})
+    return df.repartition("member_id", "minute_ts")
 
 
 def with_id_type(activity: DataFrame, ids: DataFrame, mark_matches: bool = False) -> DataFrame:
@@ -100,12 +99,12 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
     Counts and sums equal those over the identification join's rows: a
     transaction matched by two identification rows counts twice, and an
     unmatched one counts in the totals but in no channel.  The result carries
-    ``hour_ts``, ``offhour_earn_tx`` (off-hours earn transactions, each
-    counted once) and the within-hour off-hours columns of
+    ``hour_ts``, ``minute_ts``, ``offhour_earn_tx`` (off-hours earn transactions,
+    each counted once) and the within-minute off-hours columns of
     :func:`mark_offhour_within`; :func:`with_offhour_running` completes the
     running count where a caller needs it per event.
     """
-    tx = partition_by_member_hour(with_id_counts(activity, ids))
+    tx = partition_by_member_minute(with_id_counts(activity, ids))
     earn = F.col("transaction_type_id") == EARN
     redeem = F.col("transaction_type_id") == REDEEM
     off = is_off_hours("ts", cfg.off_hours)
@@ -113,7 +112,7 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
     points = F.col("points")
     has_id = F.col("id").isNotNull()
     has_points = points.isNotNull()
-    events = tx.groupBy("member_id", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
+    events = tx.groupBy("member_id", "minute_ts", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
         _count(earn & has_id, rows).alias("earn_count"),
         _count(earn & has_points, F.col("id_phone")).alias("phone_count"),
         _count(earn & has_points, F.col("id_barcode")).alias("barcode_count"),
@@ -131,27 +130,27 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
 
 
 def mark_offhour_within(events: DataFrame, cfg: Config) -> DataFrame:
-    """Add the within-hour part of the running off-hours earn count.
+    """Add the within-minute part of the running off-hours earn count.
 
     ``offhour_earn_event`` is 1 on an off-hours earn event row;
-    ``offhour_earn_within`` counts such rows of the member in the same clock
-    hour with ts <= this ts (equal timestamps share one value).  The window is
-    partitioned by (member, hour), the frame's own partitioning.
+    ``offhour_earn_within`` counts such rows of the member in the same minute
+    with ts <= this ts (equal timestamps share one value).  The window is
+    partitioned by (member, minute), the frame's own partitioning.
     """
     earn_off = (F.col("transaction_type_id") == EARN) & is_off_hours("ts", cfg.off_hours)
     marked = events.withColumn("offhour_earn_event", earn_off.cast("long"))
-    within = Window.partitionBy("member_id", "hour_ts").orderBy("ts")
+    within = Window.partitionBy("member_id", "minute_ts").orderBy("ts")
     return marked.withColumn("offhour_earn_within", F.sum("offhour_earn_event").over(within))
 
 
 def with_offhour_running(events: DataFrame) -> DataFrame:
     """Running count of the member's off-hours earn event rows with ts <= this ts.
 
-    The within-hour count plus the member's total of earlier hours, from the
+    The within-minute count plus the member's total of earlier minutes, from the
     two-level scan of :func:`.scan.running_total`.
     """
     before = running_total(
-        events, ["member_id"], "hour_ts", "offhour_earn_event", include_current_chunk=False, name="_oh_before"
+        events, ["member_id"], "minute_ts", "offhour_earn_event", include_current_chunk=False, name="_oh_before"
     )
     return before.withColumn(
         "offhour_earn_running", (F.col("offhour_earn_within") + F.col("_oh_before")).cast("long")
@@ -160,9 +159,9 @@ def with_offhour_running(events: DataFrame) -> DataFrame:
 
 def expiry_events(expiries: DataFrame) -> DataFrame:
     """Posted expiries grouped to the event grain: expired points and count."""
-    x = partition_by_member_hour(expiries)
+    x = partition_by_member_minute(expiries)
     is_expiry = F.col("transaction_type_id") == EXPIRE
-    return x.groupBy("member_id", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
+    return x.groupBy("member_id", "minute_ts", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
         F.sum(F.when(is_expiry, F.col("points"))).alias("expired_points"),
         F.count(F.when(is_expiry, F.col("id"))).alias("expired_count"),
     )

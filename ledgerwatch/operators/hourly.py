@@ -1,10 +1,10 @@
 """Hourly grain: activity and expiry events merged and rolled up per hour.
 
-Both event frames arrive hash-partitioned by (member_id, hour_ts); the
-merge and the hourly grouping keep that partitioning, so neither shuffles
-again.  The running off-hours earn count needs the member's earlier hours;
-that part is finished at the hourly grain by :func:`finish_offhour_earn`,
-a two-level scan over rows partitioned by (member_id, local_date).
+Both event frames arrive hash-partitioned by (member_id, minute_ts); the
+merge and the sums per minute keep that partitioning, so neither shuffles
+again.  Minutes are then partitioned by (member_id, local_date) and summed to
+hours by :func:`hours_of_minutes`, which also completes the running off-hours
+earn count from the member's earlier minutes and days.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DIMS, EARN, HOURLY_MEASURES, Config
-from ..functions import hours_between, is_off_hours, local_date, ntz_literal, shift_hours
-from .events import ACTIVITY_MEASURES, partition_by_member_hour
+from ..functions import hour_floor, is_off_hours, local_date, ntz_literal, shift_hours
+from .events import ACTIVITY_MEASURES
 from .filters import local_lookback
 from .scan import running_total
 
-# Origin of the whole-hour index used to order hours in range frames.
+# Origin of the whole-minute index used to order minutes in range frames.
 _EPOCH = datetime(1970, 1, 1)
 
 MERGED_COLUMNS = (
@@ -49,7 +49,7 @@ HOURLY_KEY = ("hour_ts", "member_id", *DIMS)
 HOURLY_COLUMNS = ("hour_ts", "local_hour_ts", "local_date", "member_id", *DIMS, *HOURLY_MEASURES)
 
 # Event columns carried through the merge besides the measures:
-# the within-hour off-hours count is weighted like a measure, the rest not.
+# the within-minute off-hours count is weighted like a measure, the rest not.
 _WEIGHTED_EXTRA = ("offhour_earn_within",)
 _UNWEIGHTED_EXTRA = ("offhour_earn_event", "offhour_earn_tx")
 
@@ -64,36 +64,35 @@ def merge_expiries(events: DataFrame, expiries: DataFrame) -> DataFrame:
     all pairs.
     """
     x = expiries.select(
-        *[F.col(c).alias(f"_x_{c}") for c in ("ts", "member_id", "hour_ts", *DIMS)],
+        *[F.col(c).alias(f"_x_{c}") for c in ("ts", "member_id", "minute_ts", *DIMS)],
         "expired_points",
         "expired_count",
     )
     joined = events.join(
         x,
         (F.col("member_id") == F.col("_x_member_id"))
-        & (F.col("hour_ts") == F.col("_x_hour_ts"))
+        & (F.col("minute_ts") == F.col("_x_minute_ts"))
         & (F.col("ts") == F.col("_x_ts")),
         "full",
     )
-    keys = {c: F.coalesce(c, f"_x_{c}") for c in ("ts", "member_id", "hour_ts", *DIMS)}
+    keys = {c: F.coalesce(c, f"_x_{c}") for c in ("ts", "member_id", *DIMS)}
     return joined.select(
         *[keys[c].alias(c) for c in ("ts", "member_id", *DIMS)],
         *[c for c in MERGED_COLUMNS if c not in ("ts", "member_id", *DIMS)],
-        keys["hour_ts"].alias("hour_ts"),
     )
 
 
 def merge_expiries_union(events: DataFrame, expiries: DataFrame) -> DataFrame:
     """Events and expiries as separate rows, each expiry at its own place."""
-    e = events.select(*[c for c in MERGED_COLUMNS if c not in ("expired_points", "expired_count")], "hour_ts")
-    x = expiries.select("ts", "member_id", *DIMS, "expired_points", "expired_count", "hour_ts")
-    return e.unionByName(x, allowMissingColumns=True).select(*MERGED_COLUMNS, "hour_ts")
+    e = events.select(*[c for c in MERGED_COLUMNS if c not in ("expired_points", "expired_count")])
+    x = expiries.select("ts", "member_id", *DIMS, "expired_points", "expired_count")
+    return e.unionByName(x, allowMissingColumns=True).select(*MERGED_COLUMNS)
 
 
 def _event_side(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     extra = [c for c in (*_WEIGHTED_EXTRA, *_UNWEIGHTED_EXTRA) if c in events.columns]
     measures = [m for m in ACTIVITY_MEASURES if m in events.columns]
-    return events.select("ts", "member_id", *DIMS, "hour_ts", *measures, *extra, *carry)
+    return events.select("ts", "member_id", *DIMS, "minute_ts", "hour_ts", *measures, *extra, *carry)
 
 
 def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -104,17 +103,17 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
     an instant without events stay rows of their own.  Only an event with a
     null dim is paired with the instant's expiries one by one, because each of
     them may fill in another place.  A window per (member, instant) replaces
-    the full outer join, so the frame keeps its (member_id, hour_ts)
+    the full outer join, so the frame keeps its (member_id, minute_ts)
     partitioning.  ``_w`` is each event row's multiplicity; ``carry`` names
     event columns kept as they are (null on expiry rows).
     """
     e = _event_side(events, carry).withColumn("_is_expiry", F.lit(False))
     x = expiries.select(
-        "ts", "member_id", *DIMS, "hour_ts", "expired_points", "expired_count", F.lit(True).alias("_is_expiry")
+        "ts", "member_id", *DIMS, "minute_ts", "hour_ts", "expired_points", "expired_count", F.lit(True).alias("_is_expiry")
     )
     both = e.unionByName(x, allowMissingColumns=True)
     is_event = ~F.col("_is_expiry")
-    instant = Window.partitionBy("member_id", "hour_ts", "ts")
+    instant = Window.partitionBy("member_id", "minute_ts", "ts")
     # One entry per place with expiries at the instant.
     expiry = F.when(F.col("_is_expiry"), F.struct(*DIMS, "expired_points", "expired_count"))
     both = both.withColumns(
@@ -146,7 +145,7 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
 def union_rows(events: DataFrame, expiries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Events and expiries as separate rows, for the hourly grouping."""
     e = _event_side(events, carry).withColumn("_w", F.lit(1).cast("long"))
-    x = expiries.select("ts", "member_id", *DIMS, "hour_ts", "expired_points", "expired_count")
+    x = expiries.select("ts", "member_id", *DIMS, "minute_ts", "hour_ts", "expired_points", "expired_count")
     return e.unionByName(x, allowMissingColumns=True)
 
 
@@ -161,13 +160,12 @@ def _sum(c: str) -> F.Column:
     return F.sum(c).cast("long")
 
 
-def hourly_rollup(merged: DataFrame, cfg: Config, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Sum merged rows per stored hour, member and dims; add local time.
+def minute_sums(merged: DataFrame, cfg: Config, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum merged rows per minute, member and dims; add local time.
 
-    Measures are null when every input is null, so an expiry-only hour has
-    null counts.  Rows whose local date falls before the lookback are
-    dropped.  The off-hours earn count is left in parts (``_oh_*`` and
-    ``_w_sum``) for :func:`finish_offhour_earn`.
+    Rows whose local date falls before the lookback are dropped.  The off-hours
+    earn count is left in parts (``_oh_*`` and ``_w_sum``) for
+    :func:`hours_of_minutes`.
     """
     sums = [_sum(m).alias(m) for m in HOURLY_MEASURES if m != "offhour_earn_count"]
     sums += [
@@ -176,41 +174,48 @@ def hourly_rollup(merged: DataFrame, cfg: Config, extra_keys: tuple[str, ...] =
         _sum("offhour_earn_event").alias("_oh_events"),
         _sum("offhour_earn_tx").alias("_oh_tx"),
     ]
-    grouped = merged.groupBy("member_id", "hour_ts", *DIMS, *extra_keys).agg(*sums)
+    grouped = merged.groupBy("member_id", "minute_ts", "hour_ts", *DIMS, *extra_keys).agg(*sums)
     local = grouped.withColumn("local_hour_ts", shift_hours("hour_ts", cfg.offset_hours))
     local = local.withColumn("local_date", local_date("local_hour_ts"))
     return local_lookback(local, cfg)
 
 
-def finish_offhour_earn(rollup: DataFrame, cfg: Config) -> DataFrame:
-    """Complete ``offhour_earn_count`` and return the 21 hourly columns.
+def _offhour_part(minutes: DataFrame, cfg: Config) -> DataFrame:
+    """``minutes`` with ``offhour_earn_count``: what each row adds to its hour's count.
 
     ``running`` mode: each event contributes its running count of the
-    member's off-hours earn events so far, i.e. the within-hour count plus
-    the total of all earlier hours; the latter comes from a window over
-    earlier hours of the same local day plus the totals of earlier days.
-    ``per_hour`` mode: off-hours earn transactions of the hour.
+    member's off-hours earn events so far, i.e. the within-minute count plus
+    the total of all earlier minutes; the latter comes from a window over
+    earlier minutes of the same local day plus the totals of earlier days.
+    ``per_hour`` mode: off-hours earn transactions.
     """
-    extra = [c for c in rollup.columns if c not in HOURLY_COLUMNS and not c.startswith("_")]
     if cfg.offhour_earn == "per_hour":
-        out = rollup.withColumn("offhour_earn_count", F.col("_oh_tx"))
-        return out.select(*HOURLY_COLUMNS, *extra)
-    hour_index = hours_between(ntz_literal(_EPOCH), "hour_ts").cast("long")
-    earlier_hours = (
-        Window.partitionBy("member_id", "local_date").orderBy(hour_index).rangeBetween(Window.unboundedPreceding, -1)
+        return minutes.withColumn("offhour_earn_count", F.col("_oh_tx"))
+    minute_index = F.timestamp_diff("MINUTE", ntz_literal(_EPOCH), F.col("minute_ts")).cast("long")
+    earlier_minutes = (
+        Window.partitionBy("member_id", "local_date").orderBy(minute_index).rangeBetween(Window.unboundedPreceding, -1)
     )
-    with_today = rollup.withColumn("_oh_today", F.coalesce(F.sum("_oh_events").over(earlier_hours), F.lit(0)))
+    with_today = minutes.withColumn("_oh_today", F.coalesce(F.sum("_oh_events").over(earlier_minutes), F.lit(0)))
     with_days = running_total(with_today, ["member_id"], "local_date", "_oh_events", name="_oh_days")
     before = F.col("_oh_today") + F.col("_oh_days")
-    out = with_days.withColumn(
-        "offhour_earn_count", (F.col("_oh_within_sum") + before * F.col("_w_sum")).cast("long")
-    )
-    return out.select(*HOURLY_COLUMNS, *extra)
+    return with_days.withColumn("offhour_earn_count", F.col("_oh_within_sum") + before * F.col("_w_sum"))
+
+
+def hours_of_minutes(minutes: DataFrame, cfg: Config) -> DataFrame:
+    """Sum the rows of :func:`minute_sums` per stored hour: the 21 hourly columns.
+
+    Measures are null when every input is null, so an expiry-only hour has
+    null counts.
+    """
+    extra = [c for c in minutes.columns if c not in (*HOURLY_COLUMNS, "minute_ts") and not c.startswith("_")]
+    keys = [c for c in HOURLY_COLUMNS if c not in HOURLY_MEASURES]
+    hours = _offhour_part(minutes, cfg).groupBy(*keys, *extra).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES])
+    return hours.select(*HOURLY_COLUMNS, *extra)
 
 
 def offhour_per_hour(activity: DataFrame, cfg: Config) -> DataFrame:
     """Off-hours earn transactions per hourly key, each transaction once."""
-    tx = partition_by_member_hour(activity)
+    tx = activity.withColumn("hour_ts", hour_floor("ts"))
     earn_off = (F.col("transaction_type_id") == EARN) & is_off_hours("ts", cfg.off_hours)
     grouped = tx.groupBy("hour_ts", "member_id", *DIMS).agg(F.count_if(earn_off).cast("long").alias("offhour_earn_count"))
     local = grouped.withColumn("_ld", local_date(shift_hours("hour_ts", cfg.offset_hours)))

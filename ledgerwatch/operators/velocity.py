@@ -1,9 +1,9 @@
 """Transaction velocity: previous activity, rapid hours and gaps between hours.
 
 Like every per-member history in the library, these never put a member's
-whole history in one window: work inside a clock hour runs on windows
-partitioned by (member, hour), and the link to earlier hours goes through a
-small per-(member, hour) table.
+whole history in one window: work inside a minute runs on windows
+partitioned by (member, minute), and the link to other minutes goes through a
+small per-(member, minute) table.
 """
 
 from __future__ import annotations
@@ -27,33 +27,35 @@ def with_previous_hour(events: DataFrame) -> DataFrame:
     """Add ``previous_hour_ts``: the clock hour of the member's previous event.
 
     Events are ordered by ts, then dims and type ascending with nulls first;
-    the first event of a member gets null.  Inside an hour the previous event
-    comes from a window over (member, hour); the first event of an hour takes
-    the latest timestamp of the member's previous active hour.
+    the first event of a member gets null.  Inside a minute the previous event
+    comes from a window over (member, minute); the first event of a minute takes
+    the latest timestamp of the member's previous active minute.
     """
-    within = Window.partitionBy("member_id", "hour_ts").orderBy(*_asc(EVENT_ORDER))
+    within = Window.partitionBy("member_id", "minute_ts").orderBy(*_asc(EVENT_ORDER))
     marked = events.withColumn("_prev_ts", F.lag("ts").over(within))
-    per_hour = events.groupBy("member_id", "hour_ts").agg(F.max("ts").alias("_last_ts"))
-    by_member = Window.partitionBy("member_id").orderBy("hour_ts")
-    per_hour = per_hour.select("member_id", "hour_ts", F.lag("_last_ts").over(by_member).alias("_prev_hour_last"))
-    out = marked.join(per_hour, ["member_id", "hour_ts"], "left")
-    prev = F.coalesce(F.col("_prev_ts"), F.col("_prev_hour_last"))
-    return out.withColumn("previous_hour_ts", hour_floor(prev)).drop("_prev_ts", "_prev_hour_last")
+    per_minute = events.groupBy("member_id", "minute_ts").agg(F.max("ts").alias("_last_ts"))
+    by_member = Window.partitionBy("member_id").orderBy("minute_ts")
+    per_minute = per_minute.select("member_id", "minute_ts", F.lag("_last_ts").over(by_member).alias("_earlier_ts"))
+    out = marked.join(per_minute, ["member_id", "minute_ts"], "left")
+    prev = F.coalesce(F.col("_prev_ts"), F.col("_earlier_ts"))
+    return out.withColumn("previous_hour_ts", hour_floor(prev)).drop("_prev_ts", "_earlier_ts")
 
 
 def with_rapid_flag(events: DataFrame, more_than: int = 2, exempt: int = SYSTEM_INITIATOR) -> DataFrame:
     """1 on an earn event when the member has more than ``more_than`` events
     (earn or redeem, any dims, later ones included) in that clock hour and
-    the initiator is known and not ``exempt``; else 0."""
-    hour = Window.partitionBy("member_id", "hour_ts")
-    n = F.count(F.lit(1)).over(hour)
+    the initiator is known and not ``exempt``; else 0.  An hour's events are
+    counted per minute first, so they never meet in one task."""
+    per_minute = events.groupBy("member_id", "hour_ts", "minute_ts").agg(F.count(F.lit(1)).alias("_n"))
+    in_hour = F.sum("_n").over(Window.partitionBy("member_id", "hour_ts")).alias("_in_hour")
+    events = events.join(per_minute.select("member_id", "minute_ts", in_hour), ["member_id", "minute_ts"], "left")
     rapid = (
-        (n > more_than)
+        (F.col("_in_hour") > more_than)
         & (F.col("transaction_type_id") == EARN)
         & F.col("initiated_by").isNotNull()
         & (F.col("initiated_by") != exempt)
     )
-    return events.withColumn("rapid_flag", F.when(rapid, 1).otherwise(0).cast("int"))
+    return events.withColumn("rapid_flag", F.when(rapid, 1).otherwise(0).cast("int")).drop("_in_hour")
 
 
 def rapid_members(rapid: DataFrame) -> DataFrame:
@@ -86,9 +88,8 @@ def activity_gaps(events_with_previous: DataFrame, expiries: DataFrame, cfg: Con
     from it to ``hour_ts``.
     """
     merged = hourly_ops.merged_rows(events_with_previous, expiries, cfg, carry=("previous_hour_ts",))
-    rollup = hourly_ops.hourly_rollup(merged, cfg, extra_keys=("previous_hour_ts",))
-    rollup = rollup.repartition("member_id", "local_date")
-    done = hourly_ops.finish_offhour_earn(rollup, cfg)
+    minutes = hourly_ops.minute_sums(merged, cfg, extra_keys=("previous_hour_ts",))
+    done = hourly_ops.hours_of_minutes(minutes.repartition("member_id", "local_date"), cfg)
     return done.withColumn("hours_since_previous", hours_between("previous_hour_ts", "hour_ts")).select(*GAP_COLUMNS)
 
 

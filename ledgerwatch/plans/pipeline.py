@@ -91,7 +91,7 @@ class Pipeline:
 
     @cached_property
     def activity_events(self) -> DataFrame:
-        """Event rows, with the within-hour part of the off-hours count."""
+        """Event rows, with the within-minute part of the off-hours count."""
         return events.activity_events(self.activity, self.ids, self.cfg)
 
     @cached_property
@@ -106,16 +106,16 @@ class Pipeline:
     def hourly(self) -> DataFrame:
         """The 21 hourly columns, partitioned by (member_id, local_date).
 
-        The rollup is kept in memory while the off-hours counts are finished
-        (that pass reads it twice), and the finished rows are checkpointed.
+        The sums per minute are kept in memory while the off-hours counts are
+        finished (that pass reads them twice), and the hours are checkpointed.
         """
-        rollup = hourly.hourly_rollup(self.merged, self.cfg).repartition("member_id", "local_date")
+        minutes = hourly.minute_sums(self.merged, self.cfg).repartition("member_id", "local_date")
         if not self.checkpoint:
-            return hourly.finish_offhour_earn(rollup, self.cfg)
-        with static_partitioning(rollup.sparkSession):
-            kept = rollup.persist()
+            return hourly.hours_of_minutes(minutes, self.cfg)
+        with static_partitioning(minutes.sparkSession):
+            kept = minutes.persist()
             try:
-                return materialize(hourly.finish_offhour_earn(kept, self.cfg))
+                return materialize(hourly.hours_of_minutes(kept, self.cfg))
             finally:
                 kept.unpersist()
 

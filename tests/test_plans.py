@@ -4,8 +4,14 @@ window over a whole member history."""
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from builders import pipeline
+from ledgerwatch.operators.velocity import with_rapid_flag
 from ledgerwatch.plans import jobs
+from ledgerwatch.plans.pipeline import static_partitioning
 
 
 def plan_of(df) -> str:
@@ -71,13 +77,27 @@ def test_offhour_pass_reads_the_cached_rollup_without_a_shuffle(spark, sf0001):
     from ledgerwatch.plans.pipeline import static_partitioning
 
     p = jobs.pipeline(spark, sf0001)
-    rollup = hourly.hourly_rollup(p.merged, p.cfg).repartition("member_id", "local_date")
+    rollup = hourly.minute_sums(p.merged, p.cfg).repartition("member_id", "local_date")
     with static_partitioning(spark):
         kept = rollup.persist()
         try:
-            lines = plan_of(hourly.finish_offhour_earn(kept, p.cfg)).splitlines()
+            lines = plan_of(hourly.hours_of_minutes(kept, p.cfg)).splitlines()
         finally:
             kept.unpersist()
     scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line and "_oh_within_sum" in line]
     assert scans
     assert all("Exchange" not in lines[i - 1] for i in scans)
+
+
+def test_busy_hour_of_one_member_spreads_over_tasks(spark):
+    """Most transactions are one card's in one hour; no task gets most of them."""
+    start = datetime(2024, 1, 10, 12)
+    rows = [{"member_id": 1, "ts": start + timedelta(seconds=1.7 * i), "location_id": i % 7} for i in range(2000)]
+    rows += [{"member_id": 2 + i, "ts": start - timedelta(hours=i)} for i in range(100)]
+    p = pipeline(spark, rows)
+    with static_partitioning(spark):
+        for frame in (p.activity_events, p.merged, with_rapid_flag(p.activity_events)):
+            sizes = [r["count"] for r in frame.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) > 1500 and max(sizes) < 0.4 * sum(sizes)
+    hours = {(r["member_id"], r["location_id"]): r["earn_count"] for r in p.hourly.where("member_id = 1").collect()}
+    assert sum(hours.values()) == 2000 and len(hours) == 7

@@ -25,7 +25,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
@@ -68,29 +68,46 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def _with_earlier_reset(rows: DataFrame, resets: DataFrame, before: Column) -> DataFrame:
+    """``rows`` with ``reset``: the last edit or regeneration of an earlier turn, up to ``before``.
+
+    A conversation's resets are few next to its events, and hold no text.
+    """
+    resets = resets.groupBy(F.col("conv_id").alias("_conv_id")).agg(F.collect_list(F.struct("turn", "seq")).alias("_resets"))
+    earlier = F.filter("_resets", lambda r: (r["turn"] < F.col("turn")) & (r["seq"] < before))
+    joined = rows.join(resets, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left")
+    return joined.select(*rows.columns, F.array_max(F.transform(earlier, lambda r: r["seq"])).alias("reset"))
+
+
 def final_messages(events: DataFrame) -> DataFrame:
     """Rows (conv_id, turn, part, role, text) left after all events; part tells messages of one turn apart.
 
     Null texts and roles are empty; null kinds are messages.  An event without
-    a message to act on starts one.
+    a message to act on, such as new text for a turn that was discarded, starts
+    one, with the role that the turn had before.
     """
-    events = events.select(
-        "conv_id", "turn", "seq", F.coalesce("kind", F.lit("message")).alias("kind"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    started = F.sum(F.when(F.col("kind") == "message", 1).otherwise(0))
-    part = started.over(Window.partitionBy("conv_id", "turn").orderBy("seq", F.col("kind") != "message", "role", "text").rowsBetween(Window.unboundedPreceding, 0))
+    kind = F.coalesce("kind", F.lit("message"))
+    role = F.when(kind == "message", F.coalesce("role", F.lit(""))).otherwise(F.col("role"))
+    events = events.select("conv_id", "turn", "seq", kind.alias("kind"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    resets = events.where(F.col("kind").isin("edit", "regenerate")).select("conv_id", "turn", "seq")
+    events = _with_earlier_reset(events, resets, F.col("seq"))
+
+    turn = Window.partitionBy("conv_id", "turn").orderBy("seq", F.col("kind") != "message", "role", "text")
+    so_far = turn.rowsBetween(Window.unboundedPreceding, 0)
+    starts = (F.col("kind") == "message") | ~F.col("reset").eqNullSafe(F.lag("reset").over(turn))
+    events = events.withColumn("role", F.coalesce(F.last("role", ignorenulls=True).over(so_far), F.lit(""))).withColumn("starts", starts.cast("int"))
+    events = events.withColumn("part", F.sum("starts").over(so_far))
+
     log = F.array_sort(F.collect_list(F.struct("seq", (F.col("kind") != "message").alias("later"), "role", "text", "kind")))
-    reset = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq")))
-    messages = events.withColumn("part", part).groupBy("conv_id", "turn", "part").agg(log.alias("log"), F.min("seq").alias("created"), reset.alias("reset"))
+    messages = events.groupBy("conv_id", "turn", "part").agg(log.alias("log"), F.min("seq").alias("created"))
     text = F.aggregate(
         "log",
         F.lit(""),
         lambda so_far, e: F.when(e["kind"] == "delta", F.concat(so_far, e["text"])).when(e["kind"] == "regenerate", "").otherwise(e["text"]),
     )
-    messages = messages.select("conv_id", "turn", "part", F.col("log")[0]["role"].alias("role"), text.alias("text"), "created", "reset")
-    resets = messages.where("reset is not null").groupBy("conv_id", "turn").agg(F.max("reset").alias("reset"))
-    gone = messages.alias("m").join(resets.alias("r"), F.expr("m.conv_id <=> r.conv_id and m.turn > r.turn and m.created < r.reset"), "left_anti")
-    return gone.select("conv_id", "turn", "part", "role", "text")
+    messages = messages.select("conv_id", "turn", "part", F.col("log")[0]["role"].alias("role"), text.alias("text"), "created")
+    left = _with_earlier_reset(messages, resets, F.lit(float("inf"))).where("reset is null or created > reset")
+    return left.select("conv_id", "turn", "part", "role", "text")
 
 
 def _render_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

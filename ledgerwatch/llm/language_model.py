@@ -6,6 +6,7 @@ every known word and one unknown:
 
     p(w | v) = a[b] * c(v, w) / c(v) + u[b] * c(w) / N + z[b] / (V + 1)
 
+After a word never seen in training, c(w) / N stands in for the first estimate.
 The weights depend on the bucket b of the context's frequency.  They are
 learned by expectation-maximisation on a deleted part of the training
 documents, against counts of the rest (Jelinek and Mercer, 1980).
@@ -139,7 +140,8 @@ def _estimates(texts: pa.Table, counts: pa.Table, column: str, tokens: int):
     count = found[word]
     # Every text ends in an end token, so the one before a text's first word is one, too.
     context = np.roll(count, 1)
-    return lengths, context_bucket(context, tokens), found[pair] / np.maximum(context, 1), count
+    estimate = np.where(context > 0, found[pair] / np.maximum(context, 1), count / max(tokens, 1))
+    return lengths, context_bucket(context, tokens), estimate, count
 
 
 def _held_out_cells(totals: Totals):

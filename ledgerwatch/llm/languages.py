@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.words import Words, pieces, words_of
 
-#: Labelled documents to learn from, per language, and the longest of them in characters.
+#: Labelled documents to learn from, per language, and about how many characters of each.
 TRAINING_DOCUMENTS = 250
 TRAINING_CHARS = 20_000
 UNKNOWN = "und"
@@ -169,13 +169,19 @@ def train(texts: pa.Array, labels: np.ndarray, languages: list[str]) -> Model:
 def fit_languages(labelled: DataFrame) -> Model | None:
     """Learn from a sample of ``labelled`` (doc_id, text, lang); None if nothing is labelled.
 
-    Takes the TRAINING_DOCUMENTS documents per language that come first by a
-    hash of their doc_id, whole, among those of up to TRAINING_CHARS characters.
+    Takes up to TRAINING_DOCUMENTS whole documents per language, in the order of
+    a hash of their doc_id.  Those of more than TRAINING_CHARS characters come
+    last, and only as far as the language's texts stay below the product of both
+    limits; its first document is always taken.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, TRAINING_CHARS))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("order", order).where(F.col("order") <= TRAINING_DOCUMENTS)
-    sample = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("order"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") > 0))
+    first = Window.partitionBy("lang").orderBy(F.col("chars") > TRAINING_CHARS, F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.select("doc_id", "lang", F.length("text").cast("long").alias("chars")).withColumn("order", F.row_number().over(first))
+    chosen = chosen.where(F.col("order") <= TRAINING_DOCUMENTS)
+    chars = F.sum("chars").over(Window.partitionBy("lang").orderBy("order"))
+    chosen = chosen.withColumn("so_far", chars).where((F.col("order") == 1) | (F.col("so_far") <= TRAINING_DOCUMENTS * TRAINING_CHARS))
+    chosen = chosen.select("doc_id")
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text", F.xxhash64("doc_id").alias("order"))
     sample = sample.toPandas().sort_values(["order", "text"])
     if not len(sample):
         return None

@@ -21,7 +21,8 @@ from ledgerwatch.llm.tables import growing, saved
 LEADING_TOKENS = 2
 #: Shorter lines have no variable quarter.
 QUARTERED_TOKENS = 8
-#: A template is boilerplate from this many documents on.
+#: A template is boilerplate from this many documents on.  Lines that fewer share
+#: mostly stand in near copies, which are better removed whole.
 MIN_DOCUMENTS = 20
 
 KEY = ["doc_id", "version"]

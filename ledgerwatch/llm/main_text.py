@@ -13,7 +13,7 @@ not.
 from __future__ import annotations
 
 import math
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose text is never read.
-SILENT = frozenset("head title script style template noscript iframe object svg math canvas audio video select textarea button datalist".split())
+SILENT = frozenset("head title script style template noscript iframe object svg annotation annotation-xml canvas audio video select textarea button datalist".split())
 #: Elements that can stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var "
+    # Formulas.
+    "annotation annotation-xml math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements that end when another one of the same kind starts.
 UNNESTED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -55,9 +58,15 @@ TIE = 0.6
 
 
 class Section(NamedTuple):
-    """Neighbouring blocks of one container."""
+    """Neighbouring blocks of one container.
 
-    path: tuple[int, ...]
+    ``depth`` is the container's, and ``shared`` that of the innermost one
+    around both this section and the one before.
+    """
+
+    container: int
+    depth: int
+    shared: int
     evidence: float
     blocks: list[str]
     words: int
@@ -66,7 +75,9 @@ class Section(NamedTuple):
 
 class _Open(NamedTuple):
     tag: str
-    number: int
+    #: The innermost element around flowing text, and its depth.
+    container: int
+    depth: int
     #: 1 inside the main part, 0 if nothing tells, -1 inside what is only named like boilerplate, -2 inside other boilerplate.
     part: int
 
@@ -100,8 +111,12 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Open("", 0, 0)]
+        self.open = [_Open("", 0, 1, 0)]
+        #: How many elements of each tag are open.
+        self.tags: Counter[str] = Counter()
         self.count = self.silent = self.links = 0
+        #: Depth of the outermost container reached since the last section.
+        self.shared = 1
         self.text: list[str] = []
         self.linked_words = 0
         self.sections: list[Section] = []
@@ -112,12 +127,13 @@ class _Reader(HTMLParser):
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
-            self.text.append(" ")
+            if tag != "wbr":
+                self.text.append(" ")
             return
         if tag not in INLINE:
             self.end_block()
-        closes = UNNESTED.get(tag)
-        if closes:
+        closes = UNNESTED.get(tag, ())
+        if any(self.tags[x] for x in closes):
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at].tag in closes:
                     self.close_to(at)
@@ -125,12 +141,16 @@ class _Reader(HTMLParser):
                 if self.open[at].tag not in INLINE and self.open[at].tag not in TEXT_BLOCKS:
                     break
         around = self.open[-1].part
-        if tag in CONTENT_TAGS and any(x.tag in ("nav", "header") for x in self.open) and around < 0:
+        if tag in CONTENT_TAGS and (self.tags["nav"] or self.tags["header"]) and around < 0:
             # An article does not start inside a menu: the menu was left open.
             self.close_to(next(at for at, x in enumerate(self.open) if x.tag in ("nav", "header")))
             around = self.open[-1].part
         self.count += 1
-        self.open.append(_Open(tag, self.count, _part(tag, attrs, around)))
+        _, container, depth, _ = self.open[-1]
+        if tag not in INLINE and tag not in TEXT_BLOCKS:
+            container, depth = self.count, depth + 1
+        self.open.append(_Open(tag, container, depth, _part(tag, attrs, around)))
+        self.tags[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
@@ -140,6 +160,8 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.tags[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 self.close_to(at)
@@ -149,13 +171,14 @@ class _Reader(HTMLParser):
         for element in self.open[at:]:
             self.silent -= element.tag in SILENT
             self.links -= element.tag == "a"
+            self.tags[element.tag] -= 1
         del self.open[at:]
+        self.shared = min(self.shared, self.open[-1].depth)
 
     def end_head(self, with_children: bool = False) -> None:
         """Close a head that is the innermost open element, or any open head."""
-        at = next((at for at, x in enumerate(self.open) if x.tag == "head"), None)
-        if at is not None and (with_children or at == len(self.open) - 1):
-            self.close_to(at)
+        if self.tags["head"] and (with_children or self.open[-1].tag == "head"):
+            self.close_to(next(at for at, x in enumerate(self.open) if x.tag == "head"))
 
     def handle_data(self, data: str) -> None:
         if self.silent and data.strip():
@@ -170,22 +193,23 @@ class _Reader(HTMLParser):
         linked, self.text, self.linked_words = self.linked_words, [], 0
         if not words:
             return
-        path = tuple(x.number for x in self.open if x.tag not in INLINE and x.tag not in TEXT_BLOCKS)
-        part = self.open[-1].part
+        _, container, depth, part = self.open[-1]
+        shared, self.shared = min(self.shared, depth), depth
         evidence = BIAS + (IN_CONTENT if part > 0 else IN_BOILERPLATE if part < 0 else 0.0)
         last = self.sections[-1] if self.sections else None
-        if last and last.path == path and last.evidence == evidence:
+        if last and last.container == container and last.evidence == evidence:
             last.blocks.append(" ".join(words))
             self.sections[-1] = last._replace(words=last.words + len(words), linked=last.linked + linked)
         else:
-            self.sections.append(Section(path, evidence, [" ".join(words)], len(words), linked))
+            self.sections.append(Section(container, depth, shared, evidence, [" ".join(words)], len(words), linked))
 
 
 def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
     """The cheapest labelling: True costs a node's first value, False its second, and an edge is paid if its ends differ.
 
-    Augments along shortest paths until none is left; nodes that the source
-    still reaches are True.
+    Fills all shortest paths at once, then all of the next longer ones, until
+    none is left (Dinic, 1970); nodes that the source still reaches are True.
+    Terminals are close to every node, so long paths are rare.
     """
     source, sink = len(costs), len(costs) + 1
     room: list[dict[int, float]] = [{} for _ in range(len(costs) + 2)]
@@ -198,24 +222,44 @@ def minimum_cut(costs: list[tuple[float, float]], edges: list[tuple[int, int, fl
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
     while True:
-        before = {source: source}
+        level = {source: 0}
         queue = deque([source])
-        while queue and sink not in before:
+        while queue:
             node = queue.popleft()
             for after, free in room[node].items():
-                if free > 1e-9 and after not in before:
-                    before[after] = node
+                if free > 1e-9 and after not in level:
+                    level[after] = level[node] + 1
                     queue.append(after)
-        if sink not in before:
-            return [node in before for node in range(len(costs))]
-        path = [sink]
-        while path[-1] != source:
-            path.append(before[path[-1]])
-        path.reverse()
-        flow = min(room[a][b] for a, b in zip(path, path[1:]))
-        for a, b in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in level:
+            return [node in level for node in range(len(costs))]
+        _fill(room, level, source, sink)
+
+
+def _fill(room: list[dict[int, float]], level: dict[int, int], source: int, sink: int) -> None:
+    """Send flow along all paths that go up one level a step, until each has a full edge."""
+    edges, at = [list(out) for out in room], [0] * len(room)
+    path = [source]
+    while path:
+        node = path[-1]
+        if node == sink:
+            steps = list(zip(path, path[1:]))
+            flow = min(room[a][b] for a, b in steps)
+            for a, b in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+            # Go on from the start of the first full edge, which may have others.
+            del path[next(i for i, (a, b) in enumerate(steps) if room[a][b] <= 1e-9) + 1 :]
+        elif at[node] == len(edges[node]):
+            # A dead end: the edge that led here is done with.
+            path.pop()
+            if path:
+                at[path[-1]] += 1
+        else:
+            after = edges[node][at[node]]
+            if room[node][after] > 1e-9 and level.get(after) == level[node] + 1:
+                path.append(after)
+            else:
+                at[node] += 1
 
 
 def main_text(html: str) -> str:
@@ -230,16 +274,14 @@ def main_text(html: str) -> str:
         z = s.evidence + LINKED * s.linked / s.words + PER_WORD * min(s.words, MOST_WORDS)
         costs.append((math.log1p(math.exp(-z)), math.log1p(math.exp(z))))
     edges = []
-    for i in range(len(sections) - 1):
-        one, two = sections[i].path, sections[i + 1].path
-        shared = next((d for d, (a, b) in enumerate(zip(one, two)) if a != b), min(len(one), len(two)))
-        edges.append((i, i + 1, TIE * shared / max(len(one), len(two), 1)))
+    for i, (one, two) in enumerate(zip(sections, sections[1:])):
+        edges.append((i, i + 1, TIE * two.shared / max(one.depth, two.depth)))
     # Parts of one container that something interrupts stay close as well.
-    latest: dict[tuple[int, ...], int] = {}
+    latest: dict[int, int] = {}
     for i, s in enumerate(sections):
-        if latest.get(s.path, i - 1) != i - 1:
-            edges.append((latest[s.path], i, TIE))
-        latest[s.path] = i
+        if latest.get(s.container, i - 1) != i - 1:
+            edges.append((latest[s.container], i, TIE))
+        latest[s.container] = i
     return "\n\n".join(block for s, keep in zip(sections, minimum_cut(costs, edges)) if keep for block in s.blocks)
 
 

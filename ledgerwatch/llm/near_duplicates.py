@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.components import components
+from ledgerwatch.operators.components import components
 from ledgerwatch.llm.tables import growing, saved
 from ledgerwatch.llm.words import mix, pieces, words_of
 

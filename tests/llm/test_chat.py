@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -38,6 +40,37 @@ def test_events_fold_into_final_messages(spark):
     assert format_conversations(events).where("conv_id = 2").first()["formatted"] == "### user: Hello</turn>\n"
 
 
+def folded(events):
+    """Final (turn, role, text) of one conversation, by a plain loop over its events."""
+    turns, roles = {}, {}
+    for turn, _, kind, role, text in sorted(events, key=lambda e: e[1]):
+        if kind == "message":
+            role = role or ""
+        roles[turn] = role if role is not None else roles.get(turn, "")
+        messages = turns.setdefault(turn, [])
+        if kind == "message" or not messages:
+            messages.append([roles[turn], ""])
+        messages[-1][1] = {"delta": messages[-1][1] + (text or ""), "regenerate": ""}.get(kind, text or "")
+        if kind in ("edit", "regenerate"):
+            turns = {t: m for t, m in turns.items() if t <= turn}
+    return sorted((t, *m) for t, messages in turns.items() for m in messages)
+
+
+def test_random_logs_equal_a_plain_loop(spark):
+    """Made-up logs, in which discarded turns are written again."""
+    pick, logs = random.Random(9), {}
+    for conv in range(150):
+        kinds = pick.choices(("message", "delta", "edit", "regenerate"), weights=(4, 6, 1, 2), k=pick.randint(1, 25))
+        logs[conv] = [(pick.randrange(5), seq, kind, pick.choice(("user", "assistant")) if kind == "message" else None, f"{seq}.") for seq, kind in enumerate(kinds)]
+    logs[150] = [(1, 0, "message", "user", "Helo"), (2, 1, "message", "assistant", "?"), (1, 2, "edit", None, "Hello"), (2, 3, "regenerate", None, None), (2, 4, "delta", None, "Hi there")]
+    rows = [(conv, *event) for conv, log in logs.items() for event in log]
+    found = {conv: [] for conv in logs}
+    for r in final_messages(spark.createDataFrame(rows, "conv_id long, turn long, seq long, kind string, role string, text string")).collect():
+        found[r["conv_id"]].append((r["turn"], r["role"], r["text"]))
+    assert {conv: sorted(turns) for conv, turns in found.items()} == {conv: folded(log) for conv, log in logs.items()}
+    assert (2, "assistant", "Hi there") in found[150]
+
+
 def test_odd_conversations(spark):
     schema = "conv_id long, turn long, role string, text string, part string, seq string"
     rows = [(1, 0, None, None), (1, None, "user", "first"), (1, 0, None, None), (None, 1, "assistant", "x" * 300_000), (2, 3, "assistant", "")]

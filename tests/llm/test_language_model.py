@@ -6,10 +6,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.language_model import BUCKETS, learned_weights, score_documents
+from ledgerwatch.llm.language_model import BUCKETS, _estimates, _packed, _pair, _read, _tokens, learned_weights, score_documents
 
 from .conftest import documents, prose
 
@@ -42,6 +43,20 @@ def test_rare_pairs_keep_their_counts(spark):
     assert score[1000] > score[1001] + 25
 
 
+def test_probabilities_after_any_word_sum_to_one():
+    """All known words, the end of a text and one unknown word, after a known and an unknown word."""
+    tokens, before, _ = _tokens(pa.array(["a b a c", "b b a", "c"]))
+    counts = Counter((tokens | np.uint64(1)).tolist()) + Counter((_pair(before, tokens) & ~np.uint64(1)).tolist())
+    known = len(set(tokens.tolist()))
+    for context in ("a", "never"):
+        texts = pa.table({"text": [f"{context} {word}" for word in ("a", "b", "c", "unseen")] + [context]})
+        keys = _read(texts)[1]
+        held = pa.table({"slice": [0], "total": _packed(np.array([counts[k] for k in keys.tolist()]), np.array([len(keys)]))})
+        lengths, _, estimate, count = _estimates(texts, held, "total", len(tokens))
+        second = np.cumsum(lengths) - lengths + 1
+        assert (0.6 * estimate[second] + 0.3 * count[second] / len(tokens) + 0.1 / (known + 1)).sum() == pytest.approx(1)
+
+
 def test_weights_follow_the_better_estimate():
     weights = learned_weights(np.array([3, 3]), np.array([[0.9, 0.1, 0.01], [0.0, 0.1, 0.01]]), np.array([900.0, 100.0]))
     assert weights.shape == (BUCKETS, 3) and np.allclose(weights.sum(axis=1), 1)

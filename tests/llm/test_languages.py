@@ -53,6 +53,13 @@ def test_held_out_texts_and_switching_texts(spark):
     assert (labels == np.repeat([0, 1], 30)).mean() > 0.95
 
 
+def test_language_with_long_texts_only_is_learned(spark):
+    rows = [(i, text("aa", 20, i), "aa") for i in range(40)] + [(100 + i, text("bb", 5000, i), "bb") for i in range(3)]
+    docs = documents(spark, [*rows, (200, text("bb", 20, 7)), (201, text("aa", 20, 77))])
+    found = {r["doc_id"]: r["lang_pred"] for r in predict_languages(docs, docs).collect()}
+    assert (found[200], found[201]) == ("bb", "aa")
+
+
 def test_odd_documents(odd_documents, odd_rows, no_documents):
     found = predict_languages(odd_documents, odd_documents).collect()
     assert len(found) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in found)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 from itertools import product
 
 from ledgerwatch.llm.main_text import extract_main_text, main_text, minimum_cut
@@ -44,6 +46,35 @@ def test_head_without_end_tag():
         assert main_text(page) == text.strip()
 
 
+def test_break_hints_and_formulas_stay_inside_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert main_text(f"<article><p>super<wbr>cali is {formula} here</p></article>") == "supercali is x=2 here"
+
+
+def test_long_pages_take_time_in_proportion():
+    """Each took minutes when every block looked at all open elements or all other blocks."""
+    text = "word of the text here and more " * 30
+    start = time.monotonic()
+    assert main_text(f"<p>{text}</p><div><a href=1>{'link ' * 8}</a></div>" * 4000).count("word") == 4000 * 30
+    assert main_text("<div>" * 50_000 + text) == text.strip()
+    main_text("<div>word " * 50_000 + "</span>" * 50_000)
+    assert time.monotonic() - start < 30
+
+
+def test_cut_of_long_chains_is_the_cheapest():
+    pick = random.Random(1)
+    for _ in range(200):
+        n = pick.randint(1, 9)
+        costs = [(pick.random() * 3, pick.random() * 3) for _ in range(n)]
+        edges = [(i, i + 1, pick.random() * 2) for i in range(n - 1)] + [(i, pick.randrange(n), pick.random()) for i in range(n) if n > 1]
+        edges = [e for e in edges if e[0] != e[1]]
+
+        def price(labels):
+            return sum(c[not x] for c, x in zip(costs, labels)) + sum(w for a, b, w in edges if labels[a] != labels[b])
+
+        assert price(minimum_cut(costs, edges)) < min(map(price, product([True, False], repeat=n))) + 1e-6
+
+
 def test_cut_is_the_cheapest_labelling():
     costs = [(1.0, 3.0), (2.0, 0.5), (0.2, 4.0), (5.0, 1.0)]
     edges = [(0, 1, 1.0), (1, 2, 1.5), (2, 3, 0.5), (0, 3, 0.7)]

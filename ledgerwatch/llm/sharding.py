@@ -23,7 +23,7 @@ SHARDS = 24
 #: Parts of one group that can move on their own.
 UNITS = 1024
 #: Rows numbered by one task.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 2_000
 #: A group larger than a shard fills one shard a round; others settle in a few.
 MOST_ROUNDS = 30
 #: Resolution of the share of groups that is let in.

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.tables import saved
+
 ESCAPES = (("\\", "\\b"), ("###", "\\h"), ("</turn>", "\\e"))
 #: Roles end at the first colon and must not hold one.
 ROLE_ESCAPES = (*ESCAPES, (":", "\\c"))
@@ -71,9 +73,8 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 def _with_earlier_reset(rows: DataFrame, resets: DataFrame, before: Column) -> DataFrame:
     """``rows`` with ``reset``: the last edit or regeneration of an earlier turn, up to ``before``.
 
-    A conversation's resets are few next to its events, and hold no text.
+    ``resets`` lists those of a conversation, which are few next to its events and hold no text.
     """
-    resets = resets.groupBy(F.col("conv_id").alias("_conv_id")).agg(F.collect_list(F.struct("turn", "seq")).alias("_resets"))
     earlier = F.filter("_resets", lambda r: (r["turn"] < F.col("turn")) & (r["seq"] < before))
     joined = rows.join(resets, F.col("conv_id").eqNullSafe(F.col("_conv_id")), "left")
     return joined.select(*rows.columns, F.array_max(F.transform(earlier, lambda r: r["seq"])).alias("reset"))
@@ -89,7 +90,9 @@ def final_messages(events: DataFrame) -> DataFrame:
     kind = F.coalesce("kind", F.lit("message"))
     role = F.when(kind == "message", F.coalesce("role", F.lit(""))).otherwise(F.col("role"))
     events = events.select("conv_id", "turn", "seq", kind.alias("kind"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    resets = events.where(F.col("kind").isin("edit", "regenerate")).select("conv_id", "turn", "seq")
+    resets = events.where(F.col("kind").isin("edit", "regenerate")).groupBy(F.col("conv_id").alias("_conv_id"))
+    # Stored, so that Spark knows their size and moves no text to join a small table.
+    resets = saved(resets.agg(F.collect_list(F.struct("turn", "seq")).alias("_resets")))
     events = _with_earlier_reset(events, resets, F.col("seq"))
 
     turn = Window.partitionBy("conv_id", "turn").orderBy("seq", F.col("kind") != "message", "role", "text")

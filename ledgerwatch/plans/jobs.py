@@ -735,9 +735,26 @@ def alert_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = datetime(20
     return alerts.alert_backtest(known.report, alerts.hours_with_activity(known.activity, outcome))
 
 
+def tier_peer_outliers(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Members whose usual activity lies far above that of their tier, which their own baseline can't show."""
+    from ..operators import peers
+
+    ex = _export(spark, data_dir)
+    cfg = Config.corrected(as_of=as_of if as_of is not None else REPORT_AS_OF)
+    return peers.tier_peer_outliers(Pipeline.from_raw(ex.ledger(), ex.identifications(), cfg).hourly, ex.members(), cfg)
+
+
 # Misuse and tuning -------------------------------------------------------------
 
 
+def balance_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a member's points balance was below zero, with what was redeemed in them."""
+    from ..operators import balances
+    from ..tables import saved
+
+    return balances.balance_overdrafts(saved(ledger.current_state(ledger.scorable(_export(spark, data_dir).ledger()))))
+
+
 def linked_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of member accounts tied together by transactions booked to one but identified as another."""
     from ..operators import links

@@ -635,6 +635,51 @@ SELECT hour_ts, member_id, location_id, initiated_by, terminal_id, signal, value
 FROM both_signals JOIN limits USING (signal) WHERE value > limit_value AND scores < 6"""
 
 
+BALANCE_OVERDRAFTS_SQL = f"""WITH {_CHAIN},
+instants AS (
+    SELECT member_id, ts, sum(coalesce(points, 0)) AS change,
+        sum(CASE WHEN transaction_type_id = 26 THEN coalesce(points, 0) ELSE 0 END) AS redeemed
+    FROM ledger WHERE status = 1 GROUP BY 1, 2
+),
+balances AS (SELECT *, sum(change) OVER (PARTITION BY member_id ORDER BY ts) AS balance,
+    lead(ts) OVER (PARTITION BY member_id ORDER BY ts) AS next_ts FROM instants),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY ts)
+        - row_number() OVER (PARTITION BY member_id, balance < 0 ORDER BY ts) AS island FROM balances
+),
+runs AS (
+    SELECT member_id, min(ts) AS started_at, max_by(next_ts, ts) AS ended_at, max(ts) AS last_ts,
+        CAST(min(balance) AS BIGINT) AS lowest_balance, CAST(-sum(redeemed) AS BIGINT) AS redeemed_points
+    FROM islands WHERE balance < 0 GROUP BY member_id, island
+)
+SELECT member_id, started_at, (SELECT min(ts) FROM instants i WHERE i.member_id = r.member_id AND i.ts > r.last_ts) AS ended_at,
+    lowest_balance, redeemed_points,
+    CAST((SELECT coalesce(sum(points), 0) FROM ledger l WHERE l.member_id = r.member_id AND l.transaction_type_id = 24
+          AND l.status = 2 AND l.ts <= r.started_at) AS BIGINT) AS reversed_points
+FROM runs r"""
+
+_USUAL = "\n    UNION ALL\n".join(
+    f"    SELECT member_id, '{s.measure}' AS signal, {s.k} AS k, "
+    f"avg({f'abs({s.measure})' if s.absolute else s.measure}) AS usual_value FROM hourly GROUP BY member_id"
+    for s in SIGNALS
+)
+TIER_PEER_OUTLIERS_SQL = f"""WITH {_corrected_chain()},
+usual AS (
+{_USUAL}
+),
+tiered AS (
+    SELECT u.*, nullif(lower(trim(m.tier, ' \t\n\v\f\r\x85\xa0\u2003\u3000')), '') AS tier
+    FROM usual u LEFT JOIN members m USING (member_id) WHERE usual_value IS NOT NULL
+),
+compared AS (
+    SELECT *, count(*) OVER w AS peers, avg(usual_value) OVER w AS peer_mean, stddev_samp(usual_value) OVER w AS peer_sd
+    FROM tiered WINDOW w AS (PARTITION BY tier, signal)
+)
+SELECT member_id, signal, tier, round(usual_value, 6) AS usual_value, peers, round(peer_mean, 6) AS peer_mean,
+    round(peer_sd, 6) AS peer_sd,
+    CASE WHEN usual_value - peer_mean > k * peer_sd + 1e-9 THEN 1 ELSE 0 END AS outlier
+FROM compared"""
+
 BACKTEST_AS_OF = datetime(2026, 9, 1)
 _KNOWN_CHAIN = (
     _corrected_chain()
@@ -737,6 +782,8 @@ def all_statements() -> dict[str, str]:
             "alert_cases": ALERT_CASES_SQL,
             "cold_start_alerts": COLD_START_ALERTS_SQL,
             "alert_backtest": ALERT_BACKTEST_SQL,
+            "balance_overdrafts": BALANCE_OVERDRAFTS_SQL,
+            "tier_peer_outliers": TIER_PEER_OUTLIERS_SQL,
         }
     )
     for s in SIGNALS:

@@ -38,6 +38,15 @@ def write_daily_alerts(alerts: DataFrame, path: str, day: date) -> None:
     _replace(alerts, path, day)
 
 
+def write_quarantine(rejected: DataFrame, path: str, day: date) -> None:
+    """Write the rows that a check of one day found, with their reasons, replacing that day's earlier ones.
+
+    For identifications without a matching transaction and transactions at
+    unknown or closed places, whose checks return rejected rows only.
+    """
+    _replace(rejected, path, day)
+
+
 def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str, day: date) -> None:
     """Accepted rows of one day's validation to the clean table, rejected ones to the quarantine."""
     _replace(validated.where(F.col("reason").isNull()).drop("reason"), clean_path, day)

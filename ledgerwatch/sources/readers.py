@@ -98,3 +98,6 @@ class Export:
 
     def terminals(self) -> DataFrame:
         return self._read("terminals")
+
+    def members(self) -> DataFrame:
+        return self._read("members")

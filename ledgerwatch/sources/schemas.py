@@ -65,6 +65,14 @@ TERMINALS = T.StructType(
     ]
 )
 
+MEMBERS = T.StructType(
+    [
+        T.StructField("member_id", T.LongType()),
+        T.StructField("tier", T.StringType()),
+        T.StructField("enrolled_on", T.DateType()),
+    ]
+)
+
 LEDGER_COLUMNS = tuple(f.name for f in LEDGER.fields)
 
 # Table name in an export folder -> declared schema.
@@ -74,4 +82,5 @@ TABLES = {
     "transaction_types": TRANSACTION_TYPES,
     "locations": LOCATIONS,
     "terminals": TERMINALS,
+    "members": MEMBERS,
 }

@@ -5,12 +5,14 @@ Every view here depends on a member's whole history (the latest delivery per
 id, running off-hours counts, per-hour velocity, baselines), so a late
 delivery can change rows far from its own hour.  Each micro-batch therefore:
 
-1. adds its deliveries to a delivery log;
-2. finds the members it touches, including those that earlier deliveries of
-   the same ids were booked to, in case a correction moved an id;
-3. recomputes the view for those members from the log with the batch
-   operators, and writes it as their newest version, so a member without rows
-   left disappears from the view.
+1. adds its deliveries to a log that is partitioned by id, and reads the parts
+   of those ids to find their latest delivery and all members they were ever
+   booked to, in case a correction moved an id;
+2. adds each latest delivery to a log partitioned by member, once for each of
+   those members, so that a member's part alone tells what is theirs;
+3. reads the parts of these members, recomputes the view for them with the
+   batch operators, and writes it as their newest version, so a member without
+   rows left disappears from the view.
 
 The stream's checkpoint and all tables live under one root in the cluster's
 shared checkpoint folder, so a restarted query resumes where it stopped.
@@ -23,6 +25,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import Config
 from ..operators import events, ledger
@@ -31,10 +34,14 @@ from ..plans.pipeline import Pipeline
 from ..session import checkpoint_root, tune
 from ..sources import Export
 from ..sources.schemas import LEDGER
+from ..tables import saved
 from ..versions import read_newest, write_version
 
 View = Callable[[DataFrame, DataFrame], DataFrame]
 
+#: Parts of each log; a micro-batch reads those that its ids and members fall into.
+PARTS = 64
+
 
 def stream_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stream under the shared checkpoint folder."""
@@ -72,6 +79,20 @@ def current_state_stream(spark: SparkSession, data_dir: str, root: str | None =
     return ledger.current_state(spark.read.schema(LEDGER).parquet(log))
 
 
+def _add(rows: DataFrame, path: str, key: str) -> None:
+    """Append rows to a log partitioned by a hash of ``key``."""
+    part = F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+    rows.withColumn("part", part).repartition("part").write.mode("append").partitionBy("part").parquet(path)
+
+
+def _of(keys: DataFrame, path: str, key: str) -> DataFrame:
+    """A log's rows for the given keys, from the parts that can hold them."""
+    part = F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int")
+    parts = [r[0] for r in keys.select(part).distinct().collect()]
+    log = keys.sparkSession.read.parquet(path)
+    return log.where(F.col("part").isin(parts)).join(keys, key, "left_semi").drop("part")
+
+
 def refresh_stream(spark: SparkSession, data_dir: str, view: View, name: str, root: str | None = None) -> DataFrame:
     """Keep ``view(current_ledger_part, identifications)`` current per member.
 
@@ -81,15 +102,17 @@ def refresh_stream(spark: SparkSession, data_dir: str, view: View, name: str, ro
     """
     tune(spark)
     root = root or stream_root(spark, name)
-    log, out = os.path.join(root, "deliveries"), os.path.join(root, "view")
+    by_id, by_member, out = (os.path.join(root, name) for name in ("by-id", "by-member", "view"))
     ids = Export(spark, data_dir).identifications()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(log)
-        logged = batch.sparkSession.read.schema(LEDGER).parquet(log)
-        touched = logged.join(batch.select("id"), "id", "left_semi").select("member_id").distinct()
-        theirs = logged.join(touched, "member_id", "left_semi").select("id")
-        current = ledger.current_state(logged.join(theirs, "id", "left_semi")).join(touched, "member_id", "left_semi")
+        _add(batch, by_id, "id")
+        known = _of(batch.select("id").distinct(), by_id, "id")
+        booked = saved(known.select("id", F.col("member_id").alias("owner")).distinct())
+        _add(ledger.current_state(known).join(booked, "id"), by_member, "owner")
+        owners = booked.select("owner").distinct()
+        touched = owners.withColumnRenamed("owner", "member_id")
+        current = ledger.current_state(_of(owners, by_member, "owner")).join(touched, "member_id", "left_semi")
         write_version(view(current, ids), touched, out, batch_id)
 
     _run(ledger_stream(spark, data_dir).writeStream.foreachBatch(refresh), os.path.join(root, "checkpoint"))

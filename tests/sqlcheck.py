@@ -8,7 +8,7 @@ import duckdb
 
 from conftest import rows_of
 
-TABLES = ("point_transactions", "transaction_id_types", "transaction_types", "locations", "terminals")
+TABLES = ("point_transactions", "transaction_id_types", "transaction_types", "locations", "terminals", "members")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from ledgerwatch.plans import jobs
-from ledgerwatch.sinks import read_output, split_validated, write_daily_alerts, write_report
+from ledgerwatch.sinks import read_output, split_validated, write_daily_alerts, write_quarantine, write_report
 
 
 def test_report_rerun_replaces_its_own_as_of_only(spark, sf0001, tmp_path):
@@ -37,6 +37,16 @@ def test_validation_split_keeps_every_delivery_once(spark, sf0001, tmp_path):
     assert rejected > 0
 
 
+def test_quarantines_keep_the_last_check_of_each_day(spark, sf0001, tmp_path):
+    for job in (jobs.identification_mismatches, jobs.place_validation):
+        rejected, path = job(spark, sf0001), str(tmp_path / job.__name__)
+        write_quarantine(rejected, path, date(2026, 9, 30))
+        write_quarantine(rejected, path, date(2026, 10, 1))
+        write_quarantine(rejected.limit(1), path, date(2026, 10, 1))
+        counts = {r["run_date"]: r["count"] for r in read_output(spark, path).groupBy("run_date").count().collect()}
+        assert counts == {date(2026, 9, 30): rejected.count(), date(2026, 10, 1): 1}
+
+
 def test_rerun_without_alerts_leaves_none(spark, tmp_path):
     path, day = str(tmp_path / "alerts"), date(2026, 9, 30)
     alerts = spark.createDataFrame([(1, "a"), (2, "b")], "member_id long, flag string")

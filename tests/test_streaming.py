@@ -69,3 +69,12 @@ def test_rapid_stream_equals_batch_marks(spark, sf0001, arrivals):
 def test_flag_stream_equals_batch_flags(spark, sf0001, arrivals):
     current, ids = batch_inputs(spark, sf0001)
     same(streams.anomaly_flags_stream(spark, arrivals), streams.flags_view(current, ids))
+
+
+def test_small_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    log = str(tmp_path / "log")
+    streams._add(deliveries(spark, [{"id": i, "ts": "2026-09-01 10:00:00"} for i in range(500)]), log, "id")
+    found = streams._of(spark.createDataFrame([(7,)], "id long"), log, "id")
+    assert [r["id"] for r in found.collect()] == [7]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "part#" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -747,6 +747,26 @@ def tier_peer_outliers(spark: SparkSession, data_dir: str, as_of: AsOf = None) -
 # Misuse and tuning -------------------------------------------------------------
 
 
+def back_to_back_cards(
+    spark: SparkSession, data_dir: str, as_of: AsOf = None, max_minutes: int = 5, min_days: int = 2
+) -> DataFrame:
+    """Pairs of accounts served one right after the other at the same till on several days."""
+    from ..operators import tills
+
+    cfg = _config(as_of)
+    activity = filters.eligible_activity(ledger.current_state(ledger.scorable(_export(spark, data_dir).ledger())), cfg)
+    return tills.back_to_back_cards(activity, cfg.offset_hours, max_minutes, min_days)
+
+
+def silent_locations(spark: SparkSession, data_dir: str, as_of: AsOf = None, min_expected: int = 10) -> DataFrame:
+    """Spells in which a usually busy location sent nothing, so that a broken feed isn't taken for calm members."""
+    from ..operators import tills
+
+    cfg = _config(as_of)
+    current = ledger.current_state(_export(spark, data_dir).ledger().select("id", "ingested_at", "ts", "location_id"))
+    return tills.silent_locations(filters.lookback(current, cfg), cfg.as_of_ts, min_expected)
+
+
 def balance_overdrafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells in which a member's points balance was below zero, with what was redeemed in them."""
     from ..operators import balances

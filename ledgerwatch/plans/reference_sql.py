@@ -680,6 +680,46 @@ SELECT member_id, signal, tier, round(usual_value, 6) AS usual_value, peers, rou
     CASE WHEN usual_value - peer_mean > k * peer_sd + 1e-9 THEN 1 ELSE 0 END AS outlier
 FROM compared"""
 
+BACK_TO_BACK_CARDS_SQL = f"""WITH {_CHAIN},
+served AS (
+    SELECT member_id, location_id, terminal_id, ts, CAST(ts + INTERVAL 3 HOUR AS DATE) AS d,
+        dense_rank() OVER (PARTITION BY location_id, terminal_id, CAST(ts + INTERVAL 3 HOUR AS DATE) ORDER BY ts) AS nth
+    FROM activity WHERE location_id IS NOT NULL AND terminal_id IS NOT NULL AND initiated_by <> 100
+),
+meetings AS (
+    SELECT least(a.member_id, b.member_id) AS member_id, greatest(a.member_id, b.member_id) AS other_member_id,
+        a.d, a.location_id, a.terminal_id, a.ts AS first_ts, b.ts AS last_ts
+    FROM served a JOIN served b ON a.location_id = b.location_id AND a.terminal_id = b.terminal_id AND a.d = b.d
+     AND a.member_id <> b.member_id AND b.nth - a.nth IN (0, 1) AND b.ts - a.ts <= INTERVAL 5 MINUTE
+),
+days AS (SELECT member_id, count(DISTINCT d) AS n FROM served GROUP BY 1)
+SELECT m.member_id, m.other_member_id, count(DISTINCT d) AS meeting_days, count(DISTINCT (location_id, terminal_id)) AS tills,
+    min(first_ts) AS first_ts, max(last_ts) AS last_ts, round(count(DISTINCT d) / least(any_value(x.n), any_value(y.n)), 6) AS day_share
+FROM meetings m JOIN days x ON x.member_id = m.member_id JOIN days y ON y.member_id = m.other_member_id
+GROUP BY 1, 2 HAVING count(DISTINCT d) >= 2"""
+
+_FIRST_JUDGED = REPORT_AS_OF - timedelta(days=61)
+SILENT_LOCATIONS_SQL = f"""WITH {_CHAIN},
+located AS (
+    SELECT location_id, ts, date_trunc('hour', ts) AS hour FROM ledger
+    WHERE location_id IS NOT NULL AND ts < TIMESTAMP '{REPORT_AS_OF}' AND CAST(ts AS DATE) >= DATE '{FIRST_DATE}'
+),
+counts AS (SELECT location_id, hour, count(*) AS n FROM located GROUP BY 1, 2),
+grid AS (
+    SELECT location_id, hour FROM (SELECT DISTINCT location_id FROM located),
+        generate_series(TIMESTAMP '{_FIRST_JUDGED}', TIMESTAMP '{REPORT_AS_OF - timedelta(hours=1)}', INTERVAL 1 HOUR) AS s(hour)
+),
+silent AS (
+    SELECT g.*, (SELECT coalesce(sum(n), 0) / 4 FROM counts c WHERE c.location_id = g.location_id
+                 AND c.hour IN (g.hour - INTERVAL 7 DAY, g.hour - INTERVAL 14 DAY, g.hour - INTERVAL 21 DAY, g.hour - INTERVAL 28 DAY)) AS expected,
+        g.hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY g.location_id ORDER BY g.hour) AS island
+    FROM grid g ANTI JOIN counts c ON c.location_id = g.location_id AND c.hour = g.hour
+)
+SELECT location_id, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS silent_hours,
+    round(sum(expected), 6) AS expected_transactions,
+    (SELECT max(ts) FROM located l WHERE l.location_id = s.location_id AND l.ts < min(s.hour)) AS last_ts
+FROM silent s GROUP BY location_id, island HAVING sum(expected) >= 10"""
+
 BACKTEST_AS_OF = datetime(2026, 9, 1)
 _KNOWN_CHAIN = (
     _corrected_chain()
@@ -782,6 +822,8 @@ def all_statements() -> dict[str, str]:
             "alert_cases": ALERT_CASES_SQL,
             "cold_start_alerts": COLD_START_ALERTS_SQL,
             "alert_backtest": ALERT_BACKTEST_SQL,
+            "back_to_back_cards": BACK_TO_BACK_CARDS_SQL,
+            "silent_locations": SILENT_LOCATIONS_SQL,
             "balance_overdrafts": BALANCE_OVERDRAFTS_SQL,
             "tier_peer_outliers": TIER_PEER_OUTLIERS_SQL,
         }

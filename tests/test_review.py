@@ -8,7 +8,8 @@ import pytest
 
 from builders import REDEEM, pipeline
 from ledgerwatch.config import FLAG_COLUMNS
-from ledgerwatch.operators import review
+from ledgerwatch.operators import attach, review
+from ledgerwatch.tables import saved
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,9 @@ def test_other_counts_equal_those_over_report_rows(crossed):
 
 def test_sums_build_no_pairs(crossed):
     p, _ = crossed
-    plan = review.member_summary(p.counted)._jdf.queryExecution().optimizedPlan().toString()
+    # From stored rows, as the pairing of expiries before them gathers some as well.
+    counted = attach.with_copies(saved(p.scored))
+    plan = review.member_summary(counted)._jdf.queryExecution().optimizedPlan().toString()
     assert "explode" not in plan and "collect_list" not in plan
 
 

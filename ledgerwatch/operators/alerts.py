@@ -149,3 +149,21 @@ def alert_backtest(report: DataFrame, activity_hours: DataFrame) -> DataFrame:
         (hit / F.nullif("flagged_rows", F.lit(0))).alias("alert_precision"),
         (hit / F.nullif("reversed_rows", F.lit(0))).alias("alert_recall"),
     )
+
+
+def raised_alerts(report: DataFrame) -> DataFrame:
+    """One row per hourly row and signal whose flag is 1."""
+    signals = F.array_compact(F.array(*(F.when(F.col(s.flag_col) == 1, F.lit(s.measure)) for s in SIGNALS)))
+    return report.select(*HOURLY_KEY, F.explode(signals).alias("signal"))
+
+
+def alert_changes(feed: DataFrame, alerts: DataFrame) -> DataFrame:
+    """What must be published so that the changes in ``feed`` lead to ``alerts``.
+
+    Every alert stands once if it was raised once more than it was withdrawn, so
+    one sum per alert finds both kinds of change.
+    """
+    counted = feed.select(*HOURLY_KEY, "signal", F.when(F.col("change") == "raised", -1).otherwise(1).alias("n"))
+    both = counted.unionByName(alerts.select("*", F.lit(1).alias("n")))
+    sums = both.groupBy(*HOURLY_KEY, "signal").agg(F.sum("n").alias("n")).where("n != 0")
+    return sums.select(F.when(F.col("n") > 0, "raised").otherwise("withdrawn").alias("change"), *HOURLY_KEY, "signal")

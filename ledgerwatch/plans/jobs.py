@@ -735,6 +735,66 @@ def alert_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = datetime(20
     return alerts.alert_backtest(known.report, alerts.hours_with_activity(known.activity, outcome))
 
 
+def nightly_alert_feed(
+    spark: SparkSession, data_dir: str, last_run: date | None = None, nights: int = 7, root: str | None = None
+) -> DataFrame:
+    """Alerts raised and withdrawn by each night's run, on what was known then; returns the last ``nights``.
+
+    With the ``root`` of an existing feed, only nights after its last one are run.
+    """
+    from datetime import timedelta
+    from uuid import uuid4
+
+    from ..alert_feed import alert_feed, last_night, publish_night
+    from ..session import checkpoint_root
+
+    ex = _export(spark, data_dir)
+    raw = ledger.scorable(ex.ledger())
+    last_run = last_run or REPORT_AS_OF.date()
+    first = last_run - timedelta(days=nights - 1)
+    root = root or f"{checkpoint_root(spark)}/alert-feed-{uuid4().hex}"
+    published = last_night(spark, root)
+    night = published + timedelta(days=1) if published else first
+    while night <= last_run:
+        cfg = Config.corrected(as_of=night)
+        known = Pipeline(ledger.as_known_at(raw, cfg.as_of_ts), ex.identifications(), cfg)
+        publish_night(spark, root, known.report, cfg)
+        night += timedelta(days=1)
+    return alert_feed(spark, root).where(F.col("run_date").between(F.lit(first), F.lit(last_run)))
+
+
+def flagged_points_trace(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Which transactions spent the points earned in flagged hours, and what can still be blocked."""
+    from ..operators import tracing
+    from ..tables import saved
+
+    ex = _export(spark, data_dir)
+    cfg = Config.corrected(as_of=as_of if as_of is not None else REPORT_AS_OF, signals=(signal_for("earn_points"),))
+    current = saved(ledger.current_state(ledger.scorable(ex.ledger())))
+    scored = filters.local_lookback(Pipeline(current, ex.identifications(), cfg).scored, cfg)
+    flagged = scored.where("earn_points_flag = 1").select(*hourly.HOURLY_KEY)
+    return tracing.trace_points(saved(tracing.points_in_order(current)), flagged)
+
+
+def reversal_risk(spark: SparkSession, data_dir: str, as_of: AsOf = datetime(2026, 9, 1), days_before: int = 30) -> DataFrame:
+    """How likely each hour of activity is to be reversed, learned from what became of those known ``days_before`` earlier."""
+    from datetime import timedelta
+
+    from ..operators import alerts, risk
+    from ..tables import saved
+
+    raw = ledger.scorable(_export(spark, data_dir).ledger())
+    now = _config(as_of)
+    past = _config(now.as_of_ts - timedelta(days=days_before))
+    known_now, known_then = (saved(ledger.as_known_at(raw, cfg.as_of_ts)) for cfg in (now, past))
+    activity_then = filters.eligible_activity(known_then, past)
+    outcome = alerts.hours_with_activity(activity_then, known_now).alias("o")
+    then = risk.cases(activity_then, known_then, past.as_of_ts).alias("t")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"o.{c}")) for c in hourly.HOURLY_KEY]
+    learned = saved(then.join(outcome, same).select("t.*", "reversed"))
+    return risk.reversal_risk(learned, saved(risk.cases(filters.eligible_activity(known_now, now), known_now, now.as_of_ts)))
+
+
 def tier_peer_outliers(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Members whose usual activity lies far above that of their tier, which their own baseline can't show."""
     from ..operators import peers

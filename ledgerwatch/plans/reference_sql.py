@@ -13,7 +13,7 @@ use the same 1e-9 tolerance as the jobs.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from ..config import SIGNALS
 from .defaults import REPORT_AS_OF
@@ -754,6 +754,61 @@ SELECT *, round(flagged_reversed_rows / nullif(flagged_rows, 0), 6) AS alert_pre
 FROM totals"""
 
 
+FLAGGED_POINTS_TRACE_SQL = f"""WITH {_corrected_chain()}, {_EXACT_ZSCORES}, {_FLAGS},
+moved AS (
+    SELECT *, points > 0 AS credit, abs(points) AS amount,
+        CAST(sum(abs(points)) OVER (PARTITION BY member_id, points > 0 ORDER BY ts, id) AS BIGINT) AS last_point
+    FROM ledger WHERE status = 1 AND points <> 0
+),
+earns AS (
+    SELECT m.* FROM moved m SEMI JOIN (SELECT * FROM flagged WHERE earn_points_flag = 1) f
+      ON date_trunc('hour', m.ts) = f.hour_ts AND m.member_id = f.member_id AND m.location_id IS NOT DISTINCT FROM f.location_id
+     AND m.initiated_by IS NOT DISTINCT FROM f.initiated_by AND m.terminal_id IS NOT DISTINCT FROM f.terminal_id
+    WHERE credit AND transaction_type_id = 24
+),
+spent AS (
+    SELECT e.member_id, e.id AS earn_id, d.id AS debit_id, d.transaction_type_id AS debit_type_id, d.ts AS debit_ts,
+        d.location_id AS debit_location_id,
+        least(e.last_point, d.last_point) - greatest(e.last_point - e.amount, d.last_point - d.amount) AS points
+    FROM earns e JOIN moved d ON NOT d.credit AND e.member_id = d.member_id
+     AND d.last_point > e.last_point - e.amount AND d.last_point - d.amount < e.last_point
+)
+SELECT * FROM spent
+UNION ALL
+SELECT e.member_id, e.id, NULL, NULL, NULL, NULL, any_value(e.amount) - coalesce(sum(s.points), 0)
+FROM earns e LEFT JOIN spent s ON e.id = s.earn_id GROUP BY e.member_id, e.id
+HAVING any_value(e.amount) > coalesce(sum(s.points), 0)"""
+
+
+def _alerts_of_night(night: date) -> str:
+    """Alerts of the corrected report on what was known at the start of ``night``."""
+    chain = (
+        _corrected_chain()
+        .replace(FIRST_DATE, (night - timedelta(days=89)).isoformat())
+        .replace("FROM point_transactions)", f"FROM point_transactions WHERE ingested_at <= TIMESTAMP '{night} 00:00:00')")
+    )
+    alerts = "\n    UNION ALL ".join(
+        f"SELECT hour_ts, member_id, location_id, initiated_by, terminal_id, '{s.measure}' AS signal FROM flagged WHERE {s.flag_col} = 1"
+        for s in SIGNALS
+    )
+    return f"SELECT DATE '{night}' AS run_date, * FROM (WITH {chain}, {_EXACT_ZSCORES}, {_FLAGS}\n    {alerts})"
+
+
+_ALERT = "hour_ts, member_id, location_id, initiated_by, terminal_id, signal"
+_NIGHTS = [REPORT_AS_OF.date() - timedelta(days=n) for n in range(6, -1, -1)]
+NIGHTLY_ALERT_FEED_SQL = f"""WITH alerts AS MATERIALIZED (
+{" UNION ALL ".join(map(_alerts_of_night, _NIGHTS))}
+),
+neighbours AS (
+    SELECT *, lag(run_date) OVER w AS before, lead(run_date) OVER w AS after
+    FROM alerts WINDOW w AS (PARTITION BY {_ALERT} ORDER BY run_date)
+)
+SELECT run_date, 'raised' AS change, {_ALERT} FROM neighbours WHERE before IS NULL OR before < run_date - 1
+UNION ALL
+SELECT CAST(run_date + 1 AS DATE), 'withdrawn', {_ALERT} FROM neighbours
+WHERE run_date < DATE '{_NIGHTS[-1]}' AND (after IS NULL OR after > run_date + 1) AND CAST(hour_ts AS DATE) >= run_date + 1 - 89"""
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> statement, for every job with a statement here."""
     out = {
@@ -822,6 +877,8 @@ def all_statements() -> dict[str, str]:
             "alert_cases": ALERT_CASES_SQL,
             "cold_start_alerts": COLD_START_ALERTS_SQL,
             "alert_backtest": ALERT_BACKTEST_SQL,
+            "nightly_alert_feed": NIGHTLY_ALERT_FEED_SQL,
+            "flagged_points_trace": FLAGGED_POINTS_TRACE_SQL,
             "back_to_back_cards": BACK_TO_BACK_CARDS_SQL,
             "silent_locations": SILENT_LOCATIONS_SQL,
             "balance_overdrafts": BALANCE_OVERDRAFTS_SQL,

@@ -18,29 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .sources.schemas import LEDGER, LEDGER_COLUMNS
-from .tables import growing, saved
+from .tables import growing, saved, stored_table
 
 LOG_COLUMNS = ("load_date", "deliveries", "new_ids", "replaced_ids", "corrected_ids", "ledger_ids", "touched_dates")
 _LOG = "load_date date, " + ", ".join(f"{c} long" for c in LOG_COLUMNS[1:]) + ", run string, dates array<date>"
 _ROWS = T.StructType([*LEDGER.fields, T.StructField("run", T.StringType()), T.StructField("ts_date", T.DateType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The table at ``path``, empty before anything was written."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def load_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per load: what it added, replaced and corrected."""
-    return _read(spark, f"{root}/log", _LOG).select(*LOG_COLUMNS)
+    return stored_table(spark, f"{root}/log", _LOG).select(*LOG_COLUMNS)
 
 
 def _in_force(spark: SparkSession, root: str) -> Column:
     """Whether a partition has its date's newest rows.  The driver sees one entry per calendar date."""
-    changes = _read(spark, f"{root}/log", _LOG).select("load_date", "run", F.explode("dates").alias("ts_date"))
+    changes = stored_table(spark, f"{root}/log", _LOG).select("load_date", "run", F.explode("dates").alias("ts_date"))
     newest = changes.groupBy("ts_date").agg(F.max_by("run", "load_date")).collect()
     if not newest:
         return F.lit(False)
@@ -50,7 +42,7 @@ def _in_force(spark: SparkSession, root: str) -> Column:
 
 def stored_ledger(spark: SparkSession, root: str, first_date: date | None = None) -> DataFrame:
     """The stored ledger, one row per id; with ``first_date``, only transactions from that date on."""
-    rows = _read(spark, f"{root}/rows", _ROWS).where(_in_force(spark, root))
+    rows = stored_table(spark, f"{root}/rows", _ROWS).where(_in_force(spark, root))
     if first_date is not None:
         rows = rows.where(F.col("ts_date") >= F.lit(first_date))
     return rows.select(*LEDGER_COLUMNS)
@@ -58,7 +50,7 @@ def stored_ledger(spark: SparkSession, root: str, first_date: date | None = None
 
 def unused_parts(spark: SparkSession, root: str) -> DataFrame:
     """Partitions (run, ts_date) that no reader needs any more, for whoever clears old files."""
-    return _read(spark, f"{root}/rows", _ROWS).where(~F.coalesce(_in_force(spark, root), F.lit(False))).select("run", "ts_date").distinct()
+    return stored_table(spark, f"{root}/rows", _ROWS).where(~F.coalesce(_in_force(spark, root), F.lit(False))).select("run", "ts_date").distinct()
 
 
 def _steps(deliveries: DataFrame, before: DataFrame) -> DataFrame:
@@ -112,7 +104,7 @@ def load_deliveries(spark: SparkSession, root: str, deliveries: DataFrame) -> Da
     arrived = saved(deliveries.select(*LEDGER_COLUMNS, F.to_date("ingested_at").alias("load_date")))
     ids = saved(arrived.select("id").distinct())
 
-    rows = _read(spark, f"{root}/rows", _ROWS).where(_in_force(spark, root))
+    rows = stored_table(spark, f"{root}/rows", _ROWS).where(_in_force(spark, root))
     held = [r[0] for r in rows.select("id", "ts_date").join(ids, "id", "left_semi").select("ts_date").distinct().collect()]
     before = rows.where(F.col("ts_date").isin(held)).join(ids, "id", "left_semi")
     steps = saved(_steps(arrived, before))

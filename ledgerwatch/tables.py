@@ -1,10 +1,11 @@
-"""Intermediate tables that survive the loss of executors."""
+"""Tables written between steps or runs."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from .session import checkpoint_root
 
@@ -28,3 +29,11 @@ def saved(df: DataFrame) -> DataFrame:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, empty before anything was written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -39,6 +39,7 @@ def test_every_statement_matches_on_sf0001(spark, sf0001, name):
 # Nulls in every nullable column, exact copies and repeated keys.
 ODD = CORE + ["anomaly_report_corrected", "ledger_validation", "identification_mismatches", "place_validation", "member_risk_ranking"]
 ODD += ["ledger_daily_load", "linked_member_groups", "alert_cases", "cold_start_alerts", "alert_backtest", "balance_overdrafts", "tier_peer_outliers", "back_to_back_cards", "silent_locations"]
+ODD += ["nightly_alert_feed", "flagged_points_trace"]
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -9,8 +9,8 @@ multivariate hypergeometric draw and all shards get the same number of blocks.
 A shard is a disjoint set of permuted blocks, to be shuffled where it is
 written.
 
-Only block totals meet in one place; their number depends on the sources, not
-on the documents.  All choices are hashes of a seed, so reruns agree.
+No task gets more than the blocks of one source or the totals of all.  All
+choices are hashes of a seed, so reruns agree.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from ledgerwatch.llm.tables import saved
 
 BLOCKS = 512
 SHARD_LEVELS = 4
+#: The permuted order of all chosen blocks is counted in 2**ORDER_BITS ranges.
+ORDER_BITS = 10
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the input.
 SHARE = 1.5
@@ -91,18 +93,27 @@ def _chosen_blocks(blocks: DataFrame, seed: int) -> DataFrame:
 
 
 def _dealt(chosen: DataFrame, seed: int, levels: int) -> DataFrame:
-    """Rows (source, block, shards): the shard of every copy, from the splitting tree."""
-    nodes = chosen.agg(F.collect_list(F.struct("source", "block", "copy")).alias("units")).select(F.lit(0).alias("shard"), "units")
-    for level in range(levels):
-        shuffled = F.array_sort(
-            F.transform("units", lambda u: F.struct(F.xxhash64(u["source"], u["block"], u["copy"], F.lit(seed + 1 + level)).alias("order"), u.alias("unit")))
-        )
-        nodes = nodes.select("shard", F.transform(shuffled, lambda s: s["unit"]).alias("units"), F.expr("cast(ceil(size(units) / 2) as int)").alias("half"))
-        left = F.struct((2 * F.col("shard")).alias("shard"), F.slice("units", F.lit(1), F.col("half")).alias("units"))
-        right = F.struct((2 * F.col("shard") + 1).alias("shard"), F.slice("units", F.col("half") + 1, F.size("units")).alias("units"))
-        nodes = nodes.select(F.explode(F.array(left, right)).alias("node")).select("node.*")
-    units = nodes.select("shard", F.explode("units").alias("unit")).select("shard", "unit.*")
-    return units.groupBy("source", "block").agg(F.array_sort(F.collect_list("shard")).alias("shards"))
+    """Rows (source, block, shards): the shard of every copy, from the splitting tree.
+
+    All units stand in one permuted order.  Every node of the tree has a stretch
+    of it and gives the first half to its left child, so a unit's place alone
+    leads to its shard.  Places are counted within ranges of the order and then
+    over these, so no task gets the units of all sources.
+    """
+    order = F.xxhash64("source", "block", "copy", F.lit(seed + 1))
+    units = chosen.withColumn("order", order).withColumn("range", F.shiftrightunsigned("order", 64 - ORDER_BITS))
+    up_to, everything = Window.orderBy("range"), Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = units.groupBy("range").agg(F.count("*").alias("n"))
+    ranges = ranges.select("range", (F.sum("n").over(up_to) - F.col("n")).alias("before"), F.sum("n").over(everything).alias("units"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy("order", "source", "block", "copy")) - 1
+    placed = units.withColumn("within", within).join(F.broadcast(ranges), "range")
+    shard = F.expr(
+        f"aggregate(array_repeat(0, {levels}), struct(0L as shard, before + within as place, units), (node, level) -> "
+        "if(2 * node.place < node.units, "
+        "struct(2 * node.shard as shard, node.place as place, (node.units + 1) div 2 as units), "
+        "struct(2 * node.shard + 1 as shard, node.place - (node.units + 1) div 2 as place, node.units div 2 as units))).shard"
+    )
+    return placed.withColumn("shard", shard.cast("int")).groupBy("source", "block").agg(F.array_sort(F.collect_list("shard")).alias("shards"))
 
 
 def mixture_plan(documents: DataFrame, seed: int = 0, levels: int = SHARD_LEVELS) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerwatch.llm.mixing import mixed, mixture_plan, source_targets
+from ledgerwatch.llm.mixing import _dealt, mixed, mixture_plan, source_targets
 
 from .conftest import documents, prose
 
@@ -50,6 +50,14 @@ def test_mix_meets_targets_and_fills_shards_evenly(spark):
     assert sorted(map(str, mixture_plan(docs.repartition(7)).collect())) == sorted(map(str, plan))
 
 
+@pytest.mark.parametrize("units", [1, 7, 1003])
+def test_every_shard_gets_as_many_blocks(spark, units):
+    chosen = spark.range(units).selectExpr("if(id % 3 = 0, null, 'a') as source", "cast(id div 2 as int) as block", "cast(id % 2 as int) as copy")
+    dealt = [shard for r in _dealt(chosen, 1, 3).collect() for shard in r["shards"]]
+    counts = [dealt.count(shard) for shard in range(8)]
+    assert sum(counts) == len(dealt) == units and max(counts) - min(counts) <= 1
+
+
 def test_odd_documents(odd_documents, odd_rows, no_documents):
     rows = mixture_plan(odd_documents).collect()
     assert len(rows) == len(odd_rows)

@@ -172,9 +172,10 @@ def _candidate_groups(sketched: DataFrame, classes: DataFrame) -> DataFrame:
 def _verified_links(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges (a, b) between documents of one candidate group whose full sets are similar."""
     sizes = groups.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    tasks = total // BLOCK_SHINGLES * 4 + 16
     blocks = F.ceil(F.col("size") / BLOCK_SHINGLES)
+    # A block is sent to every pair that it is part of, so tasks follow what is sent.
+    sent = F.sum(F.col("size") * F.greatest(blocks - 1, F.lit(1)))
+    tasks = sizes.agg(F.coalesce(sent, F.lit(0))).first()[0] // BLOCK_SHINGLES * 4 + 16
     placed = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", blocks.alias("blocks"))
     sets = documents.join(growing(placed), "doc_id").mapInArrow(_sets, "doc_id long, component long, blocks long, shingles array<long>")
     # Every pair of blocks meets once; a group of one block is a pair with itself.

@@ -10,8 +10,8 @@ Flags and hourly rows are the same scored rows, so instead of joining the
 scored frame with itself (which would compute the scoring twice) a window
 over the four keys gathers each key's located flag sets and
 ``explode_outer`` pairs them with every row of the key.  The window's keys
-extend the (member_id, local_date) partitioning the scoring left in place,
-so it needs no shuffle.  A key's set holds one entry per located hourly row,
+extend the partitioning by member and part of its history that the scoring
+left in place, so it needs no shuffle.  A key's set holds one entry per located hourly row,
 at most one per location.
 
 Sums and counts over the report need no pairs: :func:`with_copies` says how
@@ -23,11 +23,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..config import FLAG_COLUMNS
-from .hourly import HOURLY_COLUMNS
+from .hourly import HOURLY_COLUMNS, PART
 
 REPORT_COLUMNS = (*HOURLY_COLUMNS, *FLAG_COLUMNS)
 ATTACH_KEYS = ("member_id", "local_date", "local_hour_ts", "initiated_by", "terminal_id")
@@ -38,13 +38,18 @@ def flags_set(cols=FLAG_COLUMNS) -> Column:
     return reduce(add, [F.coalesce((F.col(c) == 1).cast("int"), F.lit(0)) for c in cols])
 
 
+def _shared_key(scored: DataFrame) -> WindowSpec:
+    """Rows that share flags; the part, if there is one, follows from member and date."""
+    return Window.partitionBy(*(c for c in (PART,) if c in scored.columns), *ATTACH_KEYS)
+
+
 def _keys_present() -> Column:
     return F.col("member_id").isNotNull() & F.col("initiated_by").isNotNull() & F.col("terminal_id").isNotNull()
 
 
 def attach_flags(scored: DataFrame, flag_columns=FLAG_COLUMNS) -> DataFrame:
     """Every hourly row once per located partner, or once with null flags."""
-    key = Window.partitionBy(*ATTACH_KEYS)
+    key = _shared_key(scored)
     partner = F.when(F.col("location_id").isNotNull(), F.struct(*flag_columns))
     partners = F.when(_keys_present(), F.collect_list(partner).over(key))
     gathered = scored.select(*HOURLY_COLUMNS, partners.alias("_partners"))
@@ -65,7 +70,7 @@ def with_copies(scored: DataFrame) -> DataFrame:
     the number of report rows that carry this row's flags, 0 if none does.
     ``unflagged`` marks rows without a partner, whose report row has null flags.
     """
-    key = Window.partitionBy(*ATTACH_KEYS)
+    key = _shared_key(scored)
     gives = _keys_present() & F.col("location_id").isNotNull()
     return scored.select(
         *REPORT_COLUMNS,

@@ -2,9 +2,10 @@
 
 Both event frames arrive hash-partitioned by (member_id, minute_ts); the
 merge and the sums per minute keep that partitioning, so neither shuffles
-again.  Minutes are then partitioned by (member_id, local_date) and summed to
-hours by :func:`hours_of_minutes`, which also completes the running off-hours
-earn count from the member's earlier minutes and days.
+again.  Minutes are then partitioned by member, and by local date as well for
+busy members (:func:`with_parts`), and summed to hours by
+:func:`hours_of_minutes`, which also completes the running off-hours earn count
+from the member's earlier minutes and parts.
 """
 
 from __future__ import annotations
@@ -48,6 +49,13 @@ MERGED_COLUMNS = (
 HOURLY_KEY = ("hour_ts", "member_id", *DIMS)
 HOURLY_COLUMNS = ("hour_ts", "local_hour_ts", "local_date", "member_id", *DIMS, *HOURLY_MEASURES)
 
+# The part of a member's history that a row belongs to: its local date for a
+# busy member, null for the others, whose history is one part.
+PART = "part_local_date"
+
+# Transactions from which on a member is busy: more than one task should take.
+BUSY = 500_000
+
 # Event columns carried through the merge besides the measures:
 # the within-minute off-hours count is weighted like a measure, the rest not.
 _WEIGHTED_EXTRA = ("offhour_earn_within",)
@@ -180,36 +188,52 @@ def minute_sums(merged: DataFrame, cfg: Config, extra_keys: tuple[str, ...] = ()
     return local_lookback(local, cfg)
 
 
-def _offhour_part(minutes: DataFrame, cfg: Config) -> DataFrame:
+def busy_members(transactions: DataFrame, busy: int = BUSY) -> DataFrame:
+    """Members with at least ``busy`` transactions: few, however large the ledger."""
+    counts = transactions.groupBy("member_id").agg(F.count(F.lit(1)).alias("_transactions"))
+    return counts.where(F.col("_transactions") >= busy).select("member_id", F.lit(True).alias("_busy"))
+
+
+def with_parts(minutes: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add ``part_local_date`` and partition by member and part.
+
+    A busy member's history is spread over many tasks day by day; any other
+    fits in one task, which saves a summary per member and day.
+    """
+    marked = minutes.join(F.broadcast(busy), "member_id", "left")
+    return marked.withColumn(PART, F.when(F.col("_busy"), F.col("local_date"))).drop("_busy").repartition("member_id", PART)
+
+
+def _offhour_part(minutes: DataFrame, cfg: Config, part: str) -> DataFrame:
     """``minutes`` with ``offhour_earn_count``: what each row adds to its hour's count.
 
     ``running`` mode: each event contributes its running count of the
     member's off-hours earn events so far, i.e. the within-minute count plus
     the total of all earlier minutes; the latter comes from a window over
-    earlier minutes of the same local day plus the totals of earlier days.
+    earlier minutes of the same part plus the totals of earlier parts.
     ``per_hour`` mode: off-hours earn transactions.
     """
     if cfg.offhour_earn == "per_hour":
         return minutes.withColumn("offhour_earn_count", F.col("_oh_tx"))
     minute_index = F.timestamp_diff("MINUTE", ntz_literal(_EPOCH), F.col("minute_ts")).cast("long")
     earlier_minutes = (
-        Window.partitionBy("member_id", "local_date").orderBy(minute_index).rangeBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("member_id", part).orderBy(minute_index).rangeBetween(Window.unboundedPreceding, -1)
     )
-    with_today = minutes.withColumn("_oh_today", F.coalesce(F.sum("_oh_events").over(earlier_minutes), F.lit(0)))
-    with_days = running_total(with_today, ["member_id"], "local_date", "_oh_events", name="_oh_days")
-    before = F.col("_oh_today") + F.col("_oh_days")
-    return with_days.withColumn("offhour_earn_count", F.col("_oh_within_sum") + before * F.col("_w_sum"))
+    with_here = minutes.withColumn("_oh_here", F.coalesce(F.sum("_oh_events").over(earlier_minutes), F.lit(0)))
+    with_parts_before = running_total(with_here, ["member_id"], part, "_oh_events", name="_oh_parts")
+    before = F.col("_oh_here") + F.col("_oh_parts")
+    return with_parts_before.withColumn("offhour_earn_count", F.col("_oh_within_sum") + before * F.col("_w_sum"))
 
 
-def hours_of_minutes(minutes: DataFrame, cfg: Config) -> DataFrame:
+def hours_of_minutes(minutes: DataFrame, cfg: Config, part: str = "local_date") -> DataFrame:
     """Sum the rows of :func:`minute_sums` per stored hour: the 21 hourly columns.
 
     Measures are null when every input is null, so an expiry-only hour has
-    null counts.
+    null counts.  ``part`` names the column that splits a member's history.
     """
     extra = [c for c in minutes.columns if c not in (*HOURLY_COLUMNS, "minute_ts") and not c.startswith("_")]
     keys = [c for c in HOURLY_COLUMNS if c not in HOURLY_MEASURES]
-    hours = _offhour_part(minutes, cfg).groupBy(*keys, *extra).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES])
+    hours = _offhour_part(minutes, cfg, part).groupBy(*keys, *extra).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES])
     return hours.select(*HOURLY_COLUMNS, *extra)
 
 

@@ -17,6 +17,9 @@ flat series (every merged deviation is then exactly zero).  Earlier chunks
 are combined around a per-entity shift (the entity's first chunk mean), the
 usual guard against cancellation in summed squares.
 
+An entity whose history is short enough for one task needs none of that: its
+running values come from one window.
+
 Expressions are written as SQL text: one call per column instead of one per
 operator keeps plan construction cheap however many values are scanned.
 """
@@ -42,10 +45,30 @@ def _names(v: str) -> dict[str, str]:
     return {k: f"__{v}_{k}" for k in keys}
 
 
+def _whole_moments(df, entity, order, values, truncate, prefix, maxima) -> DataFrame:
+    """:func:`running_moments` of histories that are not split."""
+    so_far = (
+        f"OVER (PARTITION BY {', '.join(map(q, entity))} ORDER BY {', '.join(order)} "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    )
+    stats = []
+    for v, x in values.items():
+        n = f"count({x}) {so_far}"
+        mean = f"CAST(sum({x}) {so_far} div nullif({n}, 0) AS DOUBLE)" if v in truncate else f"avg({x}) {so_far}"
+        stats += [
+            f"{n} AS {q(prefix + v + '_n')}",
+            f"{mean} AS {q(prefix + v + '_mean')}",
+            f"stddev_samp({x}) {so_far} AS {q(prefix + v + '_sd')}",
+        ]
+        if v in maxima:
+            stats.append(f"CAST(max({x}) {so_far} AS DOUBLE) AS {q(prefix + v + '_max')}")
+    return df.selectExpr(*map(q, df.columns), *stats)
+
+
 def running_moments(
     df: DataFrame,
     entity: Sequence[str],
-    chunk: str,
+    chunk: str | None,
     order: Sequence[str],
     values: Mapping[str, str],
     truncate: Sequence[str] = (),
@@ -63,7 +86,11 @@ def running_moments(
     ``truncate``, which must be integral), ``{prefix}{v}_sd`` (sample
     deviation from the exact mean, null below two values) and, for names in
     ``maxima`` (all by default), ``{prefix}{v}_max``.
+
+    Without a ``chunk``, each entity's history is taken whole, by one task.
     """
+    if chunk is None:
+        return _whole_moments(df, entity, order, values, truncate, prefix, values if maxima is None else maxima)
     entity = list(entity)
     part = entity + [chunk]
     maxima = list(values) if maxima is None else list(maxima)
@@ -190,11 +217,12 @@ def running_total(
 
     With ``include_current_chunk`` false the result is the total of all rows
     in chunks strictly before this row's chunk; with it true the current
-    chunk's rows count as well.  Chunks sort by their own value.
+    chunk's rows count as well.  Chunks sort by their own value; a null chunk
+    holds an entity's whole history, so nothing comes before it.
     """
     entity = list(entity)
     part = entity + [chunk]
-    totals = df.groupBy(*part).agg(F.sum(value).alias("_chunk_total"))
+    totals = df.where(F.col(chunk).isNotNull()).groupBy(*part).agg(F.sum(value).alias("_chunk_total"))
     frame_end = Window.currentRow if include_current_chunk else -1
     earlier = Window.partitionBy(*entity).orderBy(chunk).rowsBetween(Window.unboundedPreceding, frame_end)
     totals = totals.select(*part, F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias(name))

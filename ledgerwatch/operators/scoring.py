@@ -2,9 +2,10 @@
 
 History is per member, ordered by local hour and then the dims ascending
 with nulls first, so rows sharing an hour have a fixed order.  Both passes
-use the chunked scan of :mod:`.scan` with one local day per chunk: hourly
-rows are shuffled once by (member_id, local_date), and both passes, and the
-flag attachment after them, run on that partitioning.
+use the scan of :mod:`.scan`: a busy member's history is split into chunks of
+one local day, any other is taken whole.  Hourly rows are shuffled once by
+member and chunk, and both passes, and the flag attachment after them, run on
+that partitioning.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def running_stats(
     measures: Sequence[str],
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
-    chunk: str = "local_date",
+    chunk: str | None = "local_date",
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Running count, mean and sample deviation of measures per entity.
@@ -63,7 +64,7 @@ def with_zscores(
     signals: Sequence[Signal],
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
-    chunk: str = "local_date",
+    chunk: str | None = "local_date",
     order: Sequence[str] | None = None,
 ) -> DataFrame:
     """z = (x - running mean) / running sample deviation, for each signal.
@@ -109,7 +110,7 @@ def with_flags(
     signals: Sequence[Signal],
     cfg: Config,
     entity: Sequence[str] = ("member_id",),
-    chunk: str = "local_date",
+    chunk: str | None = "local_date",
     order: Sequence[str] | None = None,
     thresholds: Sequence[float] | None = None,
 ) -> DataFrame:
@@ -137,13 +138,13 @@ def with_flags(
     return out.selectExpr(*[q(c) for c in scored.columns], *flags)
 
 
-def threshold_sweep(scored: DataFrame, signals: Sequence[Signal], thresholds: Sequence[float], cfg: Config) -> DataFrame:
+def threshold_sweep(flagged: DataFrame, signals: Sequence[Signal], thresholds: Sequence[float]) -> DataFrame:
     """For each signal and threshold, how many rows and members it would flag.
 
-    One scoring pass serves all thresholds, and rows are summed per member
-    before members are counted.
+    ``flagged`` has the flags of :func:`with_flags` at all ``thresholds``, so one
+    scoring pass serves them, and rows are summed per member before members are
+    counted.
     """
-    flagged = with_flags(scored, signals, cfg, thresholds=thresholds)
     cells = [(s, i, sweep_col(s, i)) for s in signals for i in range(len(thresholds))]
     per_member = flagged.groupBy("member_id").agg(
         *(F.count(s.z_col).alias(s.z_col) for s in signals), *(F.sum(name).alias(name) for _, _, name in cells)

@@ -307,8 +307,7 @@ def anomaly_report_point_in_time(spark: SparkSession, data_dir: str, as_of: AsOf
     ingested by then are seen."""
     ex = _export(spark, data_dir)
     cfg = _config(as_of)
-    known = ledger.as_known_at(ledger.scorable(ex.ledger()), cfg.as_of_ts)
-    return Pipeline(known, ex.identifications(), cfg).report.select(*attach.REPORT_COLUMNS)
+    return Pipeline.known_at(ex.ledger(), ex.identifications(), cfg).report.select(*attach.REPORT_COLUMNS)
 
 
 # Velocity ----------------------------------------------------------------------
@@ -693,9 +692,8 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     today = _config(as_of).as_of_ts
     yesterday = today - timedelta(days=1)
     ex = _export(spark, data_dir)
-    raw = ledger.scorable(ex.ledger())
     runs = [
-        Pipeline(ledger.as_known_at(raw, d), ex.identifications(), _config(d, flag_attach="own_row")).report
+        Pipeline.known_at(ex.ledger(), ex.identifications(), _config(d, flag_attach="own_row")).report
         for d in (yesterday, today)
     ]
     key = list(hourly.HOURLY_KEY)
@@ -730,7 +728,7 @@ def alert_backtest(spark: SparkSession, data_dir: str, as_of: AsOf = datetime(20
 
     ex = _export(spark, data_dir)
     raw, cfg = ledger.scorable(ex.ledger()), Config.corrected(as_of=as_of)
-    known = Pipeline(ledger.as_known_at(raw, cfg.as_of_ts), ex.identifications(), cfg)
+    known = Pipeline.known_at(raw, ex.identifications(), cfg)
     outcome = ledger.current_state(raw.select("id", "ingested_at", "status"))
     return alerts.alert_backtest(known.report, alerts.hours_with_activity(known.activity, outcome))
 
@@ -757,7 +755,7 @@ def nightly_alert_feed(
     night = published + timedelta(days=1) if published else first
     while night <= last_run:
         cfg = Config.corrected(as_of=night)
-        known = Pipeline(ledger.as_known_at(raw, cfg.as_of_ts), ex.identifications(), cfg)
+        known = Pipeline.known_at(raw, ex.identifications(), cfg)
         publish_night(spark, root, known.report, cfg)
         night += timedelta(days=1)
     return alert_feed(spark, root).where(F.col("run_date").between(F.lit(first), F.lit(last_run)))
@@ -865,4 +863,4 @@ def threshold_sweep(
 ) -> DataFrame:
     """Rows and members that each signal would flag at each threshold, to tune the alert volume."""
     p = pipeline(spark, data_dir, as_of)
-    return scoring.threshold_sweep(p.zscores, p.cfg.signals, thresholds, p.cfg)
+    return scoring.threshold_sweep(p.flagged_at(thresholds), p.cfg.signals, thresholds)

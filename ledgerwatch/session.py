@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 # Joins whose keys extend a partitioning already in place (member and day,
 # member and hour) reuse it instead of reshuffling both sides; adaptive
 # execution re-plans partition counts and splits skewed join partitions.
+# The JVM never compiles methods above 8000 bytes of bytecode, which a fused stage
+# over twelve signals exceeds; below the limit Spark generates smaller ones.
 RECOMMENDED = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import rows_of
 from ledgerwatch.operators.scan import running_moments, running_total
 
 
@@ -59,3 +60,20 @@ def test_running_total_of_earlier_chunks(spark):
     df = spark.createDataFrame([(1, 0, 2), (1, 0, 3), (1, 2, 4), (1, 5, 1), (2, 0, 7)], "m long, c int, v long")
     out = sorted((r.m, r.c, r.t) for r in running_total(df, ["m"], "c", "v", name="t").collect())
     assert out == [(1, 0, 0), (1, 0, 0), (1, 2, 5), (1, 5, 9), (2, 0, 0)]
+
+
+def test_short_histories_are_scored_whole_and_busy_ones_by_day(spark, sf0001):
+    from ledgerwatch.config import Config
+    from ledgerwatch.operators.hourly import PART
+    from ledgerwatch.plans.pipeline import Pipeline
+    from ledgerwatch.sources import Export
+
+    export = Export(spark, sf0001)
+    plain, split = (
+        Pipeline.from_raw(export.ledger(), export.identifications(), Config(as_of="2026-10-01"), **busy) for busy in ({}, {"busy": 30})
+    )
+    assert plain.history.where(f"{PART} is not null").count() == 0
+    days = split.history.groupBy("member_id").agg(F.count(PART).alias("split"), F.count("*").alias("all")).collect()
+    assert {r["split"] for r in days} > {0} and all(r["split"] in (0, r["all"]) for r in days)
+    want, got = (rows_of(p.report.collect()) for p in (plain, split))
+    assert len(want) > 0 and got == want

@@ -9,9 +9,10 @@ the shuffle however skewed the groups are.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DIMS, EARN, EXPIRE, REDEEM, Config, signal_for
@@ -119,35 +120,56 @@ def approx_member_activity_profile(hourly: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def cutoff_replicas(hourly: DataFrame, first: date, last: date, lookback_days: int) -> DataFrame:
-    """Copy each hourly row to every daily cutoff D in [first, last] whose
-    report would hold it and show it: date(hour_ts) >= D - (lookback - 1)
-    and hour_ts < D at 00:00, that is D in [date + 1, date + lookback - 1]."""
+def _history_starts(first: date, last: date, lookback_days: int, over: Callable[[Column], Column]) -> Column:
+    """The different histories that the cutoffs in [first, last] see of a member.
+
+    A cutoff D sees the dates from D - (lookback - 1) on, so all cutoffs between
+    two of the member's active dates see the same history.  Each entry has its
+    first active date and the cutoffs it serves.  ``over`` turns an aggregate
+    into one over the member's rows.
+    """
     d = F.col("hour_ts").cast("date")
-    lo = F.greatest(F.date_add(d, 1), F.lit(first))
-    hi = F.least(F.date_add(d, lookback_days - 1), F.lit(last))
-    return hourly.where(lo <= hi).withColumn("as_of_date", F.explode(F.sequence(lo, hi)))
+    # Of the dates that every cutoff's window reaches, only the first can start a history.
+    late = d > F.lit(last - timedelta(days=lookback_days))
+    active = F.array_compact(F.concat(F.sort_array(over(F.collect_set(F.when(~late, d)))), F.array(over(F.min(F.when(late, d))))))
+    before = F.concat(F.array(F.lit(None).cast("date")), active)
+    starts = F.transform(
+        active,
+        lambda begin, i: F.struct(
+            begin.alias("begin"),
+            F.greatest(F.lit(first), F.date_add(F.get(before, i), lookback_days)).alias("from"),
+            F.least(F.lit(last), F.date_add(begin, lookback_days - 1)).alias("to"),
+        ),
+    )
+    return F.filter(starts, lambda s: s["from"] <= s["to"])
 
 
-def flag_stability_backfill(hourly: DataFrame, first: date, last: date, cfg: Config) -> DataFrame:
+def flag_stability_backfill(
+    history: DataFrame, first: date, last: date, cfg: Config, entity: Sequence[str] = ("member_id",), chunk: str | None = "local_date"
+) -> DataFrame:
     """The earned-points flag of every hour as each daily cutoff saw it.
 
-    ``hourly`` must hold every row any cutoff in the range sees, i.e. be
+    ``history`` must hold every row any cutoff in the range sees, i.e. be
     built with the lookback of ``first``.  Earned points of an hour do not
-    depend on the cutoff, so each cutoff's history is the replicated rows of
-    its window; scoring runs per (cutoff, member) with the usual day chunks.
+    depend on the cutoff, and flags look only backwards, so each different
+    history is scored once, where its rows already are, and its flags are
+    repeated for the cutoffs in the last step.
     """
     sig = signal_for("earn_points")
-    rows = cutoff_replicas(
-        hourly.select("hour_ts", "local_hour_ts", "local_date", "member_id", *DIMS, "earn_points"),
-        first,
-        last,
-        cfg.lookback_days,
-    ).repartition("as_of_date", "member_id", "local_date")
-    entity = ["as_of_date", "member_id"]
-    scored = with_zscores(rows, [sig], cfg, entity=entity)
-    flagged = with_flags(scored, [sig], cfg, entity=entity)
-    return flagged.select("as_of_date", "local_hour_ts", "member_id", *DIMS, "earn_points_flag")
+    rows = history.select("hour_ts", "local_hour_ts", *dict.fromkeys(["local_date", *entity, *([chunk] if chunk else [])]), *DIMS, "earn_points")
+    if chunk is None:
+        own = Window.partitionBy(*entity)
+        rows = rows.withColumn("_starts", _history_starts(first, last, cfg.lookback_days, lambda c: c.over(own)))
+    else:
+        starts = rows.groupBy(*entity).agg(_history_starts(first, last, cfg.lookback_days, lambda c: c).alias("_starts"))
+        rows = rows.join(F.broadcast(starts), list(entity))
+    rows = rows.select("*", F.inline("_starts")).drop("_starts")
+    d = F.col("hour_ts").cast("date")
+    rows = rows.withColumn("from", F.greatest("from", F.date_add(d, 1))).where((d >= F.col("begin")) & (F.col("from") <= F.col("to")))
+    by = {"entity": ["begin", *entity], "chunk": chunk}
+    flagged = with_flags(with_zscores(rows, [sig], cfg, **by), [sig], cfg, **by)
+    cutoffs = F.explode(F.sequence("from", "to")).alias("as_of_date")
+    return flagged.select(cutoffs, "local_hour_ts", "member_id", *DIMS, "earn_points_flag")
 
 
 def report_refresh_diff(before: DataFrame, after: DataFrame, key: list[str], compared: list[str]) -> DataFrame:

@@ -676,7 +676,7 @@ def flag_stability_backfill(
     first = first or date(2026, 7, 5)
     last = last or REPORT_AS_OF.date()
     p = pipeline(spark, data_dir, first, signals=(signal_for("earn_points"),))
-    return monitoring.flag_stability_backfill(p.hourly, first, last, p.cfg)
+    return p.of_histories(lambda rows, **by: monitoring.flag_stability_backfill(rows, first, last, p.cfg, **by))
 
 
 def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -128,7 +128,7 @@ class Pipeline:
         """The 21 hourly columns."""
         return self.history.select(*hourly.HOURLY_COLUMNS)
 
-    def _of_histories(self, step: Callable[..., DataFrame]) -> DataFrame:
+    def of_histories(self, step: Callable[..., DataFrame]) -> DataFrame:
         """``step`` over the short histories, each whole, and over those split by day.
 
         Nothing is computed across members, so the two meet only in the result.
@@ -145,22 +145,22 @@ class Pipeline:
 
     @cached_property
     def zscores(self) -> DataFrame:
-        return self._of_histories(self._zscores)
+        return self.of_histories(self._zscores)
 
     @cached_property
     def scored(self) -> DataFrame:
         """Hourly rows with the twelve z-scores and flags."""
-        return self._of_histories(self._scored)
+        return self.of_histories(self._scored)
 
     def flagged_at(self, thresholds: Sequence[float]) -> DataFrame:
         """Hourly rows with each signal's flags at every threshold."""
-        return self._of_histories(
+        return self.of_histories(
             lambda rows, **by: scoring.with_flags(self._zscores(rows, **by), self.cfg.signals, self.cfg, thresholds=thresholds, **by)
         )
 
     def _shown(self, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The scored rows, finished per member, that the lookback shows."""
-        return filters.local_lookback(self._of_histories(lambda rows, **by: finish(self._scored(rows, **by))), self.cfg)
+        return filters.local_lookback(self.of_histories(lambda rows, **by: finish(self._scored(rows, **by))), self.cfg)
 
     @cached_property
     def counted(self) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from builders import ids, ledger
 from conftest import rows_of
 from ledgerwatch.config import DIMS, signal_for
 from ledgerwatch.functions import local_date, shift_hours
 from ledgerwatch.operators import filters, monitoring
 from ledgerwatch.config import Config
 from ledgerwatch.plans import jobs
+from ledgerwatch.plans.pipeline import Pipeline
 
 KEY = ["local_hour_ts", "member_id", *DIMS]
 
@@ -35,6 +37,19 @@ def test_backfill_equals_a_report_run_at_each_cutoff(spark, sf0001):
     assert flagged > 0
 
 
+def test_backfill_scores_each_different_history_once(spark):
+    # One member, active on two days; 30 cutoffs see both, 2 only the second.
+    rows = [{"ts": datetime(2024, 1, day, 8 + h), "points": 10 + h * h} for day in (1, 3) for h in range(8)]
+    first, last = date(2024, 3, 1), date(2024, 4, 1)
+    for busy in (1000, 1):
+        p = Pipeline(ledger(spark, rows), ids(spark, []), Config(as_of=first), checkpoint=False, busy=busy)
+        out = p.of_histories(lambda rows, **by: monitoring.flag_stability_backfill(rows, first, last, p.cfg, **by))
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("sequence(") < plan.index("Window")  # repeated after scoring, not before
+        days = {r["as_of_date"]: r["count"] for r in out.groupBy("as_of_date").count().collect()}
+        assert days == {first + timedelta(days=i): 16 if i < 30 else 8 for i in range(32)}
+
+
 def test_refresh_diff_of_a_run_with_itself_is_empty(spark, sf0001):
     from ledgerwatch.operators import attach, hourly, monitoring
 

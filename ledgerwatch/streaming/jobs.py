@@ -14,6 +14,10 @@ delivery can change rows far from its own hour.  Each micro-batch therefore:
    batch operators, and writes it as their newest version, so a member without
    rows left disappears from the view.
 
+A micro-batch costs as much as the history of the members it touches, and a few
+hours of deliveries touch most members.  So a run takes everything that has
+arrived in one micro-batch, unless it is told to take only some files at a time.
+
 The stream's checkpoint and all tables live under one root in the cluster's
 shared checkpoint folder, so a restarted query resumes where it stopped.
 """
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from ..config import Config
 from ..operators import events, ledger
 from ..operators.velocity import with_rapid_flag
-from ..plans.pipeline import Pipeline
+from ..plans.pipeline import Pipeline, materialize
 from ..session import checkpoint_root, tune
 from ..sources import Export
 from ..sources.schemas import LEDGER
@@ -48,9 +52,11 @@ def stream_root(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "ledgerwatch-streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def ledger_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw ledger of an export folder, stored as files or folders, read as a stream."""
-    stream = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(LEDGER)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
     return stream.parquet(f"{data_dir}/point_transactions*.parquet")
 
 
@@ -61,7 +67,9 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def current_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def current_state_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Maintain the current ledger (latest delivery per id) from the stream.
 
     Every micro-batch is added to the delivery log, and the table reads as the
@@ -75,7 +83,7 @@ def current_state_stream(spark: SparkSession, data_dir: str, root: str | None =
     def add(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(log)
 
-    _run(ledger_stream(spark, data_dir).writeStream.foreachBatch(add), os.path.join(root, "checkpoint"))
+    _run(ledger_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(add), os.path.join(root, "checkpoint"))
     return ledger.current_state(spark.read.schema(LEDGER).parquet(log))
 
 
@@ -93,7 +101,9 @@ def _of(keys: DataFrame, path: str, key: str) -> DataFrame:
     return log.where(F.col("part").isin(parts)).join(keys, key, "left_semi").drop("part")
 
 
-def refresh_stream(spark: SparkSession, data_dir: str, view: View, name: str, root: str | None = None) -> DataFrame:
+def refresh_stream(
+    spark: SparkSession, data_dir: str, view: View, name: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep ``view(current_ledger_part, identifications)`` current per member.
 
     ``view`` maps a current ledger restricted to some members to the view's
@@ -112,10 +122,10 @@ def refresh_stream(spark: SparkSession, data_dir: str, view: View, name: str, ro
         _add(ledger.current_state(known).join(booked, "id"), by_member, "owner")
         owners = booked.select("owner").distinct()
         touched = owners.withColumnRenamed("owner", "member_id")
-        current = ledger.current_state(_of(owners, by_member, "owner")).join(touched, "member_id", "left_semi")
+        current = saved(ledger.current_state(_of(owners, by_member, "owner")).join(touched, "member_id", "left_semi"))
         write_version(view(current, ids), touched, out, batch_id)
 
-    _run(ledger_stream(spark, data_dir).writeStream.foreachBatch(refresh), os.path.join(root, "checkpoint"))
+    _run(ledger_stream(spark, data_dir, files_per_batch).writeStream.foreachBatch(refresh), os.path.join(root, "checkpoint"))
     return read_newest(spark, out, ["member_id"])
 
 
@@ -126,8 +136,8 @@ def hourly_view(current: DataFrame, ids: DataFrame) -> DataFrame:
 
 def rapid_view(current: DataFrame, ids: DataFrame) -> DataFrame:
     """Rapid-transaction marks of every activity event, every date kept."""
-    p = Pipeline(current, ids, Config.uncut(), checkpoint=False)
-    return with_rapid_flag(p.activity_events).select(*events.EVENT_KEY, "rapid_flag")
+    p = Pipeline(current, ids, Config.uncut())
+    return with_rapid_flag(materialize(p.activity_events)).select(*events.EVENT_KEY, "rapid_flag")
 
 
 def flags_view(current: DataFrame, ids: DataFrame) -> DataFrame:
@@ -139,26 +149,34 @@ def flags_view(current: DataFrame, ids: DataFrame) -> DataFrame:
     return p.scored.select(*SCORE_KEY, *FLAG_COLUMNS)
 
 
-def ledger_current_state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def ledger_current_state_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the current-ledger stream over the export's ledger; read its table."""
-    return current_state_stream(spark, data_dir, root)
+    return current_state_stream(spark, data_dir, root, files_per_batch)
 
 
-def hourly_activity_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def hourly_activity_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the hourly-activity stream over the export's ledger; read its table."""
     from ..operators.hourly import HOURLY_COLUMNS
 
-    return refresh_stream(spark, data_dir, hourly_view, "hourly", root).select(*HOURLY_COLUMNS)
+    return refresh_stream(spark, data_dir, hourly_view, "hourly", root, files_per_batch).select(*HOURLY_COLUMNS)
 
 
-def rapid_transactions_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def rapid_transactions_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the rapid-transaction stream over the export's ledger; read its table."""
-    return refresh_stream(spark, data_dir, rapid_view, "rapid", root).select(*events.EVENT_KEY, "rapid_flag")
+    return refresh_stream(spark, data_dir, rapid_view, "rapid", root, files_per_batch).select(*events.EVENT_KEY, "rapid_flag")
 
 
-def anomaly_flags_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def anomaly_flags_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the flag stream over the export's ledger; read the maintained flags."""
     from ..config import FLAG_COLUMNS
     from ..plans.jobs import SCORE_KEY
 
-    return refresh_stream(spark, data_dir, flags_view, "flags", root).select(*SCORE_KEY, *FLAG_COLUMNS)
+    return refresh_stream(spark, data_dir, flags_view, "flags", root, files_per_batch).select(*SCORE_KEY, *FLAG_COLUMNS)

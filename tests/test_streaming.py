@@ -53,22 +53,22 @@ def same(got, want):
 
 def test_current_state_stream_equals_batch_merge(spark, sf0001, arrivals):
     current, _ = batch_inputs(spark, sf0001)
-    same(streams.ledger_current_state_stream(spark, arrivals), current.select(*LEDGER_COLUMNS))
+    same(streams.ledger_current_state_stream(spark, arrivals, files_per_batch=1), current.select(*LEDGER_COLUMNS))
 
 
 def test_hourly_stream_equals_batch_hourly(spark, sf0001, arrivals):
     current, ids = batch_inputs(spark, sf0001)
-    same(streams.hourly_activity_stream(spark, arrivals), streams.hourly_view(current, ids))
+    same(streams.hourly_activity_stream(spark, arrivals, files_per_batch=1), streams.hourly_view(current, ids))
 
 
 def test_rapid_stream_equals_batch_marks(spark, sf0001, arrivals):
     current, ids = batch_inputs(spark, sf0001)
-    same(streams.rapid_transactions_stream(spark, arrivals), streams.rapid_view(current, ids))
+    same(streams.rapid_transactions_stream(spark, arrivals, files_per_batch=1), streams.rapid_view(current, ids))
 
 
 def test_flag_stream_equals_batch_flags(spark, sf0001, arrivals):
     current, ids = batch_inputs(spark, sf0001)
-    same(streams.anomaly_flags_stream(spark, arrivals), streams.flags_view(current, ids))
+    same(streams.anomaly_flags_stream(spark, arrivals, files_per_batch=1), streams.flags_view(current, ids))
 
 
 def test_small_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
@@ -78,3 +78,14 @@ def test_small_batch_reads_only_the_parts_of_its_keys(spark, tmp_path):
     assert [r["id"] for r in found.collect()] == [7]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "part#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_run_takes_all_arrived_files_in_one_batch(spark, tmp_path):
+    # Every file names the same member, whose history each batch computes anew.
+    for i in range(4):
+        rows = deliveries(spark, [{"id": i, "ts": f"2026-09-01 1{i}:00:00"}])
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "point_transactions.parquet"))
+    ids(spark, []).write.parquet(str(tmp_path / "transaction_id_types.parquet"))
+    root = str(tmp_path / "stream")
+    assert streams.hourly_activity_stream(spark, str(tmp_path), root).count() == 4
+    assert spark.read.parquet(f"{root}/view/keys").select("version").distinct().count() == 1

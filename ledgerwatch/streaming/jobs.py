@@ -131,7 +131,7 @@ def refresh_stream(
 
 def hourly_view(current: DataFrame, ids: DataFrame) -> DataFrame:
     """Hourly activity with every date kept."""
-    return Pipeline(current, ids, Config.uncut(), checkpoint=False).hourly
+    return Pipeline(current, ids, Config.uncut()).hourly
 
 
 def rapid_view(current: DataFrame, ids: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ HOURLY_COLUMNS = ("hour_ts", "local_hour_ts", "local_date", "member_id", *DIMS,
 PART = "part_local_date"
 
 # Transactions from which on a member is busy: more than one task should take.
-BUSY = 500_000
+BUSY = 100_000
 
 # Event columns carried through the merge besides the measures:
 # the within-minute off-hours count is weighted like a measure, the rest not.

@@ -76,6 +76,9 @@ def identification_counts(ids: DataFrame) -> DataFrame:
 
 
 def with_id_counts(activity: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the identification counts, unless ``activity`` has them already."""
+    if "id_matches" in activity.columns:
+        return activity
     counts = identification_counts(ids).withColumnRenamed("member_id", "_mid")
     joined = activity.join(
         counts, (F.col("id") == F.col("transaction_id")) & (F.col("member_id") == F.col("_mid")), "left"

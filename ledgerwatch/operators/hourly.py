@@ -10,6 +10,7 @@ from the member's earlier minutes and parts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -53,8 +54,8 @@ HOURLY_COLUMNS = ("hour_ts", "local_hour_ts", "local_date", "member_id", *DIMS,
 # busy member, null for the others, whose history is one part.
 PART = "part_local_date"
 
-# Transactions from which on a member is busy: more than one task should take.
-BUSY = 100_000
+# Transactions from which on a member is busy: more than one task should score.
+BUSY = 500_000
 
 # Event columns carried through the merge besides the measures:
 # the within-minute off-hours count is weighted like a measure, the rest not.
@@ -188,23 +189,25 @@ def minute_sums(merged: DataFrame, cfg: Config, extra_keys: tuple[str, ...] = ()
     return local_lookback(local, cfg)
 
 
-def busy_members(transactions: DataFrame, busy: int = BUSY) -> DataFrame:
-    """Members with at least ``busy`` transactions: few, however large the ledger."""
+def busy_members(transactions: DataFrame, busy: int = BUSY) -> list[int]:
+    """Members with at least ``busy`` transactions: at most one for each ``busy`` rows."""
     counts = transactions.groupBy("member_id").agg(F.count(F.lit(1)).alias("_transactions"))
-    return counts.where(F.col("_transactions") >= busy).select("member_id", F.lit(True).alias("_busy"))
+    return [r[0] for r in counts.where(F.col("_transactions") >= busy).select("member_id").collect()]
 
 
-def with_parts(minutes: DataFrame, busy: DataFrame) -> DataFrame:
-    """Add ``part_local_date`` and partition by member and part.
+def with_parts(minutes: DataFrame, busy: Sequence[int]) -> DataFrame:
+    """Add ``part_local_date`` and partition by member and, if anyone is busy, by part.
 
     A busy member's history is spread over many tasks day by day; any other
     fits in one task, which saves a summary per member and day.
     """
-    marked = minutes.join(F.broadcast(busy), "member_id", "left")
-    return marked.withColumn(PART, F.when(F.col("_busy"), F.col("local_date"))).drop("_busy").repartition("member_id", PART)
+    if not busy:
+        return minutes.withColumn(PART, F.lit(None).cast("date")).repartition("member_id")
+    part = F.when(F.col("member_id").isin(list(busy)), F.col("local_date"))
+    return minutes.withColumn(PART, part).repartition("member_id", PART)
 
 
-def _offhour_part(minutes: DataFrame, cfg: Config, part: str) -> DataFrame:
+def _offhour_part(minutes: DataFrame, cfg: Config, part: str, split: bool) -> DataFrame:
     """``minutes`` with ``offhour_earn_count``: what each row adds to its hour's count.
 
     ``running`` mode: each event contributes its running count of the
@@ -220,20 +223,23 @@ def _offhour_part(minutes: DataFrame, cfg: Config, part: str) -> DataFrame:
         Window.partitionBy("member_id", part).orderBy(minute_index).rangeBetween(Window.unboundedPreceding, -1)
     )
     with_here = minutes.withColumn("_oh_here", F.coalesce(F.sum("_oh_events").over(earlier_minutes), F.lit(0)))
-    with_parts_before = running_total(with_here, ["member_id"], part, "_oh_events", name="_oh_parts")
-    before = F.col("_oh_here") + F.col("_oh_parts")
-    return with_parts_before.withColumn("offhour_earn_count", F.col("_oh_within_sum") + before * F.col("_w_sum"))
+    before = F.col("_oh_here")
+    if split:
+        with_here = running_total(with_here, ["member_id"], part, "_oh_events", name="_oh_parts")
+        before = before + F.col("_oh_parts")
+    return with_here.withColumn("offhour_earn_count", F.col("_oh_within_sum") + before * F.col("_w_sum"))
 
 
-def hours_of_minutes(minutes: DataFrame, cfg: Config, part: str = "local_date") -> DataFrame:
+def hours_of_minutes(minutes: DataFrame, cfg: Config, part: str = "local_date", split: bool = True) -> DataFrame:
     """Sum the rows of :func:`minute_sums` per stored hour: the 21 hourly columns.
 
     Measures are null when every input is null, so an expiry-only hour has
-    null counts.  ``part`` names the column that splits a member's history.
+    null counts.  ``part`` names the column that splits a member's history;
+    without ``split``, every history is one part, and ``minutes`` is read once.
     """
     extra = [c for c in minutes.columns if c not in (*HOURLY_COLUMNS, "minute_ts") and not c.startswith("_")]
     keys = [c for c in HOURLY_COLUMNS if c not in HOURLY_MEASURES]
-    hours = _offhour_part(minutes, cfg, part).groupBy(*keys, *extra).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES])
+    hours = _offhour_part(minutes, cfg, part, split).groupBy(*keys, *extra).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES])
     return hours.select(*HOURLY_COLUMNS, *extra)
 
 

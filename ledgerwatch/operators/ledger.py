@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import to_datetime
@@ -38,3 +38,21 @@ def as_known_at(raw: DataFrame, as_of: datetime | date | str) -> DataFrame:
     """The current ledger as it stood at ``as_of``: later deliveries unseen."""
     cutoff = ntz_literal(to_datetime(as_of))
     return current_state(raw.where(F.col("ingested_at") <= cutoff))
+
+
+def with_replacements(raw: DataFrame) -> DataFrame:
+    """Deliveries with ``replaced_at``: when the id's next delivery arrived, null for its latest.
+
+    One pass over the deliveries that serves :func:`standing_at` for any number of
+    past dates.  A copy is replaced by the next one at its own arrival.
+    """
+    rest = [c for c in raw.columns if c not in ("id", "ingested_at")]
+    deliveries = Window.partitionBy("id").orderBy("ingested_at", *rest)
+    return raw.withColumn("replaced_at", F.lead("ingested_at").over(deliveries))
+
+
+def standing_at(deliveries: DataFrame, as_of: datetime | date | str) -> DataFrame:
+    """The rows of :func:`as_known_at`, picked from those of :func:`with_replacements`."""
+    cutoff = ntz_literal(to_datetime(as_of))
+    replaced_later = F.col("replaced_at").isNull() | (F.col("replaced_at") > cutoff)
+    return deliveries.where((F.col("ingested_at") <= cutoff) & replaced_later).drop("replaced_at")

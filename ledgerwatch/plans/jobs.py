@@ -7,6 +7,7 @@ consumers rely on.  Scoring jobs compute and checkpoint their hourly rows first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -675,7 +676,10 @@ def flag_stability_backfill(
 
     first = first or date(2026, 7, 5)
     last = last or REPORT_AS_OF.date()
-    p = pipeline(spark, data_dir, first, signals=(signal_for("earn_points"),))
+    ex = _export(spark, data_dir)
+    cfg = _config(first, signals=(signal_for("earn_points"),))
+    # Cutoffs that see different histories each score one, so a task can take fewer transactions.
+    p = Pipeline.from_raw(ex.ledger(), ex.identifications(), cfg, busy=100_000)
     return p.of_histories(lambda rows, **by: monitoring.flag_stability_backfill(rows, first, last, p.cfg, **by))
 
 
@@ -692,15 +696,27 @@ def report_refresh_diff(spark: SparkSession, data_dir: str, as_of: AsOf = None)
     today = _config(as_of).as_of_ts
     yesterday = today - timedelta(days=1)
     ex = _export(spark, data_dir)
-    runs = [
-        Pipeline.known_at(ex.ledger(), ex.identifications(), _config(d, flag_attach="own_row")).report
-        for d in (yesterday, today)
-    ]
+    runs = [p.report for p in _past_runs(ex, [_config(d, flag_attach="own_row") for d in (yesterday, today)])]
     key = list(hourly.HOURLY_KEY)
     compared = [c for c in attach.REPORT_COLUMNS if c not in key and c not in ("local_hour_ts", "local_date")]
     return monitoring.report_refresh_diff(runs[0], runs[1], key, compared)
 
 
+def _past_runs(ex: Export, cfgs: Sequence[Config]) -> Iterator[Pipeline]:
+    """One pipeline per configuration, earliest first, each seeing the deliveries that had arrived by its ``as_of``.
+
+    Deliveries are ordered and matched to their identifications once for all runs.
+    """
+    from ..tables import saved
+
+    raw = ledger.scorable(ex.ledger())
+    busy = hourly.busy_members(raw)
+    posted = filters.lookback(filters.posted(ledger.with_replacements(raw)), cfgs[0])
+    deliveries = saved(events.with_id_counts(posted, ex.identifications()))
+    for cfg in cfgs:
+        yield Pipeline(ledger.standing_at(deliveries, cfg.as_of_ts), ex.identifications(), cfg, busy=busy)
+
+
 # Alerts ------------------------------------------------------------------------
 
 
@@ -747,17 +763,14 @@ def nightly_alert_feed(
     from ..session import checkpoint_root
 
     ex = _export(spark, data_dir)
-    raw = ledger.scorable(ex.ledger())
     last_run = last_run or REPORT_AS_OF.date()
     first = last_run - timedelta(days=nights - 1)
     root = root or f"{checkpoint_root(spark)}/alert-feed-{uuid4().hex}"
     published = last_night(spark, root)
     night = published + timedelta(days=1) if published else first
-    while night <= last_run:
-        cfg = Config.corrected(as_of=night)
-        known = Pipeline.known_at(raw, ex.identifications(), cfg)
-        publish_night(spark, root, known.report, cfg)
-        night += timedelta(days=1)
+    cfgs = [Config.corrected(as_of=night + timedelta(days=i)) for i in range((last_run - night).days + 1)]
+    for known in _past_runs(ex, cfgs) if cfgs else ():
+        publish_night(spark, root, known.report, known.cfg)
     return alert_feed(spark, root).where(F.col("run_date").between(F.lit(first), F.lit(last_run)))
 
 

@@ -62,15 +62,17 @@ class Pipeline:
         cfg: Config | None = None,
         checkpoint: bool = True,
         deliveries: DataFrame | None = None,
-        busy: int = hourly.BUSY,
+        busy: int | list[int] = hourly.BUSY,
     ):
         """``deliveries``, if given, tell who is busy without merging the ledger for it;
-        ``busy`` is the number of them from which on a member's history is split by day."""
+        ``busy`` is the number of them from which on a member's history is split by day,
+        or names the members whose history is."""
         self.cfg = cfg or Config()
         self.ledger = current_ledger
         self.ids = identifications
         self.checkpoint = checkpoint
-        self.busy = hourly.busy_members(current_ledger if deliveries is None else deliveries, busy)
+        self.deliveries = current_ledger if deliveries is None else deliveries
+        self.busy_from = busy
 
     @classmethod
     def from_raw(cls, raw_ledger: DataFrame, identifications: DataFrame, cfg: Config | None = None, **kw) -> "Pipeline":
@@ -83,6 +85,13 @@ class Pipeline:
         known = ledger.as_known_at(ledger.scorable(raw_ledger), cfg.as_of_ts)
         return cls(known, identifications, cfg, deliveries=raw_ledger, **kw)
 
+    @cached_property
+    def busy(self) -> list[int]:
+        """The members whose history is split by day."""
+        if isinstance(self.busy_from, int):
+            return hourly.busy_members(self.deliveries, self.busy_from)
+        return self.busy_from
+
     @cached_property
     def activity(self) -> DataFrame:
         return filters.eligible_activity(self.ledger, self.cfg)
@@ -111,11 +120,12 @@ class Pipeline:
         Where the off-hours count runs on from part to part, the sums per minute
         are kept meanwhile, as that pass reads them twice.
         """
+        split = bool(self.busy)
         minutes = hourly.with_parts(hourly.minute_sums(self.merged, self.cfg), self.busy)
         if not self.checkpoint:
-            return hourly.hours_of_minutes(minutes, self.cfg, hourly.PART)
-        if self.cfg.offhour_earn == "per_hour":
-            return materialize(hourly.hours_of_minutes(minutes, self.cfg, hourly.PART))
+            return hourly.hours_of_minutes(minutes, self.cfg, hourly.PART, split)
+        if self.cfg.offhour_earn == "per_hour" or not split:
+            return materialize(hourly.hours_of_minutes(minutes, self.cfg, hourly.PART, split))
         with static_partitioning(minutes.sparkSession):
             kept = minutes.persist()
             try:
@@ -132,7 +142,10 @@ class Pipeline:
         """``step`` over the short histories, each whole, and over those split by day.
 
         Nothing is computed across members, so the two meet only in the result.
+        Splitting costs several passes, so it is left out where nobody is busy.
         """
+        if not self.busy:
+            return step(self.history, entity=("member_id", hourly.PART), chunk=None)
         split = F.col(hourly.PART).isNotNull()
         whole = step(self.history.where(~split), entity=("member_id", hourly.PART), chunk=None)
         return whole.unionByName(step(self.history.where(split), entity=("member_id",), chunk=hourly.PART))

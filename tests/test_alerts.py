@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import ids, ledger
 from ledgerwatch.config import FLAG_COLUMNS, Config
 from ledgerwatch.operators import alerts, links
-from ledgerwatch.operators.ledger import as_known_at, current_state
+from ledgerwatch.operators.ledger import as_known_at, current_state, standing_at, with_replacements
 from ledgerwatch.plans.pipeline import Pipeline
 
 HOURS = "member_id long, local_date date, local_hour_ts timestamp_ntz, location_id int, earn_points long, redeem_points long"
@@ -99,3 +99,17 @@ def test_groups_equal_a_union_find(spark):
     rows = ids(spark, [(i, m, 1) for i, m in named + named[:50]])
     assert {tuple(r) for r in links.linked_member_groups(current, rows).collect()} == want
     assert links.linked_member_groups(current, rows.limit(0)).count() == 0
+
+
+def test_one_pass_over_deliveries_serves_every_past_date(spark):
+    """Made-up deliveries: copies, a correction of status and member, and one that comes late."""
+    first, second, late = (datetime(2026, 9, d, 8) for d in (1, 3, 5))
+    rows = [{"id": 1, "ts": first}, {"id": 1, "ts": first}, {"id": 2, "ts": first, "status": None}]
+    rows += [{"id": 1, "ts": first, "member_id": 2, "status": 2, "ingested_at": second}] * 2
+    rows += [{"id": 3, "ts": first, "ingested_at": late}, {"id": 2, "ts": first, "ingested_at": late}]
+    raw = ledger(spark, rows)
+    deliveries = with_replacements(raw)
+    for as_of, known in (("2026-09-01", 0), ("2026-09-02", 2), (second, 2), ("2026-09-04", 2), ("2026-09-06", 3)):
+        standing = sorted(map(str, standing_at(deliveries, as_of).select(*raw.columns).collect()))
+        assert standing == sorted(map(str, as_known_at(raw, as_of).select(*raw.columns).collect()))
+        assert len(standing) == known

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from builders import pipeline
 from ledgerwatch.operators.velocity import with_rapid_flag
 from ledgerwatch.plans import jobs
-from ledgerwatch.plans.pipeline import static_partitioning
+from ledgerwatch.plans.pipeline import Pipeline, static_partitioning
 
 
 def plan_of(df) -> str:
@@ -63,12 +63,18 @@ def test_scoring_windows_never_partition_by_member_alone(spark, sf0001):
 
 
 def test_scoring_pass_reuses_the_checkpointed_partitioning(spark, sf0001):
-    # The hourly rows are checkpointed hash-partitioned by (member_id,
-    # local_date); a scoring pass over them shuffles only its per-day summary
-    # table: once by member for the earlier-days window, once back for the join.
+    # The hourly rows are checkpointed hash-partitioned by member; where nobody is
+    # busy, no history is split, and a scoring pass over them shuffles nothing.
     p = jobs.pipeline(spark, sf0001)
-    plan = plan_of(p.zscores)
-    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan)
+    assert re.findall(r"Exchange (\w+)\(([^)]*)\)", plan_of(p.scored)) == []
+
+
+def test_scoring_pass_over_split_histories_shuffles_only_day_summaries(spark, sf0001):
+    # They are partitioned by member and day, and the per-day summary table is
+    # shuffled once by member for the earlier-days window, once back for the join.
+    p = jobs.pipeline(spark, sf0001)
+    busy = Pipeline(p.ledger, p.ids, p.cfg, busy=[42])
+    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)\)", plan_of(busy.zscores))
     assert len(exchanges) == 2, exchanges
 
 

@@ -10,7 +10,7 @@ shuffled once after the identification join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import BARCODE, EARN, EXPIRE, PHONE, REDEEM, Config
@@ -67,8 +67,10 @@ def identification_counts(ids: DataFrame) -> DataFrame:
     Attaching these counts instead of the rows themselves gives the same
     channel sums as the row-multiplying join, keeps one row per transaction
     through the big shuffle, and lets per-transaction counts stay exact.
+    The rows are shuffled by transaction alone, as the merged ledger is, so
+    the join after the counting needs no second shuffle.
     """
-    return ids.groupBy("transaction_id", "member_id").agg(
+    return ids.repartition("transaction_id").groupBy("transaction_id", "member_id").agg(
         F.count(F.lit(1)).alias("id_matches"),
         F.count_if(F.col("id_type_id") == PHONE).alias("id_phone"),
         F.count_if(F.col("id_type_id") == BARCODE).alias("id_barcode"),
@@ -108,6 +110,15 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
     running count where a caller needs it per event.
     """
     tx = partition_by_member_minute(with_id_counts(activity, ids))
+    return mark_offhour_within(_per_event(tx, _activity_measures(cfg)), cfg)
+
+
+def _per_event(tx: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    keys = ("member_id", "minute_ts", "hour_ts", *(k for k in EVENT_KEY if k != "member_id"))
+    return tx.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
+
+
+def _activity_measures(cfg: Config) -> dict[str, Column]:
     earn = F.col("transaction_type_id") == EARN
     redeem = F.col("transaction_type_id") == REDEEM
     off = is_off_hours("ts", cfg.off_hours)
@@ -115,21 +126,28 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
     points = F.col("points")
     has_id = F.col("id").isNotNull()
     has_points = points.isNotNull()
-    events = tx.groupBy("member_id", "minute_ts", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
-        _count(earn & has_id, rows).alias("earn_count"),
-        _count(earn & has_points, F.col("id_phone")).alias("phone_count"),
-        _count(earn & has_points, F.col("id_barcode")).alias("barcode_count"),
-        F.sum(F.when(earn, points * rows)).alias("earn_points"),
-        F.sum(F.when(earn & (F.col("id_phone") > 0), points * F.col("id_phone"))).alias("phone_points"),
-        F.sum(F.when(earn & (F.col("id_barcode") > 0), points * F.col("id_barcode"))).alias("barcode_points"),
-        _count(redeem & has_id, rows).alias("redeem_count"),
-        F.sum(F.when(redeem, points * rows)).alias("redeem_points"),
-        _count(redeem & off, rows).alias("offhour_redeem_count"),
-        _count(earn, rows).alias("context_earn_count"),
-        _count(redeem, rows).alias("context_redeem_count"),
-        F.count_if(earn & off).cast("long").alias("offhour_earn_tx"),
-    )
-    return mark_offhour_within(events, cfg)
+    return {
+        "earn_count": _count(earn & has_id, rows),
+        "phone_count": _count(earn & has_points, F.col("id_phone")),
+        "barcode_count": _count(earn & has_points, F.col("id_barcode")),
+        "earn_points": F.sum(F.when(earn, points * rows)),
+        "phone_points": F.sum(F.when(earn & (F.col("id_phone") > 0), points * F.col("id_phone"))),
+        "barcode_points": F.sum(F.when(earn & (F.col("id_barcode") > 0), points * F.col("id_barcode"))),
+        "redeem_count": _count(redeem & has_id, rows),
+        "redeem_points": F.sum(F.when(redeem, points * rows)),
+        "offhour_redeem_count": _count(redeem & off, rows),
+        "context_earn_count": _count(earn, rows),
+        "context_redeem_count": _count(redeem, rows),
+        "offhour_earn_tx": F.count_if(earn & off).cast("long"),
+    }
+
+
+def _expiry_measures() -> dict[str, Column]:
+    is_expiry = F.col("transaction_type_id") == EXPIRE
+    return {
+        "expired_points": F.sum(F.when(is_expiry, F.col("points"))),
+        "expired_count": F.count(F.when(is_expiry, F.col("id"))),
+    }
 
 
 def mark_offhour_within(events: DataFrame, cfg: Config) -> DataFrame:
@@ -162,9 +180,22 @@ def with_offhour_running(events: DataFrame) -> DataFrame:
 
 def expiry_events(expiries: DataFrame) -> DataFrame:
     """Posted expiries grouped to the event grain: expired points and count."""
-    x = partition_by_member_minute(expiries)
+    return _per_event(partition_by_member_minute(expiries), _expiry_measures())
+
+
+def all_events(transactions: DataFrame, ids: DataFrame, cfg: Config) -> DataFrame:
+    """The rows of :func:`activity_events` and :func:`expiry_events` in one frame.
+
+    ``is_expiry`` tells them apart; each kind has nulls in the other's columns.
+    The ledger is merged and shuffled once for both.
+    """
+    tx = partition_by_member_minute(with_id_counts(transactions, ids))
+    activity, expiry = _activity_measures(cfg), _expiry_measures()
+    marked = mark_offhour_within(_per_event(tx, activity | expiry), cfg)
     is_expiry = F.col("transaction_type_id") == EXPIRE
-    return x.groupBy("member_id", "minute_ts", "hour_ts", *[k for k in EVENT_KEY if k != "member_id"]).agg(
-        F.sum(F.when(is_expiry, F.col("points"))).alias("expired_points"),
-        F.count(F.when(is_expiry, F.col("id"))).alias("expired_count"),
+    of_activity = (*activity, "offhour_earn_event", "offhour_earn_within")
+    return marked.withColumns(
+        {c: F.when(~is_expiry, F.col(c)) for c in of_activity}
+        | {c: F.when(is_expiry, F.col(c)) for c in expiry}
+        | {"is_expiry": is_expiry}
     )

@@ -44,6 +44,12 @@ def eligible_expiries(ledger: DataFrame, cfg: Config) -> DataFrame:
     return lookback(kept, cfg)
 
 
+def eligible_events(ledger: DataFrame, cfg: Config) -> DataFrame:
+    """Posted earns, redemptions and expiries inside the lookback, as one pass."""
+    kept = ledger.where((F.col("status") == POSTED) & F.col("transaction_type_id").isin([*ACTIVITY_TYPES, EXPIRE]))
+    return lookback(kept, cfg)
+
+
 def eligible_transactions(ledger: DataFrame, cfg: Config) -> DataFrame:
     """Both branches in one frame, labelled 'activity' and 'expiry'."""
     activity = eligible_activity(ledger, cfg).withColumn("branch", F.lit("activity"))

@@ -1,6 +1,6 @@
 """Hourly grain: activity and expiry events merged and rolled up per hour.
 
-Both event frames arrive hash-partitioned by (member_id, minute_ts); the
+Events and expiries arrive hash-partitioned by (member_id, minute_ts); the
 merge and the sums per minute keep that partitioning, so neither shuffles
 again.  Minutes are then partitioned by member, and by local date as well for
 busy members (:func:`with_parts`), and summed to hours by
@@ -120,7 +120,11 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
     x = expiries.select(
         "ts", "member_id", *DIMS, "minute_ts", "hour_ts", "expired_points", "expired_count", F.lit(True).alias("_is_expiry")
     )
-    both = e.unionByName(x, allowMissingColumns=True)
+    return _weighted(e.unionByName(x, allowMissingColumns=True))
+
+
+def _weighted(both: DataFrame) -> DataFrame:
+    """:func:`instant_weighted_rows` of events and expiries that are in one frame."""
     is_event = ~F.col("_is_expiry")
     instant = Window.partitionBy("member_id", "minute_ts", "ts")
     # One entry per place with expiries at the instant.
@@ -141,9 +145,9 @@ def instant_weighted_rows(events: DataFrame, expiries: DataFrame, carry: tuple[s
     kept = kept.select(*others, F.posexplode_outer(partners).alias("_nth", "_partner"))
     paired = F.col("_partner").isNotNull()
     weight = F.when(paired, 1).otherwise(F.greatest(F.col("_n"), F.lit(1)))
-    out = {c: F.when(is_event, F.col(c) * weight) for c in e.columns if c in (*ACTIVITY_MEASURES, *_WEIGHTED_EXTRA)}
+    out = {c: F.when(is_event, F.col(c) * weight) for c in both.columns if c in (*ACTIVITY_MEASURES, *_WEIGHTED_EXTRA)}
     # Counted once per event, however many pairs it has.
-    out |= {c: F.when(F.coalesce("_nth", F.lit(0)) == 0, F.col(c)) for c in e.columns if c in _UNWEIGHTED_EXTRA}
+    out |= {c: F.when(F.coalesce("_nth", F.lit(0)) == 0, F.col(c)) for c in both.columns if c in _UNWEIGHTED_EXTRA}
     out |= {c: F.coalesce(c, f"_partner.{c}") for c in DIMS}
     for c, total in (("expired_points", "_xp"), ("expired_count", "_xc")):
         out[c] = F.when(paired, F.col(f"_partner.{c}")).when(is_event, F.col(total)).otherwise(F.col(c))
@@ -165,6 +169,14 @@ def merged_rows(events: DataFrame, expiries: DataFrame, cfg: Config, carry: tupl
     return instant_weighted_rows(events, expiries, carry)
 
 
+def merged_events(both: DataFrame, cfg: Config) -> DataFrame:
+    """:func:`merged_rows` of the events and expiries of :func:`.events.all_events`."""
+    rows = _event_side(both, ("expired_points", "expired_count", "is_expiry")).withColumnRenamed("is_expiry", "_is_expiry")
+    if cfg.expiry_merge == "union":
+        return rows.withColumn("_w", F.when(~F.col("_is_expiry"), F.lit(1).cast("long"))).drop("_is_expiry")
+    return _weighted(rows)
+
+
 def _sum(c: str) -> F.Column:
     return F.sum(c).cast("long")
 

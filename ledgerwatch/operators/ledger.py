@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..config import to_datetime
@@ -15,21 +16,26 @@ from ..sources.schemas import LEDGER_COLUMNS
 def current_state(raw: DataFrame) -> DataFrame:
     """Keep, for every id, the delivery with the greatest ``ingested_at``.
 
-    Deliveries equal in id and ingested_at are copies, so the struct maximum
-    (ingested_at first) picks one of them deterministically.  A later delivery
-    wins even when it carries a null status.  The aggregation is keyed by id
-    only, which spreads evenly however skewed members or locations are, and
-    combines repeated deliveries before the shuffle.
+    Deliveries equal in id and ingested_at are copies, so ordering by all
+    columns picks one of them deterministically.  A later delivery wins even
+    when it carries a null status.  The window is keyed by id only, which
+    spreads evenly however skewed members or locations are.  It sorts each
+    delivery once; a grouping by the greatest row would sort before the shuffle
+    too, and few deliveries repeat an id.
     """
     columns = [c for c in LEDGER_COLUMNS if c in raw.columns]
-    rest = [c for c in columns if c not in ("id", "ingested_at")]
-    latest = raw.groupBy("id").agg(F.max(F.struct("ingested_at", *rest)).alias("_latest"))
-    return latest.select(*[F.col("id") if c == "id" else F.col(f"_latest.{c}").alias(c) for c in columns])
+    replaced = F.lead(F.lit(True)).over(_deliveries_of_an_id(columns))
+    return raw.select(*columns, replaced.alias("_replaced")).where("_replaced is null").drop("_replaced")
+
+
+def _deliveries_of_an_id(columns: Sequence[str]) -> WindowSpec:
+    """Each id's deliveries in order of arrival."""
+    return Window.partitionBy("id").orderBy("ingested_at", *(c for c in columns if c not in ("id", "ingested_at")))
 
 
 def scorable(raw: DataFrame) -> DataFrame:
     """Deliveries without receipt numbers, which no score needs and which can be
-    very long.  The merge packs all its columns into one struct, so Spark
+    very long.  The merge orders deliveries by all their columns, so Spark
     cannot leave them out by itself."""
     return raw.drop("reference_no")
 
@@ -46,9 +52,7 @@ def with_replacements(raw: DataFrame) -> DataFrame:
     One pass over the deliveries that serves :func:`standing_at` for any number of
     past dates.  A copy is replaced by the next one at its own arrival.
     """
-    rest = [c for c in raw.columns if c not in ("id", "ingested_at")]
-    deliveries = Window.partitionBy("id").orderBy("ingested_at", *rest)
-    return raw.withColumn("replaced_at", F.lead("ingested_at").over(deliveries))
+    return raw.withColumn("replaced_at", F.lead("ingested_at").over(_deliveries_of_an_id(raw.columns)))
 
 
 def standing_at(deliveries: DataFrame, as_of: datetime | date | str) -> DataFrame:

@@ -111,7 +111,9 @@ class Pipeline:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return hourly.merged_rows(self.activity_events, self.expiry_events, self.cfg)
+        """Events and expiries merged for the hourly rows, from one pass over the ledger."""
+        transactions = filters.eligible_events(self.ledger, self.cfg)
+        return hourly.merged_events(events.all_events(transactions, self.ids, self.cfg), self.cfg)
 
     @cached_property
     def history(self) -> DataFrame:

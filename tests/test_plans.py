@@ -95,6 +95,15 @@ def test_offhour_pass_reads_the_cached_rollup_without_a_shuffle(spark, sf0001):
     assert all("Exchange" not in lines[i - 1] for i in scans)
 
 
+def test_hourly_rows_merge_and_shuffle_the_ledger_once(spark, sf0001):
+    # One shuffle each: deliveries by id, identifications by transaction, and
+    # all events, expiries among them, by member and minute.
+    with static_partitioning(spark):
+        plan = plan_of(jobs.pipeline(spark, sf0001).merged)
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3, plan
+    assert plan.count("FileScan") == 2 and "ReusedExchange" not in plan
+
+
 def test_busy_hour_of_one_member_spreads_over_tasks(spark):
     """Most transactions are one card's in one hour; no task gets most of them."""
     start = datetime(2024, 1, 10, 12)

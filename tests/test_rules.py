@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import EARN, EXPIRE, REDEEM, ledger, pipeline, ts
+from conftest import rows_of
 from ledgerwatch.config import Config, Guard, Signal
 from ledgerwatch.functions import hour_floor, is_off_hours, with_local_time
-from ledgerwatch.operators import attach, events, filters, velocity
+from ledgerwatch.operators import attach, events, filters, hourly, velocity
 from ledgerwatch.operators.hourly import merge_expiries
 from ledgerwatch.operators.scoring import with_flags
 
@@ -379,3 +380,23 @@ def test_risk_ranking_counts_distinct_signals_and_shares_ranks(spark):
         (2, 2, 1, datetime(2024, 1, 6, 9), 1),
         (4, 1, 1, datetime(2024, 1, 7, 8), 3),
     ]
+
+
+@pytest.mark.parametrize("options", [{}, {"expiry_merge": "union"}, {"expiry_merge": "union", "offhour_earn": "per_hour"}])
+def test_events_and_expiries_of_one_pass_give_the_hours_of_separate_passes(spark, options):
+    rows = [
+        {"ts": "2024-01-10 23:10:00", "points": 5},
+        {"ts": "2024-01-10 23:10:00", "points": 7, "location_id": None},
+        {"ts": "2024-01-10 23:10:00", "points": -3, "type": EXPIRE, "location_id": 2},
+        {"ts": "2024-01-10 23:10:00", "points": -4, "type": EXPIRE, "location_id": 3},
+        {"ts": "2024-01-10 23:10:30", "points": -6, "type": REDEEM},
+        {"ts": "2024-01-11 08:00:00", "points": -8, "type": EXPIRE},
+        {"ts": "2024-01-11 09:00:00", "points": None},
+        {"ts": "2024-01-11 09:30:00", "points": -1, "type": EXPIRE, "status": 2},
+    ]
+    p = pipeline(spark, rows, [(1, 1, 4), (1, 1, 1), (6, 1, 4)], **options)
+    apart = hourly.merged_rows(p.activity_events, p.expiry_events, p.cfg)
+    want, got = (
+        rows_of(hourly.hours_of_minutes(hourly.minute_sums(merged, p.cfg), p.cfg).collect()) for merged in (apart, p.merged)
+    )
+    assert len(want) > 3 and got == want

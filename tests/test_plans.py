@@ -104,6 +104,12 @@ def test_hourly_rows_merge_and_shuffle_the_ledger_once(spark, sf0001):
     assert plan.count("FileScan") == 2 and "ReusedExchange" not in plan
 
 
+def test_timeline_of_flagged_members_scores_each_history_once(spark, sf0001):
+    # The scores that pick the members are kept; reading them needs no running window.
+    plan = plan_of(jobs.hourly_timeline(spark, sf0001)).lower()
+    assert "window" in plan and "unboundedpreceding$(), currentrow$()" not in plan
+
+
 def test_busy_hour_of_one_member_spreads_over_tasks(spark):
     """Most transactions are one card's in one hour; no task gets most of them."""
     start = datetime(2024, 1, 10, 12)

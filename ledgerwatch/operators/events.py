nightly_alert_feed: sum transactions to hours once for all nights

Symptom: each of the seven nights read all saved transactions again, shuffled them and summed them to hourly rows.
Evidence: over 2.8 million transactions the feed read 27.3 million rows and shuffled 1496 MB, most of it in these seven equal steps.
Fix: transactions are summed once, kept apart by the nights that see them, and stored by member; each night adds up the sums that it sees, without a shuffle. Runs whose hourly rows are not plain sums work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6109 -> 4868 s, shuffle 15.16 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 1.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 21963 -> 18192 s, shuffle 91.72 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 37.64 -> 10.90 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 520 -> 570 MB; with hot keys, at 1 GB of input CPU 7281 -> 6078 s, shuffle 15.24 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 1.79 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -113,8 +113,8 @@ def activity_events(activity: DataFrame, ids: DataFrame, cfg: Config) -> DataFra
     return mark_offhour_within(_per_event(tx, _activity_measures(cfg)), cfg)
 
 
-def _per_event(tx: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    keys = ("member_id", "minute_ts", "hour_ts", *(k for k in EVENT_KEY if k != "member_id"))
+def _per_event(tx: DataFrame, measures: dict[str, Column], extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    keys = ("member_id", "minute_ts", "hour_ts", *(k for k in EVENT_KEY if k != "member_id"), *extra_keys)
     return tx.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
 
 
@@ -183,15 +183,16 @@ def expiry_events(expiries: DataFrame) -> DataFrame:
     return _per_event(partition_by_member_minute(expiries), _expiry_measures())
 
 
-def all_events(transactions: DataFrame, ids: DataFrame, cfg: Config) -> DataFrame:
+def all_events(transactions: DataFrame, ids: DataFrame, cfg: Config, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """The rows of :func:`activity_events` and :func:`expiry_events` in one frame.
 
     ``is_expiry`` tells them apart; each kind has nulls in the other's columns.
-    The ledger is merged and shuffled once for both.
+    The ledger is merged and shuffled once for both.  Transactions that differ in
+    ``extra_keys`` are kept apart.
     """
     tx = partition_by_member_minute(with_id_counts(transactions, ids))
     activity, expiry = _activity_measures(cfg), _expiry_measures()
-    marked = mark_offhour_within(_per_event(tx, activity | expiry), cfg)
+    marked = mark_offhour_within(_per_event(tx, activity | expiry, extra_keys), cfg)
     is_expiry = F.col("transaction_type_id") == EXPIRE
     of_activity = (*activity, "offhour_earn_event", "offhour_earn_within")
     return marked.withColumns(

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ..config import DIMS, EARN, HOURLY_MEASURES, Config
 from ..functions import hour_floor, is_off_hours, local_date, ntz_literal, shift_hours
 from .events import ACTIVITY_MEASURES
-from .filters import local_lookback
+from .filters import local_lookback, lookback
+from .ledger import standing_at
 from .scan import running_total
 
 # Origin of the whole-minute index used to order minutes in range frames.
@@ -169,9 +170,9 @@ def merged_rows(events: DataFrame, expiries: DataFrame, cfg: Config, carry: tupl
     return instant_weighted_rows(events, expiries, carry)
 
 
-def merged_events(both: DataFrame, cfg: Config) -> DataFrame:
+def merged_events(both: DataFrame, cfg: Config, carry: tuple[str, ...] = ()) -> DataFrame:
     """:func:`merged_rows` of the events and expiries of :func:`.events.all_events`."""
-    rows = _event_side(both, ("expired_points", "expired_count", "is_expiry")).withColumnRenamed("is_expiry", "_is_expiry")
+    rows = _event_side(both, ("expired_points", "expired_count", "is_expiry", *carry)).withColumnRenamed("is_expiry", "_is_expiry")
     if cfg.expiry_merge == "union":
         return rows.withColumn("_w", F.when(~F.col("_is_expiry"), F.lit(1).cast("long"))).drop("_is_expiry")
     return _weighted(rows)
@@ -255,6 +256,21 @@ def hours_of_minutes(minutes: DataFrame, cfg: Config, part: str = "local_date",
     return hours.select(*HOURLY_COLUMNS, *extra)
 
 
+def additive(cfg: Config) -> bool:
+    """Whether an hourly row is the sum of its transactions, whatever else the member did."""
+    return cfg.offhour_earn == "per_hour" and cfg.expiry_merge == "union"
+
+
+def hours_standing_at(hours: DataFrame, cfg: Config) -> DataFrame:
+    """The hourly rows of ``cfg``'s run, from rows kept apart by when their transactions stood.
+
+    ``hours`` has the columns of :func:`.ledger.by_run`, and only sums that are :func:`additive`.
+    """
+    standing = local_lookback(lookback(standing_at(hours, cfg.as_of_ts), cfg, "hour_ts"), cfg)
+    keys = [c for c in (*HOURLY_COLUMNS, PART) if c not in HOURLY_MEASURES]
+    return standing.groupBy(*keys).agg(*[_sum(m).alias(m) for m in HOURLY_MEASURES]).select(*HOURLY_COLUMNS, PART)
+
+
 def offhour_per_hour(activity: DataFrame, cfg: Config) -> DataFrame:
     """Off-hours earn transactions per hourly key, each transaction once."""
     tx = activity.withColumn("hour_ts", hour_floor("ts"))

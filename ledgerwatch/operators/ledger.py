@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..config import to_datetime
@@ -60,3 +60,17 @@ def standing_at(deliveries: DataFrame, as_of: datetime | date | str) -> DataFram
     cutoff = ntz_literal(to_datetime(as_of))
     replaced_later = F.col("replaced_at").isNull() | (F.col("replaced_at") > cutoff)
     return deliveries.where((F.col("ingested_at") <= cutoff) & replaced_later).drop("replaced_at")
+
+
+def by_run(deliveries: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Deliveries with both of their times moved up to the next of ``runs``, null after the last.
+
+    :func:`standing_at` picks the same rows for each of these runs as before, but
+    few different times are left, so rows can be summed before it picks.
+    """
+
+    def next_run(ts: str) -> Column:
+        return F.coalesce(*(F.when(F.col(ts) <= ntz_literal(run), ntz_literal(run)) for run in sorted(runs)))
+
+    known = deliveries.where(F.col("ingested_at") <= ntz_literal(max(runs)))
+    return known.withColumns({c: next_run(c) for c in ("ingested_at", "replaced_at")})

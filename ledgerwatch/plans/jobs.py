@@ -719,15 +719,25 @@ def _past_runs(ex: Export, cfgs: Sequence[Config]) -> Iterator[Pipeline]:
     """One pipeline per configuration, earliest first, each seeing the deliveries that had arrived by its ``as_of``.
 
     Deliveries are ordered and matched to their identifications once for all runs.
+    Where hourly rows are plain sums, they are summed once as well, apart by the
+    runs that see them, and each run adds up those that it sees.
     """
     from ..tables import saved
+    from .pipeline import materialize
 
     raw = ledger.scorable(ex.ledger())
     busy = hourly.busy_members(raw)
     posted = filters.lookback(filters.posted(ledger.with_replacements(raw)), cfgs[0])
     deliveries = saved(events.with_id_counts(posted, ex.identifications()))
+    summed = None
+    if len(cfgs) > 1 and all(hourly.additive(cfg) for cfg in cfgs):
+        by_run = ledger.by_run(deliveries, [cfg.as_of_ts for cfg in cfgs])
+        summed = Pipeline(by_run, ex.identifications(), cfgs[0], busy=busy, apart=("ingested_at", "replaced_at")).history
     for cfg in cfgs:
-        yield Pipeline(ledger.standing_at(deliveries, cfg.as_of_ts), ex.identifications(), cfg, busy=busy)
+        run = Pipeline(ledger.standing_at(deliveries, cfg.as_of_ts), ex.identifications(), cfg, busy=busy)
+        if summed is not None:
+            run.history = materialize(hourly.hours_standing_at(summed, cfg))
+        yield run
 
 
 # Alerts ------------------------------------------------------------------------

@@ -63,16 +63,19 @@ class Pipeline:
         checkpoint: bool = True,
         deliveries: DataFrame | None = None,
         busy: int | list[int] = hourly.BUSY,
+        apart: tuple[str, ...] = (),
     ):
         """``deliveries``, if given, tell who is busy without merging the ledger for it;
         ``busy`` is the number of them from which on a member's history is split by day,
-        or names the members whose history is."""
+        or names the members whose history is.  Hourly rows of transactions that differ
+        in the ledger's columns ``apart`` are kept apart."""
         self.cfg = cfg or Config()
         self.ledger = current_ledger
         self.ids = identifications
         self.checkpoint = checkpoint
         self.deliveries = current_ledger if deliveries is None else deliveries
         self.busy_from = busy
+        self.apart = apart
 
     @classmethod
     def from_raw(cls, raw_ledger: DataFrame, identifications: DataFrame, cfg: Config | None = None, **kw) -> "Pipeline":
@@ -113,7 +116,7 @@ class Pipeline:
     def merged(self) -> DataFrame:
         """Events and expiries merged for the hourly rows, from one pass over the ledger."""
         transactions = filters.eligible_events(self.ledger, self.cfg)
-        return hourly.merged_events(events.all_events(transactions, self.ids, self.cfg), self.cfg)
+        return hourly.merged_events(events.all_events(transactions, self.ids, self.cfg, self.apart), self.cfg, self.apart)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -123,7 +126,7 @@ class Pipeline:
         are kept meanwhile, as that pass reads them twice.
         """
         split = bool(self.busy)
-        minutes = hourly.with_parts(hourly.minute_sums(self.merged, self.cfg), self.busy)
+        minutes = hourly.with_parts(hourly.minute_sums(self.merged, self.cfg, self.apart), self.busy)
         if not self.checkpoint:
             return hourly.hours_of_minutes(minutes, self.cfg, hourly.PART, split)
         if self.cfg.offhour_earn == "per_hour" or not split:

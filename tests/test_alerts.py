@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import ids, ledger
 from ledgerwatch.config import FLAG_COLUMNS, Config
-from ledgerwatch.operators import alerts, links
+from ledgerwatch.operators import alerts, events, hourly, links
 from ledgerwatch.operators.ledger import as_known_at, current_state, standing_at, with_replacements
+from ledgerwatch.plans import jobs
 from ledgerwatch.plans.pipeline import Pipeline
 
 HOURS = "member_id long, local_date date, local_hour_ts timestamp_ntz, location_id int, earn_points long, redeem_points long"
@@ -113,3 +116,27 @@ def test_one_pass_over_deliveries_serves_every_past_date(spark):
         standing = sorted(map(str, standing_at(deliveries, as_of).select(*raw.columns).collect()))
         assert standing == sorted(map(str, as_known_at(raw, as_of).select(*raw.columns).collect()))
         assert len(standing) == known
+
+
+@pytest.mark.parametrize("busy", [[], [1]])
+def test_nights_sum_their_transactions_once(spark, monkeypatch, busy):
+    """Made-up deliveries: copies, corrections, late ones, missing values, and some that leave the lookback."""
+    pick, rows = random.Random(9), []
+    for i in range(400):
+        at = datetime(2026, 8, 28) + timedelta(minutes=30 * pick.randint(0, 300))
+        row = {"id": i, "ts": at, "member_id": pick.choice((1, 1, 2, None)), "type": pick.choice((24, 26, 28)), "points": pick.choice((None, 5, 70))}
+        row |= {"location_id": pick.choice((None, 1, 2)), "ingested_at": at + timedelta(hours=pick.choice((0, 0, 30)))}
+        rows += [row] * pick.choice((1, 1, 2))
+        if i % 5 == 0:
+            rows.append(row | {"status": pick.choice((None, 1, 2)), "points": 9, "ingested_at": at + timedelta(hours=pick.choice((0, 20, 60)))})
+    raw = ledger(spark, rows).drop("reference_no")
+    named = ids(spark, [(i, pick.choice((1, 2)), pick.choice((1, 4))) for i in range(300)])
+    cfgs = [Config.corrected(as_of=datetime(2026, 9, d), lookback_days=3) for d in (1, 2, 3, 4)]
+    want = [Pipeline(as_known_at(raw, c.as_of_ts), named, c, checkpoint=False, busy=busy).hourly.collect() for c in cfgs]
+    passes, all_events = [], events.all_events
+    monkeypatch.setattr(events, "all_events", lambda *a: passes.append(1) or all_events(*a))
+    monkeypatch.setattr(hourly, "busy_members", lambda *a: busy)
+    export = SimpleNamespace(ledger=lambda: raw, identifications=lambda: named)
+    found = [run.hourly.collect() for run in jobs._past_runs(export, cfgs)]
+    assert [sorted(map(str, rows)) for rows in found] == [sorted(map(str, rows)) for rows in want]
+    assert all(want) and len(passes) == 1

hourly_timeline: pair and sort rows in tasks of a bounded size

Symptom: the last sort spilled most of its rows, with any number of shuffle partitions.
Evidence: report rows shrink to less than a tenth in shuffle files. Adaptive execution goes by file size and merged 16 or 200 partitions into 8 to 11 tasks. Over 2.8 million transactions, with 8 tasks sharing a heap of 1.2 GB, 441 MB of memory were spilled as 49 MB of files, 294 MB of it in the last sort.
Fix: the number of tasks that pair rows with flags and sort them follows the number of hourly rows, 100,000 for each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2187 -> 2284 s, shuffle 5.29 -> 5.72 GB, spill 0.51 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 1007 -> 218 MB; at 6 GB of input CPU 11199 -> 10503 s, shuffle 31.79 -> 34.37 GB, spill 3.56 -> 0.12 GB, read 13.05 -> 13.05 GB, longest task 375 -> 20 s, peak JVM execution memory of a task 2886 -> 2148 MB; with hot keys, at 1 GB of input CPU 4337 -> 3652 s, shuffle 5.79 -> 6.21 GB, spill 1.06 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 154 -> 11 s, peak JVM execution memory of a task 1342 -> 638 MB.

@@ -106,12 +106,15 @@ def event_timeline(events: DataFrame, newest_first: bool = False) -> DataFrame:
     return out.orderBy(*[F.col(c).asc_nulls_first() for c in ("member_id", "ts", *DIMS)])
 
 
-def hourly_timeline(report: DataFrame, newest_first: bool = False) -> DataFrame:
-    """Report rows in local-time order, oldest or newest first."""
-    out = report.select(*REPORT_COLUMNS)
+def hourly_timeline(report: DataFrame, newest_first: bool = False, tasks: int | None = None) -> DataFrame:
+    """Report rows in local-time order, oldest or newest first, sorted by ``tasks`` tasks if given."""
+    order = [F.col(c).asc_nulls_first() for c in ("local_hour_ts", "member_id", *DIMS)]
     if newest_first:
-        return out.orderBy(F.col("local_hour_ts").desc())
-    return out.orderBy(*[F.col(c).asc_nulls_first() for c in ("local_hour_ts", "member_id", *DIMS)])
+        order = [F.col("local_hour_ts").desc()]
+    out = report.select(*REPORT_COLUMNS)
+    if tasks is None:
+        return out.orderBy(*order)
+    return out.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def daily_alerts(report: DataFrame, day: date) -> DataFrame:

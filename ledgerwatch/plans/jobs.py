@@ -431,8 +431,14 @@ def _chosen_members(p: Pipeline, members, signals) -> tuple[Pipeline, object]:
     return narrow, ids
 
 
-def _report_of_chosen(spark: SparkSession, data_dir: str, as_of: AsOf, members, signals) -> DataFrame:
-    """The report of explicit members, or of those flagged on ``signals``.
+# Hourly rows that one task pairs with flags or sorts.  They shrink to less than a
+# tenth in shuffle files, so adaptive execution, which goes by the size of those,
+# would give a task more of them than its memory holds.
+ROWS_PER_TASK = 100_000
+
+
+def _report_of_chosen(spark: SparkSession, data_dir: str, as_of: AsOf, members, signals) -> tuple[DataFrame, int | None]:
+    """The report of explicit members, or of those flagged on ``signals`` and the number of tasks for it.
 
     The scores that tell who is flagged are kept for the report, so that every
     history is scored once."""
@@ -442,10 +448,11 @@ def _report_of_chosen(spark: SparkSession, data_dir: str, as_of: AsOf, members,
     p = pipeline(spark, data_dir, as_of)
     if members is not None:
         narrow, ids = _chosen_members(p, members, signals)
-        return review.narrowed(narrow.report, ids)
+        return review.narrowed(narrow.report, ids), None
     scored = saved(filters.local_lookback(p.scored, p.cfg).select(*attach.REPORT_COLUMNS))
     chosen = review.flagged_members(attach.with_copies(scored), signals)
-    return attach.attach_flags(review.narrowed(scored, chosen))
+    tasks = 1 + scored.count() // ROWS_PER_TASK
+    return attach.attach_flags(review.narrowed(scored, chosen).repartition(tasks, *attach.ATTACH_KEYS)), tasks
 
 
 def member_investigation(
@@ -456,7 +463,8 @@ def member_investigation(
     Explicit ids narrow the inputs (every join, grouping and history is within
     one member, so nothing changes); by default the members flagged on
     ``signals`` are investigated."""
-    return _report_of_chosen(spark, data_dir, as_of, members, signals).select(*attach.REPORT_COLUMNS)
+    report, _ = _report_of_chosen(spark, data_dir, as_of, members, signals)
+    return report.select(*attach.REPORT_COLUMNS)
 
 
 def event_timeline(
@@ -485,7 +493,8 @@ def hourly_timeline(
     """Chosen members' report rows in local-time order."""
     from ..operators import review
 
-    return review.hourly_timeline(_report_of_chosen(spark, data_dir, as_of, members, signals), newest_first)
+    report, tasks = _report_of_chosen(spark, data_dir, as_of, members, signals)
+    return review.hourly_timeline(report, newest_first, tasks)
 
 
 def daily_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None, day: date | None = None) -> DataFrame:

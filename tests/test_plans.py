@@ -110,6 +110,14 @@ def test_timeline_of_flagged_members_scores_each_history_once(spark, sf0001):
     assert "window" in plan and "unboundedpreceding$(), currentrow$()" not in plan
 
 
+def test_timeline_is_sorted_by_as_many_tasks_as_its_rows_need(spark, sf0001, monkeypatch):
+    # Adaptive execution would merge rows this few into one task.
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 100)
+    timeline = jobs.hourly_timeline(spark, sf0001)
+    sizes = [r["count"] for r in timeline.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_busy_hour_of_one_member_spreads_over_tasks(spark):
     """Most transactions are one card's in one hour; no task gets most of them."""
     start = datetime(2024, 1, 10, 12)

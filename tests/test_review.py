@@ -84,8 +84,10 @@ def test_views_return_rows_in_order(crossed):
     newest = [r.ts for r in review.event_timeline(p.activity_events, newest_first=True).collect()]
     assert newest == sorted(newest, reverse=True)
 
-    hours = review.hourly_timeline(p.report).collect()
-    keys = [(r.local_hour_ts, r.member_id, _first_nulls(r.location_id, r.initiated_by, r.terminal_id)) for r in hours]
-    assert keys == sorted(keys)
-    newest = [r.local_hour_ts for r in review.hourly_timeline(p.report, newest_first=True).collect()]
-    assert newest == sorted(newest, reverse=True) and newest[0] != newest[-1]
+    report = saved(p.report)
+    for tasks in (None, 1, 3):
+        hours = review.hourly_timeline(report, tasks=tasks).collect()
+        keys = [(r.local_hour_ts, r.member_id, _first_nulls(r.location_id, r.initiated_by, r.terminal_id)) for r in hours]
+        assert keys == sorted(keys) and len(keys) == report.count()
+        newest = [r.local_hour_ts for r in review.hourly_timeline(report, newest_first=True, tasks=tasks).collect()]
+        assert newest == sorted(newest, reverse=True) and newest[0] != newest[-1]

@@ -13,7 +13,7 @@ from ..functions import ntz_literal
 from ..sources.schemas import LEDGER_COLUMNS
 
 
-def current_state(raw: DataFrame) -> DataFrame:
+def current_state(raw: DataFrame, owners: bool = False) -> DataFrame:
     """Keep, for every id, the delivery with the greatest ``ingested_at``.
 
     Deliveries equal in id and ingested_at are copies, so ordering by all
@@ -22,10 +22,16 @@ def current_state(raw: DataFrame) -> DataFrame:
     spreads evenly however skewed members or locations are.  It sorts each
     delivery once; a grouping by the greatest row would sort before the shuffle
     too, and few deliveries repeat an id.
+
+    With ``owners``, a column of that name lists all known members that any of the
+    id's deliveries was booked to.
     """
     columns = [c for c in LEDGER_COLUMNS if c in raw.columns]
-    replaced = F.lead(F.lit(True)).over(_deliveries_of_an_id(columns))
-    return raw.select(*columns, replaced.alias("_replaced")).where("_replaced is null").drop("_replaced")
+    arrivals = _deliveries_of_an_id(columns)
+    # Up to the latest delivery, which is the one kept.
+    so_far = [F.collect_set("member_id").over(arrivals).alias("owners")] if owners else []
+    replaced = F.lead(F.lit(True)).over(arrivals)
+    return raw.select(*columns, *so_far, replaced.alias("_replaced")).where("_replaced is null").drop("_replaced")
 
 
 def _deliveries_of_an_id(columns: Sequence[str]) -> WindowSpec:

@@ -117,10 +117,10 @@ def refresh_stream(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         _add(batch, by_id, "id")
-        known = _of(batch.select("id").distinct(), by_id, "id")
-        booked = saved(known.select("id", F.col("member_id").alias("owner")).distinct())
-        _add(ledger.current_state(known).join(booked, "id"), by_member, "owner")
-        owners = booked.select("owner").distinct()
+        known = _of(batch.select("id"), by_id, "id")
+        latest = ledger.current_state(known, owners=True)
+        _add(latest.withColumn("owner", F.explode_outer("owners")).drop("owners"), by_member, "owner")
+        owners = saved(known.select(F.col("member_id").alias("owner")).distinct())
         touched = owners.withColumnRenamed("owner", "member_id")
         current = saved(ledger.current_state(_of(owners, by_member, "owner")).join(touched, "member_id", "left_semi"))
         write_version(view(current, ids), touched, out, batch_id)

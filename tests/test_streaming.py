@@ -89,3 +89,36 @@ def test_run_takes_all_arrived_files_in_one_batch(spark, tmp_path):
     root = str(tmp_path / "stream")
     assert streams.hourly_activity_stream(spark, str(tmp_path), root).count() == 4
     assert spark.read.parquet(f"{root}/view/keys").select("version").distinct().count() == 1
+
+
+def test_owners_of_an_id_come_with_its_latest_delivery(spark):
+    """Made-up deliveries: a copy, bookings moved to other members, and missing members."""
+    rows = [{"id": i, "member_id": m, "ts": "2026-09-01 10:00:00", "ingested_at": datetime(2026, 9, day)} for i, m, day in
+            ((1, 5, 1), (1, 5, 1), (1, 6, 2), (1, None, 3), (2, 7, 1), (3, None, 1))]
+    latest = ledger.current_state(deliveries(spark, rows), owners=True)
+    found = {r["id"]: (r["member_id"], sorted(r["owners"])) for r in latest.collect()}
+    assert found == {1: (None, [5, 6]), 2: (7, [7]), 3: (None, [])}
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    prepared = latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Join" not in plan and prepared.count("Exchange hash") == prepared.count("Sort [") == 1
+
+
+def test_stream_follows_a_transaction_to_other_members(spark, tmp_path):
+    """Made-up deliveries, of which the first file names no member at all."""
+    steps = (
+        [(1, None), (2, None)],
+        [(1, 5), (2, 5), (3, 5), (4, 6)],
+        [(1, 6), (4, None), (4, None)],
+        [(5, 6), (6, 6)],
+    )
+    ids(spark, [(1, 5, 4), (1, 6, 4)]).write.parquet(str(tmp_path / "transaction_id_types.parquet"))
+    root, told = str(tmp_path / "stream"), []
+    for day, step in enumerate(steps, start=1):
+        told += [{"id": i, "member_id": m, "ts": f"2026-09-01 10:0{i}:00", "ingested_at": datetime(2026, 9, day)} for i, m in step]
+        new = deliveries(spark, told[-len(step):])
+        new.coalesce(1).write.mode("append").parquet(str(tmp_path / "point_transactions.parquet"))
+        view = streams.rapid_transactions_stream(spark, str(tmp_path), root)
+    current = ledger.current_state(deliveries(spark, told))
+    want = streams.rapid_view(current, ids(spark, [])).where("member_id is not null")
+    same(view, want)
+    assert {r["member_id"]: r["rapid_flag"] for r in view.collect()} == {5: 0, 6: 1}
